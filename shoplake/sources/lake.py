@@ -59,7 +59,7 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
-        return self.read(layer, name)
+        return self.read(layer, name, schema=df.schema)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Append rows (creating the table on first use); returns the table."""
@@ -74,8 +74,12 @@ class Lake:
         return self.read_current(layer, name)
 
     # -- readers ---------------------------------------------------------------
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+    def read(self, layer: str, name: str, schema=None) -> DataFrame:
+        """Read a table; a known schema also fixes partition column types."""
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(layer, name))
 
     def has_current(self, layer: str, name: str) -> bool:
         return bool(self._versions(layer, name))

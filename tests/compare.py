@@ -19,9 +19,9 @@ def _canon(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, (decimal.Decimal, float)):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, int):
-        return float(f"{v:.9g}") if abs(v) >= 10**15 else v
+        return float(v) if abs(v) >= 10**15 else v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -39,8 +39,28 @@ def _canon(v):
     return v
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return f"{x:.5g}"
+    return str(x)
+
+
 def _sort_key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, _coarse(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(a: list[tuple], b: list[tuple]) -> bool:
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def canonical_rows(records) -> list[tuple]:
@@ -63,7 +83,7 @@ def assert_same(spark_df, con, sql: str, label: str = "") -> int:
     s_cols, s_rows = spark_rows(spark_df)
     d_cols, d_rows = duck_rows(con, sql)
     assert s_cols == d_cols, f"{label}: columns {s_cols} != {d_cols}"
-    if s_rows != d_rows:
+    if not same_rows(s_rows, d_rows):
         s_set, d_set = set(s_rows), set(d_rows)
         only_s = [r for r in s_rows if r not in d_set][:5]
         only_d = [r for r in d_rows if r not in s_set][:5]
