@@ -15,7 +15,7 @@ from shoplake.sources.lake import Lake
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return Lake(spark).overwrite(df, "gold", name)
+    return Lake.for_source(spark, data_dir).overwrite(df, "gold", name)
 
 
 def dim_date(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
@@ -45,7 +45,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     The published copy is partitioned by order month so date-sliced reads
     prune whole folders.
     """
-    lake = Lake(spark)
+    lake = Lake.for_source(spark, data_dir)
     staged = lake.overwrite(Run(spark, data_dir).fact_sales, "staging", "fact_sales")
     monthly = staged.withColumn("order_month", (F.col("date_key") / 100).cast("int"))
     published = lake.overwrite(monthly, "gold", "fact_sales", partition_by=["order_month"])
@@ -66,7 +66,7 @@ def published_star(spark: SparkSession, data_dir: str, run_ts: datetime | str |
                    today: date = DEFAULT_TODAY) -> star_ops.Star:
     """Write all six star tables and return them read back from the warehouse."""
     run = Run(spark, data_dir, run_ts, today)
-    lake = Lake(spark)
+    lake = Lake.for_source(spark, data_dir)
     fact = lake.overwrite(run.fact_sales, "gold", "fact_sales_all")
     dates = lake.overwrite(star_ops.dim_date(fact, today), "gold", "dim_date")
     return star_ops.Star(
@@ -82,7 +82,7 @@ def star_schema_refresh(spark: SparkSession, data_dir: str,
                         run_ts: datetime | str | None = None) -> DataFrame:
     """Publish the star schema and its five views; one row per published table."""
     s = published_star(spark, data_dir, run_ts)
-    lake = Lake(spark)
+    lake = Lake.for_source(spark, data_dir)
     tables = {
         "dim_date": s.dim_date, "dim_product": s.dim_product, "dim_customer": s.dim_customer,
         "fact_sales": s.fact_sales, "fact_payments": s.fact_payments,

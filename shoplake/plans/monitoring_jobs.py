@@ -34,7 +34,7 @@ def table_metrics_snapshot(spark: SparkSession, data_dir: str, run_id: str | Non
     """
     run = Run(spark, data_dir, run_ts)
     run_id = run_id or "monitoring-" + run.run_ts.strftime("%Y%m%dT%H%M%SZ")
-    lake = Lake(spark)
+    lake = Lake.for_source(spark, data_dir)
     lake.append(monitoring.run_log_row(spark, run_id, PIPELINE, "table_metrics",
                                        datetime.now(timezone.utc), "STARTED"), "logs", "run_log")
     try:
@@ -60,7 +60,7 @@ def run_durations(spark: SparkSession, data_dir: str, run_id: str | None = None)
     """Runs the metrics job, then reports start, end, duration and final
     status per run and stage from the accumulated run log."""
     table_metrics_snapshot(spark, data_dir, run_id)
-    return monitoring.run_durations(Lake(spark).read("logs", "run_log"))
+    return monitoring.run_durations(Lake.for_source(spark, data_dir).read("logs", "run_log"))
 
 
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def _write_silver(run: Run, lake: Lake, table: str, attr: str, rule: str) -> Dat
 def _silver_job(table: str, attr: str, rule: str):
     def job(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
         run = Run(spark, data_dir, run_ts)
-        stored = _write_silver(run, Lake(spark), table, attr, rule)
+        stored = _write_silver(run, Lake.for_source(spark, data_dir), table, attr, rule)
         return stored.select(*getattr(run, attr).columns)
     return job
 
@@ -55,7 +55,7 @@ def silver_customers(spark: SparkSession, data_dir: str,
                      run_ts: datetime | str | None = None) -> DataFrame:
     """Latest state per customer with blank country and segment as 'Unknown'."""
     run = Run(spark, data_dir, run_ts)
-    return Lake(spark).overwrite(run.silver_customers, "silver", "customers")
+    return Lake.for_source(spark, data_dir).overwrite(run.silver_customers, "silver", "customers")
 
 
 def customer_history_rebuild(spark: SparkSession, data_dir: str,
@@ -63,13 +63,13 @@ def customer_history_rebuild(spark: SparkSession, data_dir: str,
     """Snapshot history: one open current version per customer, replaced each run."""
     run = Run(spark, data_dir, run_ts)
     rebuilt = history.customer_history_rebuild(run.silver_customers, run.run_ts)
-    return Lake(spark).overwrite(rebuilt, "silver", "customer_history_snapshot")
+    return Lake.for_source(spark, data_dir).overwrite(rebuilt, "silver", "customer_history_snapshot")
 
 
 def customer_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 history merged into the stored table (a rerun changes nothing)."""
     run = Run(spark, data_dir)
-    lake = Lake(spark)
+    lake = Lake.for_source(spark, data_dir)
     customers = run.extract("customers")
     if lake.has_current("silver", "customer_history"):
         merged = history.scd2_merge(lake.read_current("silver", "customer_history"), customers)
@@ -81,7 +81,7 @@ def customer_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current customer versions from the type 2 history."""
     run = Run(spark, data_dir)
-    return Lake(spark).overwrite(history.customers_current(run.customer_history),
+    return Lake.for_source(spark, data_dir).overwrite(history.customers_current(run.customer_history),
                                  "silver", "customers_current")
 
 
@@ -105,7 +105,7 @@ def dq_issue_log(spark: SparkSession, data_dir: str,
     """Quarantine counts and samples of one silver run, appended to the issue log."""
     run = Run(spark, data_dir, run_ts)
     rows = issue_log_rows(run)
-    Lake(spark).append(rows, "logs", "dq_issue_log")
+    Lake.for_source(spark, data_dir).append(rows, "logs", "dq_issue_log")
     return rows
 
 
@@ -113,7 +113,7 @@ def silver_refresh(spark: SparkSession, data_dir: str,
                    run_ts: datetime | str | None = None) -> DataFrame:
     """The whole silver run; returns one summary row per written table."""
     run = Run(spark, data_dir, run_ts)
-    lake = Lake(spark)
+    lake = Lake.for_source(spark, data_dir)
     summary = []
     for table, attr, rule in SILVER_TABLES:
         stored = _write_silver(run, lake, table, attr, rule)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 from datetime import datetime, timezone
 
@@ -50,22 +49,22 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder for tables, checkpoints and stream state, shared by all executors.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a fresh private folder, so that tests and ad hoc
-    runs work; a cluster session without it is a configuration error.
+    It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder set
+    on the context). Only a local-mode session without either gets a fresh
+    private folder, so that tests and ad hoc runs work; a cluster session
+    without it is a configuration error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="shoplake-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplake-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def as_utc(ts: datetime | str | None, default: datetime = DEFAULT_RUN_TS) -> datetime:

@@ -9,6 +9,7 @@ Everything lives under one root in the cluster's shared folder.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,14 @@ class Lake:
         self.spark = spark
         self.root = (root or f"{shared_dir(spark)}/lake").rstrip("/")
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, data_dir: str) -> "Lake":
+        """The lake fed from one source folder, so that loads from different
+        sources never share tables or watermarks."""
+        tag = re.sub(r"[^A-Za-z0-9_.-]", "_", data_dir.rstrip("/").split("/")[-1] or "source")
+        digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+        return cls(spark, f"{shared_dir(spark)}/lake/{tag}-{digest}")
+
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
