@@ -23,14 +23,19 @@ class Run:
     """One run of the batch layers over the extracts in ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str,
-                 run_ts: datetime | str | None = None, today: date = DEFAULT_TODAY):
+                 run_ts: datetime | str | None = None, today: date = DEFAULT_TODAY,
+                 sources: dict[str, DataFrame] | None = None):
         use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.run_ts = as_utc(run_ts, DEFAULT_RUN_TS)
         self.today = today
+        self.sources = sources or {}
 
     def extract(self, name: str) -> DataFrame:
+        """An input table: a given frame (for example bronze) or the landed extract."""
+        if name in self.sources:
+            return self.sources[name]
         return read_table(self.spark, self.data_dir, name)
 
     # -- silver -----------------------------------------------------------

@@ -165,10 +165,10 @@ def _issue_sql(name: str, extract: str) -> str:
     order = ", ".join(["modified_ts DESC"] + [f"{c} DESC NULLS LAST" for c in cols if c != "modified_ts"])
     return f"""SELECT r.run_date, '{name}' AS table_name,
   (SELECT count(*) FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn
-      FROM {extract} WHERE {key} IS NOT NULL AND modified_ts <= CAST(r.run_date AS TIMESTAMPTZ) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND) WHERE rn = 1) s
+      FROM {extract} WHERE {key} IS NOT NULL AND modified_ts <= timezone('UTC', CAST(r.run_date AS TIMESTAMP)) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND) WHERE rn = 1) s
    WHERE COALESCE({sqlparts.RULES[extract]}, TRUE))
   + (SELECT count(*) FROM (SELECT DISTINCT * FROM {extract} WHERE {key} IS NULL
-      AND modified_ts <= CAST(r.run_date AS TIMESTAMPTZ) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND)) AS issue_count
+      AND modified_ts <= timezone('UTC', CAST(r.run_date AS TIMESTAMP)) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND)) AS issue_count
 FROM {_RUNS} r"""
 
 
@@ -185,3 +185,12 @@ UNION ALL SELECT '{extract}', 'silver_quarantine', count(*), count(DISTINCT {key
 
 
 LAYER_RECONCILIATION_SQL = "\nUNION ALL ".join(_layer_sql(e, a) for e, (_, _, a) in RECONCILED.items())
+
+TABLE_METRICS_SNAPSHOT_SQL = "\nUNION ALL ".join(
+    f"""SELECT 'monitoring-20270101T000000Z' AS run_id, TIMESTAMPTZ '2027-01-01 00:00:00+00' AS run_ts,
+  '{t}' AS table_name, count(*) AS row_count,
+  count(DISTINCT {k}) + (CASE WHEN count(*) FILTER (WHERE {k} IS NULL) > 0 THEN 1 ELSE 0 END) AS distinct_key_count,
+  count(*) - count(DISTINCT {k}) - (CASE WHEN count(*) FILTER (WHERE {k} IS NULL) > 0 THEN 1 ELSE 0 END) AS duplicate_key_count,
+  count(*) FILTER (WHERE {k} IS NULL) AS null_key_count,
+  min({'received_ts' if t == EVENT_FEED else 'modified_ts'}) AS min_ts, max({'received_ts' if t == EVENT_FEED else 'modified_ts'}) AS max_ts,
+  CAST(NULL AS VARCHAR) AS notes FROM {t}""" for t, k in METRIC_TABLES.items())
