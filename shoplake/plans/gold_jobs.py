@@ -14,14 +14,14 @@ from shoplake.plans.sqlparts import STAR_CTES
 from shoplake.sources.lake import Lake
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _publish(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
     return Lake.for_source(spark, data_dir).overwrite(df, "gold", name)
 
 
 def dim_date(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Calendar from 30 days before the first sale to 30 days after the last."""
     run = Run(spark, data_dir, today=today)
-    return _publish(spark, run.dim_date, "dim_date")
+    return _publish(spark, data_dir, run.dim_date, "dim_date")
 
 
 def dim_date_fiscal(spark: SparkSession, data_dir: str, fiscal_start_month: int = 7) -> DataFrame:
@@ -31,12 +31,12 @@ def dim_date_fiscal(spark: SparkSession, data_dir: str, fiscal_start_month: int
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension from clean inventory, published to the warehouse."""
-    return _publish(spark, Run(spark, data_dir).dim_product, "dim_product")
+    return _publish(spark, data_dir, Run(spark, data_dir).dim_product, "dim_product")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer dimension of current versions, published to the warehouse."""
-    return _publish(spark, Run(spark, data_dir).dim_customer, "dim_customer")
+    return _publish(spark, data_dir, Run(spark, data_dir).dim_customer, "dim_customer")
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +54,12 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment fact, published to the warehouse."""
-    return _publish(spark, Run(spark, data_dir).fact_payments, "fact_payments")
+    return _publish(spark, data_dir, Run(spark, data_dir).fact_payments, "fact_payments")
 
 
 def fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return fact with product from its order line, published to the warehouse."""
-    return _publish(spark, Run(spark, data_dir).fact_returns, "fact_returns")
+    return _publish(spark, data_dir, Run(spark, data_dir).fact_returns, "fact_returns")
 
 
 def published_star(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None,
