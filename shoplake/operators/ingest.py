@@ -97,3 +97,17 @@ def apply_defaults(df: DataFrame, defaults: dict[str, tuple]) -> DataFrame:
     included) are left as they are."""
     missing = {c: F.lit(v).cast(t) for c, (v, t) in defaults.items() if c not in df.columns}
     return df.withColumns(missing) if missing else df
+
+
+# Tables in reset order: children before their parents.
+RESET_ORDER = ["product_returns", "payments", "order_items", "shop_orders", "inventory", "customers"]
+
+
+def reset_tables(lake, layer: str = "bronze", tables: list[str] | None = None) -> list[str]:
+    """Empty the tables of a layer that exist, children first, keeping schemas.
+    Returns the names that were emptied."""
+    done = []
+    for name in tables or RESET_ORDER:
+        if lake.truncate(layer, name) is not None:
+            done.append(name)
+    return done

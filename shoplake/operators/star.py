@@ -10,6 +10,25 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import date_key, date_lit, utc_date, week_of_year
 
+# Published warehouse tables: declared schema and the columns that must be set.
+WAREHOUSE_TABLES = {
+    "dim_date": ("date_key int, full_date date, year int, quarter int, month int, month_name string, "
+                 "day_of_month int, day_name string, week_of_year int",
+                 ["date_key", "full_date", "year", "quarter", "month", "month_name", "day_of_month",
+                  "day_name", "week_of_year"]),
+    "dim_product": ("product_id bigint, sku string, product_name string, brand string, category string, "
+                    "unit_price decimal(18,2), current_qty int, reorder_level int, status string",
+                    ["product_id"]),
+    "dim_customer": ("customer_id bigint, country string, segment string, effective_start_ts timestamp, "
+                     "effective_end_ts timestamp, is_current boolean", ["customer_id"]),
+    "fact_payments": ("payment_id bigint, order_id bigint, date_key int, amount decimal(18,2), "
+                      "payment_method string, payment_status string",
+                      ["payment_id", "order_id", "date_key"]),
+    "fact_returns": ("return_id bigint, order_id bigint, order_item_id bigint, product_id bigint, "
+                     "date_key int, refund_amount decimal(18,2), return_reason string, return_status string",
+                     ["return_id", "order_id", "date_key"]),
+}
+
 FACT_SALES_COLUMNS = ["order_id", "order_item_id", "customer_id", "product_id", "date_key",
                       "quantity", "unit_price", "sales_amount", "channel", "order_ts"]
 

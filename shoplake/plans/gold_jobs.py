@@ -15,7 +15,9 @@ from shoplake.sources.lake import Lake
 
 
 def _publish(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
-    return Lake.for_source(spark, data_dir).overwrite(df, "gold", name)
+    """Publish with the warehouse table's declared columns, types and required keys."""
+    schema, required = star_ops.WAREHOUSE_TABLES[name]
+    return Lake.for_source(spark, data_dir).publish(df, "gold", name, schema, required)
 
 
 def dim_date(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:

@@ -215,3 +215,23 @@ tc AS (SELECT count(*) AS total FROM dim_customer)
 SELECT k.year, k.month, tc.total AS total_customers, nullif(rc.n, 0) AS repeat_customers,
        CAST(nullif(rc.n, 0) AS DOUBLE) / tc.total AS repeat_rate
 FROM months k LEFT JOIN rc USING (year, month) CROSS JOIN tc"""
+
+
+def kpi_table(spark: SparkSession, data_dir: str,
+              measures_list: tuple[str, ...] = ("total_sales", "total_orders", "refund_amount",
+                                                "payment_failed_count"),
+              by: tuple[str, ...] = ("year", "month", "channel")) -> DataFrame:
+    """Several measures side by side; each fact is sliced only by what relates to it."""
+    from shoplake.operators.kpi import kpi_table as build
+    return build(Run(spark, data_dir).star, list(measures_list), list(by))
+
+
+KPI_TABLE_SQL = f"""WITH {STAR_CTES},
+s AS (SELECT d.year, d.month, f.channel, sum(sales_amount) AS total_sales,
+             nullif(count(DISTINCT order_id), 0) AS total_orders
+      FROM fact_sales f JOIN dim_date d USING (date_key) GROUP BY ALL),
+r AS (SELECT d.year, d.month, sum(refund_amount) AS refund_amount FROM fact_returns JOIN dim_date d USING (date_key) GROUP BY ALL),
+p AS (SELECT d.year, d.month, nullif(count(*) FILTER (WHERE payment_status = 'Failed'), 0) AS payment_failed_count
+      FROM fact_payments JOIN dim_date d USING (date_key) GROUP BY ALL)
+SELECT s.year, s.month, s.channel, s.total_sales, s.total_orders, r.refund_amount, p.payment_failed_count
+FROM s LEFT JOIN r USING (year, month) LEFT JOIN p USING (year, month)"""

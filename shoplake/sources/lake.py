@@ -82,6 +82,33 @@ class Lake:
         df.write.mode("overwrite").parquet(f"{self.path(layer, name)}/v={nxt:06d}")
         return self.read_current(layer, name)
 
+    def publish(self, df: DataFrame, layer: str, name: str, target_schema: str,
+                required: list[str] | None = None) -> DataFrame:
+        """Copy a staged table into a published one, keeping only the target's
+        columns cast to its types. Rows with a null in a required column are
+        refused: the job fails before anything is replaced."""
+        from pyspark.sql import functions as F
+        from pyspark.sql.types import _parse_datatype_string
+
+        schema = _parse_datatype_string(target_schema)
+        shaped = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        if required:
+            missing = shaped.filter(F.greatest(*[F.col(c).isNull() for c in required] + [F.lit(False)]))
+            if not missing.isEmpty():
+                raise ValueError(f"{layer}/{name}: null in required columns {required}")
+        return self.overwrite(shaped, layer, name)
+
+    def truncate(self, layer: str, name: str) -> DataFrame | None:
+        """Empty a table that exists, keeping its schema; a missing table is left alone."""
+        if self.has_current(layer, name):
+            current = self.read_current(layer, name)
+            return self.replace_version(current.limit(0), layer, name)
+        if self._exists(self.path(layer, name)):
+            current = self.read(layer, name)
+            empty = self.spark.createDataFrame([], current.schema)
+            return self.overwrite(empty, layer, name)
+        return None
+
     # -- readers ---------------------------------------------------------------
     def read(self, layer: str, name: str, schema=None) -> DataFrame:
         """Read a table; a known schema also fixes partition column types."""

@@ -231,3 +231,35 @@ def test_issue_summary_samples_nulls_and_skips_clean_tables(spark):
     row = quality.issue_summary(bad, "orders", "invalid_orders", RUN).collect()[0]
     assert row.issue_count == 1 and '"order_id":null' in row.sample_json
     assert quality.issue_summary(bad.limit(0), "orders", "invalid_orders", RUN).count() == 0
+
+
+def test_kpi_table_repeats_unsliceable_measures(spark):
+    from shoplake.operators.kpi import kpi_table
+    products = frame(spark, "inventory", [dict(product_id=1, category="A"), dict(product_id=2, category="B")])
+    s = _star(spark, [dict(order_id=1, ts=ts(1), amount=100, product_id=1),
+                      dict(order_id=2, ts=ts(1), amount=50, product_id=2)], products=products,
+              returns=[dict(return_id=1, order_id=1, return_ts=ts(2), refund_amount=money(10))])
+    rows = {r.category: (r.total_sales, r.refund_amount)
+            for r in kpi_table(s, ["total_sales", "refund_amount"], ["category"]).collect()}
+    assert rows == {"A": (money(100), money(10)), "B": (money(50), money(10))}
+
+
+def test_reset_empties_existing_tables_children_first(spark, tmp_path):
+    from shoplake.operators.ingest import reset_tables
+    from shoplake.sources.lake import Lake
+    lake = Lake(spark, str(tmp_path))
+    lake.replace_version(spark.range(3), "bronze", "payments")
+    assert reset_tables(lake) == ["payments"]
+    assert lake.read_current("bronze", "payments").count() == 0
+
+
+def test_publish_keeps_target_columns_and_refuses_missing_keys(spark, tmp_path):
+    import pytest
+    from shoplake.sources.lake import Lake
+    lake = Lake(spark, str(tmp_path))
+    out = lake.publish(spark.createDataFrame([(1, "x", 2.0)], "a long, b string, c double"),
+                       "gold", "t", "a int, b string", ["a"])
+    assert out.dtypes == [("a", "int"), ("b", "string")]
+    with pytest.raises(ValueError):
+        lake.publish(spark.createDataFrame([(None, "x")], "a long, b string"), "gold", "u",
+                     "a int, b string", ["a"])
