@@ -113,9 +113,10 @@ def payment_failure_reasons(clean_payments: DataFrame) -> DataFrame:
     failed = clean_payments.filter(F.col("payment_status") == "Failed")
     g = failed.groupBy("failure_reason").agg(F.count(F.lit(1)).alias("failed_count"),
                                              F.sum("amount").alias("failed_amount"))
-    return g.select("failure_reason", "failed_count", "failed_amount",
-                    safe_div(F.col("failed_count"), F.sum("failed_count").over(Window.partitionBy()))
-                    .alias("share"))
+    total = failed.agg(F.count(F.lit(1)).alias("_all")).withColumn("_one", F.lit(1))
+    return (g.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+            .select("failure_reason", "failed_count", "failed_amount",
+                    safe_div(F.col("failed_count"), F.col("_all")).alias("share")))
 
 
 def provider_performance(clean_payments: DataFrame) -> DataFrame:

@@ -54,3 +54,14 @@ def rls_sales(fact_sales: DataFrame, dim_customer: DataFrame, access: DataFrame,
     restricted = flagged.filter(~F.col("all_access")).join(visible, "customer_id", "left_semi")
     cols = fact_sales.columns
     return everything.select(*cols).unionByName(restricted.select(*cols))
+
+
+def rls_by_orders(fact: DataFrame, fact_sales: DataFrame, dim_customer: DataFrame,
+                  access: DataFrame, user: str) -> DataFrame:
+    """Payments or returns of the orders in the user's visible sales lines.
+
+    An opt-in: by default the payment and return facts are not restricted.
+    Visible orders are reduced to distinct ids before the semi join.
+    """
+    orders = rls_sales(fact_sales, dim_customer, access, user).select("order_id").distinct()
+    return fact.join(orders, "order_id", "left_semi").select(*fact.columns)

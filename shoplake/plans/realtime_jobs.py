@@ -37,10 +37,20 @@ def ingest_feed(spark: SparkSession, data_dir: str, max_files_per_trigger: int |
     return paths
 
 
-def _run_update(spark: SparkSession, data_dir: str, name: str, build, keys: list[str]) -> DataFrame:
-    """Run one update-mode aggregate over the event stream; return its current rows."""
+def _run_update(spark: SparkSession, data_dir: str, name: str, build, keys: list[str],
+                lateness: str | None = None) -> DataFrame:
+    """Run one update-mode aggregate over the event stream; return its current rows.
+
+    Without ``lateness`` every event counts however late it arrives, so the
+    aggregate keeps state for every bucket; with it (say "2 days") Spark drops
+    state, and events, older than the watermark.
+    """
     paths = ingest_feed(spark, data_dir)
-    agg = build(event_stream(spark, paths))
+    stream = event_stream(spark, paths)
+    if lateness:
+        stream = stream.withWatermark("event_time", lateness)
+        name = f"{name}_late{lateness.replace(' ', '')}"
+    agg = build(stream)
     q = sinks.start_update_sink(agg, paths.sink(name), paths.checkpoint(name))
     q.awaitTermination()
     return sinks.read_latest(spark, paths.sink(name), keys, agg.schema)
@@ -57,31 +67,37 @@ def event_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, ingest_feed(spark, data_dir))
 
 
-def rt_orders_by_channel(spark: SparkSession, data_dir: str, bucket: str = "5 minutes") -> DataFrame:
+def rt_orders_by_channel(spark: SparkSession, data_dir: str, bucket: str = "5 minutes",
+                         lateness: str | None = None) -> DataFrame:
     """Order events per bucket and channel, maintained by a streaming query."""
     Run(spark, data_dir)
     return _run_update(spark, data_dir, "orders_by_channel_" + bucket.replace(" ", ""),
-                       lambda ev: realtime.orders_by_channel(ev, bucket), ["bucket_start", "channel"])
+                       lambda ev: realtime.orders_by_channel(ev, bucket), ["bucket_start", "channel"],
+                       lateness)
 
 
-def rt_revenue_by_country(spark: SparkSession, data_dir: str, bucket: str = "5 minutes") -> DataFrame:
+def rt_revenue_by_country(spark: SparkSession, data_dir: str, bucket: str = "5 minutes",
+                          lateness: str | None = None) -> DataFrame:
     """Revenue and orders per bucket and country, maintained by a streaming query."""
     Run(spark, data_dir)
     return _run_update(spark, data_dir, "revenue_by_country_" + bucket.replace(" ", ""),
-                       lambda ev: realtime.revenue_by_country(ev, bucket), ["bucket_start", "country"])
+                       lambda ev: realtime.revenue_by_country(ev, bucket), ["bucket_start", "country"],
+                       lateness)
 
 
-def rt_payment_methods(spark: SparkSession, data_dir: str, bucket: str = "5 minutes") -> DataFrame:
+def rt_payment_methods(spark: SparkSession, data_dir: str, bucket: str = "5 minutes",
+                       lateness: str | None = None) -> DataFrame:
     """Payment failures per bucket and payment type, maintained by a streaming query."""
     Run(spark, data_dir)
     return _run_update(spark, data_dir, "payment_methods_" + bucket.replace(" ", ""),
-                       lambda ev: realtime.payment_methods(ev, bucket), ["bucket_start", "payment_type"])
+                       lambda ev: realtime.payment_methods(ev, bucket), ["bucket_start", "payment_type"],
+                       lateness)
 
 
-def rt_kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def rt_kpi_table(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
     """KPIs over sliding 15-minute windows every 5 minutes, kept in a KPI table."""
     Run(spark, data_dir)
-    return _run_update(spark, data_dir, "kpi_table", realtime.kpi_windows, ["window_start"])
+    return _run_update(spark, data_dir, "kpi_table", realtime.kpi_windows, ["window_start"], lateness)
 
 
 def rt_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:

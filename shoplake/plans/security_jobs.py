@@ -24,6 +24,20 @@ def rls_sales(spark: SparkSession, data_dir: str, user: str = DEFAULT_USER) -> D
     return security.rls_sales(run.fact_sales, run.dim_customer, run.extract(ACCESS_GRANTS), user)
 
 
+def rls_payments(spark: SparkSession, data_dir: str, user: str = DEFAULT_USER) -> DataFrame:
+    """Payments of the orders whose sales lines the user may see (opt-in restriction)."""
+    run = Run(spark, data_dir)
+    return security.rls_by_orders(run.fact_payments, run.fact_sales, run.dim_customer,
+                                  run.extract(ACCESS_GRANTS), user)
+
+
+def rls_returns(spark: SparkSession, data_dir: str, user: str = DEFAULT_USER) -> DataFrame:
+    """Returns of the orders whose sales lines the user may see (opt-in restriction)."""
+    run = Run(spark, data_dir)
+    return security.rls_by_orders(run.fact_returns, run.fact_sales, run.dim_customer,
+                                  run.extract(ACCESS_GRANTS), user)
+
+
 # -- reference SQL ---------------------------------------------------------------
 def rls_customers_sql(user: str = DEFAULT_USER) -> str:
     return f"""WITH {STAR_CTES},
@@ -47,3 +61,9 @@ WHERE EXISTS (SELECT 1 FROM g WHERE g.access_type = 'ALL' AND g.access_value = '
 
 RLS_CUSTOMERS_SQL = rls_customers_sql()
 RLS_SALES_SQL = rls_sales_sql()
+
+
+RLS_PAYMENTS_SQL = f"""WITH {STAR_CTES}
+SELECT * FROM fact_payments WHERE order_id IN (SELECT order_id FROM ({RLS_SALES_SQL}))"""
+RLS_RETURNS_SQL = f"""WITH {STAR_CTES}
+SELECT * FROM fact_returns WHERE order_id IN (SELECT order_id FROM ({RLS_SALES_SQL}))"""
