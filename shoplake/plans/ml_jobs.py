@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -32,13 +33,21 @@ def _classifier(categorical: list[str], numeric: list[str], label: str,
                            outputCols=[c + "_v" for c in categorical], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[c + "_v" for c in categorical] + numeric,
                                outputCol="features", handleInvalid="keep")
-    model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=reg)
+    model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=20, tol=1e-5, regParam=reg)
     return Pipeline(stages=[index, onehot, assemble, model])
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, name: str, pipeline: Pipeline,
                    train: DataFrame, score: DataFrame, key: str, out: str) -> DataFrame:
+    """Fit on ``train``, save the fitted pipeline, score ``score`` with the saved copy.
+
+    Fitting passes over the training rows several times (category indexing,
+    then each optimiser iteration), so they are persisted once instead of
+    being re-derived from the extracts on every pass.
+    """
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     model = pipeline.fit(train)
+    train.unpersist()
     path = Lake.for_source(spark, data_dir).path("models", name)
     model.write().overwrite().save(path)
     scored = PipelineModel.load(path).transform(score)
