@@ -53,14 +53,23 @@ class BronzeLoader:
             F.unix_micros("updated_at").alias("u")).collect()
         return {r["table_name"]: (_from_micros(r["m"]), _from_micros(r["u"])) for r in rows}
 
-    def _commit_marks(self, marks: dict[str, tuple], moved: dict[str, datetime],
-                      run_ts: datetime) -> None:
-        """Write the control table once per run; values only move forward."""
+    def _commit_marks(self, marks: dict[str, tuple], moved: dict[str, datetime | None],
+                      run_ts: datetime, replace: bool = False) -> None:
+        """Write the control table once per run.
+
+        Incremental runs only move a watermark forward. A full load sets it to
+        the extract's greatest ``modified_ts`` (back to the initial value for
+        an empty extract), since bronze now holds exactly that extract.
+        """
         rows = []
         for table, (last, updated) in marks.items():
-            new = moved.get(table)
-            if new is not None and (last is None or new > last):
+            if table in moved and replace:
+                new = moved[table] or ingest.INITIAL_WATERMARK.replace(tzinfo=timezone.utc)
                 last, updated = new, run_ts
+            else:
+                new = moved.get(table)
+                if new is not None and (last is None or new > last):
+                    last, updated = new, run_ts
             rows.append((table, last, updated))
         self.lake.replace_version(self.spark.createDataFrame(rows, ingest.WATERMARK_SCHEMA),
                                   "control", "load_watermarks")
@@ -79,7 +88,7 @@ class BronzeLoader:
         marks = self.stored_marks()
         moved = {t: self._land(t, read_table(self.spark, self.data_dir, t), run_ts, run_id, True)
                  for t in tables}
-        self._commit_marks(marks, moved, run_ts)
+        self._commit_marks(marks, moved, run_ts, replace=True)
 
     def incremental_load(self, tables: list[str], cut: datetime, run_ts: datetime,
                          run_id: str) -> dict[str, str]:

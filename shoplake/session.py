@@ -12,6 +12,25 @@ from pyspark.sql import SparkSession
 DEFAULT_RUN_TS = datetime(2027, 1, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 
+def cluster_settings(total_cores: int) -> dict[str, str]:
+    """Starting settings for a large cluster (tune per workload).
+
+    Shuffles start with about three partitions per core and adaptive execution
+    coalesces them to ~256 MB; scans split files at 256 MB; joins whose side
+    is estimated under 64 MB at run time are broadcast; partitions over 5x the
+    median (and over 512 MB) are split by the skew-join rule.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, total_cores * 3)),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+        "spark.sql.parquet.aggregatePushdown": "true",
+    }
+
+
 def build_session(master: str | None = None, app: str = "shoplake",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:

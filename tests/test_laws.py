@@ -157,6 +157,8 @@ def test_full_load_replaces_contents_even_when_empty(spark, sf_dir):
                                    datetime(2030, 1, 1, tzinfo=timezone.utc), "b") == {"shop_orders": "skipped"}
     loader.full_load(["shop_orders"], datetime(2027, 1, 2, tzinfo=timezone.utc), "c")
     assert lake.read_current("bronze", "shop_orders").count() == 0
+    mark = loader.stored_marks()["shop_orders"][0]
+    assert mark == datetime(1900, 1, 1, tzinfo=timezone.utc)
 
 
 def test_evolving_upsert_applied_twice_changes_nothing(spark, sf_dir):
