@@ -15,7 +15,7 @@ from shoplake.plans.silver_jobs import SILVER_TABLES, _write_silver
 from shoplake.sources.extracts import EXTRACT_KEYS
 from shoplake.sources.lake import Lake
 
-PIPELINE = "shoplake_medallion"
+PIPELINE_NAME = "shoplake_medallion"
 LINEAGE = ["bronze_ingest_ts", "bronze_run_id", "bronze_source"]
 
 
@@ -33,7 +33,7 @@ def medallion_refresh(spark: SparkSession, data_dir: str, run_ts: datetime | str
     lake = Lake.for_source(spark, data_dir)
 
     def log(status: str, message: str | None = None) -> None:
-        lake.append(monitoring.run_log_row(spark, run_id, PIPELINE, "medallion_refresh",
+        lake.append(monitoring.run_log_row(spark, run_id, PIPELINE_NAME, "medallion_refresh",
                                            datetime.now(timezone.utc), status, message),
                     "logs", "run_log")
 
