@@ -182,7 +182,7 @@ def alert_inventory_cooldown(spark: SparkSession, data_dir: str, gap_seconds: in
     """Low-stock alerts at most once per product per cooldown gap, written to the alert sink."""
     Run(spark, data_dir)
     events = read_events(spark, ingest_feed(spark, data_dir))
-    fired = alerts.cooldown_sessions(realtime.alert_inventory_low(events), gap_seconds)
+    fired = alerts.cooldown_chain(realtime.alert_inventory_low(events), gap_seconds)
     return _alert_table(spark, data_dir, "inventory_cooldown", fired)
 
 

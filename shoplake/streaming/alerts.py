@@ -10,9 +10,9 @@ order, so:
   an event only once the watermark has passed it, which makes the outcome
   independent of arrival order for events no later than the allowed
   lateness;
-* the whole-table job splits each product's events into sessions separated
-  by silences of at least ``gap`` (every session starts with a firing, so
-  sessions are independent) and scans each session in order.
+* the whole-table job finds every event's successor (the first event at
+  least ``gap`` later) and follows the chain from each product's first event
+  by pointer doubling, so no product's events are gathered in one place.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shoplake.session import shared_dir
+
 # The pandas functions below run in Python workers; shipping this module's
 # code with them means executors need no copy of the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,21 +48,76 @@ def fire_in_order(times: np.ndarray, gap: int, last_fired: int | None) -> tuple[
     return fired, last_fired
 
 
-def cooldown_sessions(alerts: DataFrame, gap_seconds: int = 600) -> DataFrame:
-    """Whole-table cooldown over qualifying low-stock events (batch)."""
+def _successors(ev: DataFrame, gap: int) -> DataFrame:
+    """``(msg_seq, next_seq)``: each event's first same-product event at least
+    ``gap`` later, in (time, msg_seq) order; null when there is none.
+
+    The probe time t + gap lies in the gap-sized bucket right after the
+    event's own. The answer is either the first event at or after the probe in
+    that bucket (a window over one product's events in one bucket) or the
+    first event of a later non-empty bucket (a window over the product's
+    non-empty buckets, bounded by the time span, not the event count).
+    """
+    g = F.lit(gap)
+    ev = ev.withColumn("_b", F.floor(F.col("_t") / g))
+    firsts = ev.groupBy("product_id", "_b").agg(F.min(F.struct("_t", "msg_seq")).alias("_first"))
+    later = Window.partitionBy("product_id").orderBy("_b")
+    buckets = firsts.select(
+        "product_id", "_b", F.lead("_b", 1).over(later).alias("_b1"),
+        F.lead("_first", 1).over(later).alias("_f1"), F.lead("_first", 2).over(later).alias("_f2"))
+    probes = ev.select("product_id", (F.col("_b") + 1).alias("_b"), (F.col("_t") + g).alias("_t"),
+                       F.lit(0).alias("_kind"), F.col("msg_seq").alias("_src"),
+                       F.col("msg_seq"))
+    events = ev.select("product_id", "_b", "_t", F.lit(1).alias("_kind"),
+                       F.lit(None).cast("long").alias("_src"), "msg_seq")
+    desc = (Window.partitionBy("product_id", "_b")
+            .orderBy(F.col("_t").desc(), F.col("_kind").desc(), F.col("msg_seq").desc())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hit = F.last(F.when(F.col("_kind") == 1, F.struct("_t", "msg_seq")), ignorenulls=True).over(desc)
+    in_bucket = (probes.unionByName(events).withColumn("_hit", hit)
+                 .filter(F.col("_kind") == 0)
+                 .select(F.col("_src").alias("msg_seq"), F.col("_hit.msg_seq").alias("_in")))
+    own = ev.select("msg_seq", "product_id", "_b").join(buckets, ["product_id", "_b"], "left")
+    # next non-empty bucket is the probe's own bucket: look inside it, else one further
+    beyond = F.when(F.col("_b1") == F.col("_b") + 1, F.col("_f2.msg_seq")).otherwise(F.col("_f1.msg_seq"))
+    return (own.join(in_bucket, "msg_seq", "left")
+            .select("msg_seq", F.coalesce(F.when(F.col("_b1") == F.col("_b") + 1, F.col("_in")), beyond)
+                    .alias("next_seq")))
+
+
+def cooldown_chain(alerts: DataFrame, gap_seconds: int = 600, max_rounds: int = 64) -> DataFrame:
+    """Whole-table cooldown over qualifying low-stock events (batch, exact).
+
+    The alerts that fire are a product's first event and then, repeatedly, the
+    successor of the last one fired. Successors are found for all events at
+    once; the chain from each first event is then expanded by pointer
+    doubling: after round k the fired set holds the first 2^k links and the
+    jump table points 2^k links ahead. Each round is a pair of joins over the
+    events, with lineage cut by a checkpoint in the shared folder, and the
+    number of rounds is log2 of the longest chain. No product's events are
+    gathered into one group.
+    """
+    shared_dir(alerts.sparkSession)
     gap = gap_seconds * 1_000_000
-    ev = alerts.filter(F.col("event_time").isNotNull() & F.col("product_id").isNotNull()).withColumn(
-        "_t", F.unix_micros("event_time"))
-    w = Window.partitionBy("product_id").orderBy("_t", "msg_seq")
-    starts = F.coalesce((F.col("_t") - F.lag("_t").over(w)) >= gap, F.lit(True)).cast("int")
-    sessions = ev.withColumn("_session", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_t", "msg_seq"], kind="mergesort")
-        fired, _ = fire_in_order(pdf["_t"].to_numpy(), gap, None)
-        return pdf.loc[fired, ["msg_seq", "event_time", "product_id", "inventory_level", "threshold"]]
-
-    return sessions.groupBy("product_id", "_session").applyInPandas(scan, ALERT_SCHEMA)
+    ev = (alerts.filter(F.col("event_time").isNotNull() & F.col("product_id").isNotNull())
+          .withColumn("_t", F.unix_micros("event_time")))
+    jump = _successors(ev, gap).checkpoint()
+    fired = (ev.groupBy("product_id").agg(F.min(F.struct("_t", "msg_seq")).alias("_f"))
+             .select(F.col("_f.msg_seq").alias("msg_seq")).checkpoint())
+    for _ in range(max_rounds):
+        # times strictly increase along the chain, so every link reached is new
+        reached = (fired.join(jump, "msg_seq").filter(F.col("next_seq").isNotNull())
+                   .select(F.col("next_seq").alias("msg_seq")).checkpoint())
+        if reached.isEmpty():
+            break
+        fired = fired.unionByName(reached).checkpoint()
+        ahead = jump.select(F.col("msg_seq").alias("_mid"), F.col("next_seq").alias("_far"))
+        jump = (jump.join(ahead, jump["next_seq"] == ahead["_mid"], "left")
+                .select("msg_seq", F.col("_far").alias("next_seq")).checkpoint())
+    else:
+        raise RuntimeError("cooldown chain did not converge")
+    return ev.join(fired, "msg_seq", "left_semi").select(
+        "msg_seq", "event_time", "product_id", "inventory_level", "threshold")
 
 
 def cooldown_stream(alerts: DataFrame, gap_seconds: int = 600, lateness: str = "6 hours") -> DataFrame:

@@ -8,7 +8,7 @@ from shoplake.operators import dedup, history, measures, quality, realtime, secu
 from shoplake.operators import star as star_ops
 from shoplake.operators.ingest import apply_defaults, scan_incremental, upsert
 from shoplake.operators.monitoring import table_metrics
-from shoplake.streaming.alerts import cooldown_sessions, fire_in_order
+from shoplake.streaming.alerts import cooldown_chain, fire_in_order
 from tests.rows import T0, frame, money, ts
 
 RUN = datetime(2027, 1, 1, tzinfo=timezone.utc)
@@ -222,7 +222,7 @@ def test_cooldown_counts_from_last_fired_alert(spark):
                                 enumerate([0, 6, 12, 18, 22, 60])],
                                "msg_seq long, event_time timestamp, product_id long, "
                                "inventory_level int, threshold int")
-    got = sorted(r.msg_seq for r in cooldown_sessions(ev, 600).collect())
+    got = sorted(r.msg_seq for r in cooldown_chain(ev, 600).collect())
     assert got == [0, 2, 4, 5]
 
 
@@ -263,3 +263,23 @@ def test_publish_keeps_target_columns_and_refuses_missing_keys(spark, tmp_path):
     with pytest.raises(ValueError):
         lake.publish(spark.createDataFrame([(None, "x")], "a long, b string"), "gold", "u",
                      "a int, b string", ["a"])
+
+
+def test_cooldown_chain_matches_brute_force_on_dense_and_sparse_products(spark):
+    import random
+    from tests.brute import cooldown_reference
+    rng = random.Random(7)
+    rows, seq = [], 0
+    base = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    for product, (n, spread) in enumerate([(400, 3), (60, 40), (5, 600), (1, 1)]):
+        for _ in range(n):
+            rows.append((seq, base + timedelta(minutes=rng.randint(0, n * spread), seconds=rng.randint(0, 59)),
+                         product, 1, 5))
+            seq += 1
+    rows.append((seq, base, 0, 1, 5))  # same instant as possible others: ties by msg_seq
+    ev = spark.createDataFrame(rows, "msg_seq long, event_time timestamp, product_id long, "
+                                     "inventory_level int, threshold int")
+    got = sorted(r.msg_seq for r in cooldown_chain(ev, 600).collect())
+    micros = [(s, int((t - datetime(1970, 1, 1, tzinfo=timezone.utc)).total_seconds() * 1_000_000), p)
+              for s, t, p, _, _ in rows]
+    assert got == cooldown_reference(micros, 600_000_000)

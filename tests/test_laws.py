@@ -93,7 +93,7 @@ def test_streaming_cooldown_equals_batch_once_the_watermark_passes(spark, stream
                                 out + "/c")
     q.awaitTermination()
     got = sinks.read_appended(spark, out + "/s", spark.createDataFrame([], alerts.ALERT_SCHEMA).schema)
-    assert _rows(got.filter(F.col("msg_seq") < 10**12)) == _rows(alerts.cooldown_sessions(low, 600))
+    assert _rows(got.filter(F.col("msg_seq") < 10**12)) == _rows(alerts.cooldown_chain(low, 600))
 
 
 def test_sample_is_repeatable_nested_and_near_its_rate(spark, sf_dir):
