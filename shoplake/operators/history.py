@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import attr_hash, ts_lit
+from shoplake.operators.ordering import keyed_neighbour
 from shoplake.operators.silver import clean_customer_columns
 
 HISTORY_COLUMNS = ["customer_id", "country", "segment", "attr_hash",
@@ -50,22 +51,24 @@ def _versions_from_states(states: DataFrame) -> DataFrame:
     """Collapse ordered states into versions that start where the hash changes.
 
     Several states of one customer at the same instant are first reduced to
-    one (greatest hash), so the order is total. The window then runs per
-    customer over that customer's distinct change instants only.
+    one (greatest hash), so the order is total. Predecessors and successors
+    come from windows per customer and day, carried across days, so one
+    customer's long history never has to fit one task.
     """
     per_instant = (states.groupBy("customer_id", "state_ts")
                    .agg(F.max(F.struct("attr_hash", "country", "segment")).alias("_v"))
                    .select("customer_id", "state_ts", "_v.*"))
-    w = Window.partitionBy("customer_id").orderBy("state_ts")
-    starts = (per_instant
-              .withColumn("_prev", F.lag("attr_hash").over(w))
-              .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("attr_hash")))
-              .drop("_prev"))
-    w2 = Window.partitionBy("customer_id").orderBy("state_ts")
-    return starts.select(
+    day = F.to_date("state_ts")
+    marked = keyed_neighbour(per_instant, "customer_id", ["state_ts"], ["attr_hash"], "prev",
+                             day, "_prev_")
+    starts = (marked.filter(F.col("_prev_attr_hash").isNull()
+                            | (F.col("_prev_attr_hash") != F.col("attr_hash")))
+              .drop("_prev_attr_hash"))
+    ends = keyed_neighbour(starts, "customer_id", ["state_ts"], ["state_ts"], "next", day, "_next_")
+    return ends.select(
         "customer_id", "country", "segment", "attr_hash",
         F.col("state_ts").alias("effective_start_ts"),
-        F.lead("state_ts").over(w2).alias("effective_end_ts"),
+        F.col("_next_state_ts").alias("effective_end_ts"),
     ).withColumn("is_current", F.col("effective_end_ts").isNull())
 
 
