@@ -15,9 +15,11 @@ from shoplake.sources.lake import Lake
 
 
 def _publish(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
-    """Publish with the warehouse table's declared columns, types and required keys."""
+    """Publish with the warehouse table's declared columns, types and required
+    keys; facts are partitioned by month of their date key."""
     schema, required = star_ops.WAREHOUSE_TABLES[name]
-    return Lake.for_source(spark, data_dir).publish(df, "gold", name, schema, required)
+    month_key = "date_key" if name.startswith("fact_") else None
+    return Lake.for_source(spark, data_dir).publish(df, "gold", name, schema, required, month_key)
 
 
 def dim_date(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
@@ -49,7 +51,9 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake.for_source(spark, data_dir)
     staged = lake.overwrite(Run(spark, data_dir).fact_sales, "staging", "fact_sales")
-    monthly = staged.withColumn("order_month", (F.col("date_key") / 100).cast("int"))
+    monthly = (staged.withColumn("order_month", (F.col("date_key") / 100).cast("int"))
+               .repartitionByRange("date_key", "order_item_id")
+               .sortWithinPartitions("date_key", "order_item_id"))
     published = lake.overwrite(monthly, "gold", "fact_sales", partition_by=["order_month"])
     return published.select(*star_ops.FACT_SALES_COLUMNS)
 

@@ -83,10 +83,13 @@ class Lake:
         return self.read_current(layer, name)
 
     def publish(self, df: DataFrame, layer: str, name: str, target_schema: str,
-                required: list[str] | None = None) -> DataFrame:
+                required: list[str] | None = None, month_key: str | None = None) -> DataFrame:
         """Copy a staged table into a published one, keeping only the target's
         columns cast to its types. Rows with a null in a required column are
-        refused: the job fails before anything is replaced."""
+        refused: the job fails before anything is replaced. With ``month_key``
+        (a ``yyyyMMdd`` column) the table is partitioned by month and sorted by
+        that key inside each file, so date filters prune folders and row
+        groups; the result read back has the declared columns only."""
         from pyspark.sql import functions as F
         from pyspark.sql.types import _parse_datatype_string
 
@@ -96,6 +99,15 @@ class Lake:
             missing = shaped.filter(F.greatest(*[F.col(c).isNull() for c in required] + [F.lit(False)]))
             if not missing.isEmpty():
                 raise ValueError(f"{layer}/{name}: null in required columns {required}")
+        if month_key:
+            # Range partitioning on (date, row key) balances writer tasks even
+            # when one day or month holds a large share of the rows.
+            tiebreak = [required[0]] if required else []
+            monthly = (shaped.withColumn("month", (F.col(month_key) / 100).cast("int"))
+                       .repartitionByRange(month_key, *tiebreak)
+                       .sortWithinPartitions(month_key, *tiebreak))
+            return self.overwrite(monthly, layer, name, partition_by=["month"]).select(
+                *[f.name for f in schema.fields])
         return self.overwrite(shaped, layer, name)
 
     def truncate(self, layer: str, name: str) -> DataFrame | None:
