@@ -21,6 +21,10 @@ WAREHOUSE_TABLES = {
                     ["product_id"]),
     "dim_customer": ("customer_id bigint, country string, segment string, effective_start_ts timestamp, "
                      "effective_end_ts timestamp, is_current boolean", ["customer_id"]),
+    "fact_sales": ("order_id bigint, order_item_id bigint, customer_id bigint, product_id bigint, "
+                   "date_key int, quantity int, unit_price decimal(18,2), sales_amount decimal(18,2), "
+                   "channel string, order_ts timestamp",
+                   ["order_item_id", "order_id", "customer_id", "product_id", "date_key"]),
     "fact_payments": ("payment_id bigint, order_id bigint, date_key int, amount decimal(18,2), "
                       "payment_method string, payment_status string",
                       ["payment_id", "order_id", "date_key"]),

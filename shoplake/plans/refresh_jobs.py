@@ -60,7 +60,9 @@ def medallion_refresh(spark: SparkSession, data_dir: str, run_ts: datetime | str
             "fact_returns": star_ops.fact_returns(clean["returns"], clean["order_items"]),
         }
         for name, df in published.items():
-            written[("gold", name)] = lake.overwrite(df, "gold", name)
+            schema, required = star_ops.WAREHOUSE_TABLES[name]
+            month_key = "date_key" if name.startswith("fact_") else None
+            written[("gold", name)] = lake.publish(df, "gold", name, schema, required, month_key)
         facts = {n: written[("gold", n)] for n in published}
         calendar = lake.overwrite(star_ops.dim_date(facts["fact_sales"], run0.today,
                                                     facts["fact_returns"], facts["fact_payments"]),

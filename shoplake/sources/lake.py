@@ -75,40 +75,51 @@ class Lake:
         df.write.mode("append").parquet(self.path(layer, name))
         return self.read(layer, name)
 
-    def replace_version(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def replace_version(self, df: DataFrame, layer: str, name: str,
+                        partition_by: list[str] | None = None) -> DataFrame:
         """Commit ``df`` as the next version of a table that ``df`` may read."""
         versions = self._versions(layer, name)
         nxt = (versions[-1] + 1) if versions else 1
-        df.write.mode("overwrite").parquet(f"{self.path(layer, name)}/v={nxt:06d}")
-        return self.read_current(layer, name)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(layer, name)}/v={nxt:06d}")
+        return self.read_current(layer, name, schema=df.schema)
 
     def publish(self, df: DataFrame, layer: str, name: str, target_schema: str,
                 required: list[str] | None = None, month_key: str | None = None) -> DataFrame:
         """Copy a staged table into a published one, keeping only the target's
-        columns cast to its types. Rows with a null in a required column are
-        refused: the job fails before anything is replaced. With ``month_key``
-        (a ``yyyyMMdd`` column) the table is partitioned by month and sorted by
-        that key inside each file, so date filters prune folders and row
-        groups; the result read back has the declared columns only."""
+        columns cast to its types, committed as a new version.
+
+        A null in a required column fails the write job itself (no separate
+        checking pass), and since only a completed version is ever read, a
+        refused publish leaves the previous contents in place. With
+        ``month_key`` (a ``yyyyMMdd`` column) the table is partitioned by month
+        and sorted by that key inside each file, so date filters prune folders
+        and row groups; the result read back has the declared columns only.
+        """
         from pyspark.sql import functions as F
         from pyspark.sql.types import _parse_datatype_string
 
         schema = _parse_datatype_string(target_schema)
-        shaped = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        if required:
-            missing = shaped.filter(F.greatest(*[F.col(c).isNull() for c in required] + [F.lit(False)]))
-            if not missing.isEmpty():
-                raise ValueError(f"{layer}/{name}: null in required columns {required}")
-        if month_key:
-            # Range partitioning on (date, row key) balances writer tasks even
-            # when one day or month holds a large share of the rows.
-            tiebreak = [required[0]] if required else []
-            monthly = (shaped.withColumn("month", (F.col(month_key) / 100).cast("int"))
-                       .repartitionByRange(month_key, *tiebreak)
-                       .sortWithinPartitions(month_key, *tiebreak))
-            return self.overwrite(monthly, layer, name, partition_by=["month"]).select(
-                *[f.name for f in schema.fields])
-        return self.overwrite(shaped, layer, name)
+        checked = []
+        for f in schema.fields:
+            c = F.col(f.name).cast(f.dataType)
+            if required and f.name in required:
+                c = F.when(c.isNull(), F.raise_error(
+                    F.lit(f"{layer}/{name}: null in required column {f.name}"))).otherwise(c)
+            checked.append(c.alias(f.name))
+        shaped = df.select(*checked)
+        if not month_key:
+            return self.replace_version(shaped, layer, name)
+        # Range partitioning on (date, row key) balances writer tasks even when
+        # one day or month holds a large share of the rows.
+        tiebreak = [required[0]] if required else []
+        monthly = (shaped.withColumn("month", (F.col(month_key) / 100).cast("int"))
+                   .repartitionByRange(month_key, *tiebreak)
+                   .sortWithinPartitions(month_key, *tiebreak))
+        return self.replace_version(monthly, layer, name, partition_by=["month"]).select(
+            *[f.name for f in schema.fields])
 
     def truncate(self, layer: str, name: str) -> DataFrame | None:
         """Empty a table that exists, keeping its schema; a missing table is left alone."""
@@ -132,8 +143,9 @@ class Lake:
     def has_current(self, layer: str, name: str) -> bool:
         return bool(self._versions(layer, name))
 
-    def read_current(self, layer: str, name: str) -> DataFrame:
+    def read_current(self, layer: str, name: str, schema=None) -> DataFrame:
         versions = self._versions(layer, name)
         if not versions:
             raise FileNotFoundError(f"no committed version of {layer}/{name}")
-        return self.spark.read.parquet(f"{self.path(layer, name)}/v={versions[-1]:06d}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.path(layer, name)}/v={versions[-1]:06d}")

@@ -260,9 +260,10 @@ def test_publish_keeps_target_columns_and_refuses_missing_keys(spark, tmp_path):
     out = lake.publish(spark.createDataFrame([(1, "x", 2.0)], "a long, b string, c double"),
                        "gold", "t", "a int, b string", ["a"])
     assert out.dtypes == [("a", "int"), ("b", "string")]
-    with pytest.raises(ValueError):
-        lake.publish(spark.createDataFrame([(None, "x")], "a long, b string"), "gold", "u",
+    with pytest.raises(Exception, match="null in required column a"):
+        lake.publish(spark.createDataFrame([(None, "x")], "a long, b string"), "gold", "t",
                      "a int, b string", ["a"])
+    assert [tuple(r) for r in lake.read_current("gold", "t").collect()] == [(1, "x")]
 
 
 def test_cooldown_chain_matches_brute_force_on_dense_and_sparse_products(spark):
