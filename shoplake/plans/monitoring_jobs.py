@@ -11,7 +11,6 @@ from shoplake.operators import monitoring, silver
 from shoplake.operators.dedup import latest_per_key
 from shoplake.plans import sqlparts
 from shoplake.plans.context import Run
-from shoplake.session import as_utc
 from shoplake.sources.extracts import EVENT_FEED, EXTRACT_KEYS, table_path
 from shoplake.sources.lake import Lake
 
