@@ -39,7 +39,8 @@ def _classifier(categorical: list[str], numeric: list[str], label: str,
 
 def _fit_and_score(spark: SparkSession, data_dir: str, name: str, pipeline: Pipeline,
                    train: DataFrame, score: DataFrame, key: str, out: str) -> DataFrame:
-    """Fit on ``train``, save the fitted pipeline, score ``score`` with the saved copy.
+    """Fit on ``train``, save the fitted pipeline as a new version, score
+    ``score`` with the saved copy.
 
     Fitting passes over the training rows several times (category indexing,
     then each optimiser iteration), so they are persisted once instead of
@@ -48,8 +49,10 @@ def _fit_and_score(spark: SparkSession, data_dir: str, name: str, pipeline: Pipe
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     model = pipeline.fit(train)
     train.unpersist()
-    path = Lake.for_source(spark, data_dir).path("models", name)
-    model.write().overwrite().save(path)
+    lake = Lake.for_source(spark, data_dir)
+    earlier = lake._versions("models", name, committed=False)
+    path = f"{lake.path('models', name)}/v={(earlier[-1] + 1) if earlier else 1:06d}"
+    model.write().save(path)
     scored = PipelineModel.load(path).transform(score)
     return scored.select(key, vector_to_array("probability")[1].alias(out))
 

@@ -1,10 +1,11 @@
-"""Lake tables on Parquet: overwrite, versioned replace, append and read-back.
-
-Without a transactional table format, a table that must be replaced while it
-is an input of the new contents (an upsert) is written as a new version
-folder ``v=<n>``; readers take the highest committed version (one with a
-``_SUCCESS`` marker). Plain overwrites and appends use Spark's writers.
-Everything lives under one root in the cluster's shared folder.
+"""Lake tables on Parquet: versioned replace, append and read-back.
+
+Without a transactional table format, replacing a table writes its new
+contents as the next version folder ``v=<n>``; readers take the highest
+committed version (one with a ``_SUCCESS`` marker). Nothing is deleted: a
+failed write leaves an uncommitted folder that readers skip, and a table may
+be replaced while it is an input of its own new contents (an upsert). Logs
+are appended. Everything lives under one root in the cluster's shared folder.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ class Lake:
         fs, hpath, _ = self._fs(path)
         return bool(fs.exists(hpath))
 
-    def _versions(self, layer: str, name: str) -> list[int]:
+    def _versions(self, layer: str, name: str, committed: bool = True) -> list[int]:
         base = self.path(layer, name)
         if not self._exists(base):
             return []
@@ -56,19 +57,16 @@ class Lake:
         found = []
         for status in fs.listStatus(hpath):
             m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if m and (not committed or fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
                 found.append(int(m.group(1)))
         return sorted(found)
 
     # -- writers ---------------------------------------------------------------
     def overwrite(self, df: DataFrame, layer: str, name: str,
                   partition_by: list[str] | None = None) -> DataFrame:
-        """Replace a table's rows and schema; returns the table read back."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
-        return self.read(layer, name, schema=df.schema)
+        """Replace a table's rows and schema (as its next version); returns it read back."""
+        return self.replace_version(df, layer, name, partition_by)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Append rows (creating the table on first use); returns the table."""
@@ -77,10 +75,14 @@ class Lake:
 
     def replace_version(self, df: DataFrame, layer: str, name: str,
                         partition_by: list[str] | None = None) -> DataFrame:
-        """Commit ``df`` as the next version of a table that ``df`` may read."""
-        versions = self._versions(layer, name)
+        """Commit ``df`` as the next version of a table that ``df`` may read.
+
+        The number is above every existing folder, committed or not, and the
+        write refuses an existing path, so no earlier files are touched.
+        """
+        versions = self._versions(layer, name, committed=False)
         nxt = (versions[-1] + 1) if versions else 1
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path(layer, name)}/v={nxt:06d}")
@@ -122,19 +124,16 @@ class Lake:
             *[f.name for f in schema.fields])
 
     def truncate(self, layer: str, name: str) -> DataFrame | None:
-        """Empty a table that exists, keeping its schema; a missing table is left alone."""
-        if self.has_current(layer, name):
-            current = self.read_current(layer, name)
-            return self.replace_version(current.limit(0), layer, name)
-        if self._exists(self.path(layer, name)):
-            current = self.read(layer, name)
-            empty = self.spark.createDataFrame([], current.schema)
-            return self.overwrite(empty, layer, name)
-        return None
+        """Empty a table that exists (an empty next version with the same
+        schema); a missing table is left alone."""
+        if not self.has_current(layer, name):
+            return None
+        current = self.read_current(layer, name)
+        return self.replace_version(self.spark.createDataFrame([], current.schema), layer, name)
 
     # -- readers ---------------------------------------------------------------
     def read(self, layer: str, name: str, schema=None) -> DataFrame:
-        """Read a table; a known schema also fixes partition column types."""
+        """Read an appended (log) table; a known schema also fixes partition types."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)

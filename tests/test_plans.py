@@ -31,7 +31,7 @@ def test_published_fact_prunes_partitions_and_columns(spark, sf_dir):
     from pyspark.sql import functions as F
     from shoplake.sources.lake import Lake
     gold_jobs.fact_sales(spark, sf_dir)
-    published = Lake.for_source(spark, sf_dir).read("gold", "fact_sales")
+    published = Lake.for_source(spark, sf_dir).read_current("gold", "fact_sales")
     text = plan(published.filter(F.col("order_month") == 202603).groupBy("product_id")
                 .agg(F.sum("sales_amount")))
     assert "PartitionFilters: [isnotnull(order_month" in text
