@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.session import shared_dir
@@ -80,12 +81,21 @@ class Lake:
         The number is above every existing folder, committed or not, and the
         write refuses an existing path, so no earlier files are touched.
         """
-        versions = self._versions(layer, name, committed=False)
-        nxt = (versions[-1] + 1) if versions else 1
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path(layer, name)}/v={nxt:06d}")
+        for _ in range(8):
+            versions = self._versions(layer, name, committed=False)
+            folder = f"{self.path(layer, name)}/v={(versions[-1] + 1) if versions else 1:06d}"
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            try:
+                writer.parquet(folder)
+                break
+            except AnalysisException as exc:
+                # another writer took this number first: take the next one
+                if "PATH_ALREADY_EXISTS" not in str(exc) and "already exists" not in str(exc):
+                    raise
+        else:
+            raise RuntimeError(f"could not commit a new version of {layer}/{name}")
         return self.read_current(layer, name, schema=df.schema)
 
     def publish(self, df: DataFrame, layer: str, name: str, target_schema: str,
