@@ -38,6 +38,7 @@ MEASURES: dict[str, tuple[str, Column]] = {
 
 
 def _fact(star: Star, name: str, by: list[str]) -> DataFrame:
+    """The fact with the dimension columns ``by`` needs (only those it relates to)."""
     if name == "sales":
         df = star.fact_sales
         if {"country", "segment"} & set(by):
@@ -51,15 +52,26 @@ def _fact(star: Star, name: str, by: list[str]) -> DataFrame:
     return df
 
 
-def kpi_table(star: Star, measures: list[str], by: list[str]) -> DataFrame:
-    """One row per combination of ``by`` values seen in any fact, one column per measure."""
+def kpi_table(star: Star, measures: list[str], by: list[str],
+              filters: dict[str, list] | None = None) -> DataFrame:
+    """One row per combination of ``by`` values seen in any fact, one column per measure.
+
+    ``filters`` maps a column to its allowed values (a slicer). Like a
+    grouping, a slicer only restricts the facts related to its column, so a
+    channel slicer leaves refunds and payments whole.
+    """
+    filters = filters or {}
     groups: dict[str, list[str]] = {}
     for m in measures:
         groups.setdefault(MEASURES[m][0], []).append(m)
     result = None
     for fact, names in groups.items():
         keys = [c for c in by if c in SLICERS[fact]]
-        agg = _fact(star, fact, keys).groupBy(*keys).agg(*[MEASURES[n][1].alias(n) for n in names])
+        slicers = {c: v for c, v in filters.items() if c in SLICERS[fact]}
+        rows = _fact(star, fact, keys + [c for c in slicers if c not in keys])
+        for column, values in slicers.items():
+            rows = rows.filter(F.col(column).isin(list(values)))
+        agg = rows.groupBy(*keys).agg(*[MEASURES[n][1].alias(n) for n in names])
         if result is None:
             result, result_keys = agg, keys
         elif keys == result_keys:

@@ -298,3 +298,12 @@ def test_keyed_neighbour_equals_plain_window_on_a_hot_key(spark):
     both = keyed_neighbour(prev, "k", ["ts"], ["v"], "next", F.to_date("ts"), "_n_")
     got = sorted(map(tuple, both.select("k", "ts", "_p_v", "_n_v").collect()))
     assert got == sorted(map(tuple, plain.collect()))
+
+
+def test_kpi_slicer_only_restricts_related_facts(spark):
+    from shoplake.operators.kpi import kpi_table
+    s = _star(spark, [dict(order_id=1, ts=ts(1), amount=100, channel="Web"),
+                      dict(order_id=2, ts=ts(1), amount=50, channel="Store")],
+              returns=[dict(return_id=1, order_id=1, return_ts=ts(2), refund_amount=money(10))])
+    row = kpi_table(s, ["total_sales", "refund_amount"], [], {"channel": ["Store"]}).collect()[0]
+    assert (row.total_sales, row.refund_amount) == (money(50), money(10))
