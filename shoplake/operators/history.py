@@ -47,24 +47,30 @@ def customer_states(customers: DataFrame) -> DataFrame:
     )
 
 
-def _versions_from_states(states: DataFrame) -> DataFrame:
-    """Collapse ordered states into versions that start where the hash changes.
+def _version_starts(states: DataFrame) -> DataFrame:
+    """States that open a version: a customer's first state and every state
+    whose hash differs from the previous state's.
 
     Several states of one customer at the same instant are first reduced to
-    one (greatest hash), so the order is total. Predecessors and successors
-    come from windows per customer and day, carried across days, so one
-    customer's long history never has to fit one task.
+    one (greatest hash), so the order is total. Predecessors come from
+    windows per customer and day, carried across days, so one customer's
+    long history never has to fit one task.
     """
     per_instant = (states.groupBy("customer_id", "state_ts")
                    .agg(F.max(F.struct("attr_hash", "country", "segment")).alias("_v"))
                    .select("customer_id", "state_ts", "_v.*"))
-    day = F.to_date("state_ts")
     marked = keyed_neighbour(per_instant, "customer_id", ["state_ts"], ["attr_hash"], "prev",
-                             day, "_prev_")
-    starts = (marked.filter(F.col("_prev_attr_hash").isNull()
-                            | (F.col("_prev_attr_hash") != F.col("attr_hash")))
-              .drop("_prev_attr_hash"))
-    ends = keyed_neighbour(starts, "customer_id", ["state_ts"], ["state_ts"], "next", day, "_next_")
+                             F.to_date("state_ts"), "_prev_")
+    return (marked.filter(F.col("_prev_attr_hash").isNull()
+                          | (F.col("_prev_attr_hash") != F.col("attr_hash")))
+            .drop("_prev_attr_hash"))
+
+
+def _versions_from_states(states: DataFrame) -> DataFrame:
+    """Collapse ordered states into versions; each ends where the next starts."""
+    starts = _version_starts(states)
+    ends = keyed_neighbour(starts, "customer_id", ["state_ts"], ["state_ts"], "next",
+                           F.to_date("state_ts"), "_next_")
     return ends.select(
         "customer_id", "country", "segment", "attr_hash",
         F.col("state_ts").alias("effective_start_ts"),
@@ -72,6 +78,17 @@ def _versions_from_states(states: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("effective_end_ts").isNull())
 
 
+def current_versions(customers: DataFrame) -> DataFrame:
+    """The current version of each customer without building the whole history:
+    the last version start (a grouped max, reduced map-side)."""
+    last = (_version_starts(customer_states(customers)).groupBy("customer_id")
+            .agg(F.max(F.struct("state_ts", "country", "segment")).alias("_v")))
+    return last.select(
+        "customer_id", F.col("_v.country").alias("country"), F.col("_v.segment").alias("segment"),
+        F.col("_v.state_ts").alias("effective_start_ts"),
+        F.lit(None).cast("timestamp").alias("effective_end_ts"), F.lit(True).alias("is_current"))
+
+
 def customer_history_changes(customers: DataFrame) -> DataFrame:
     """Type 2 history: a new version each time country or segment changes.
 

@@ -90,7 +90,7 @@ class Run:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return star.dim_customer(history.customers_current(self.customer_history))
+        return star.dim_customer(history.current_versions(self.extract("customers")))
 
     @cached_property
     def dim_date(self) -> DataFrame:

@@ -307,3 +307,11 @@ def test_kpi_slicer_only_restricts_related_facts(spark):
               returns=[dict(return_id=1, order_id=1, return_ts=ts(2), refund_amount=money(10))])
     row = kpi_table(s, ["total_sales", "refund_amount"], [], {"channel": ["Store"]}).collect()[0]
     assert (row.total_sales, row.refund_amount) == (money(50), money(10))
+
+
+def test_current_versions_equal_current_rows_of_history(spark, odd_dir):
+    from shoplake.plans.context import Run
+    customers = Run(spark, odd_dir).extract("customers")
+    direct = history.current_versions(customers)
+    via = history.customers_current(history.customer_history_changes(customers))
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, via.collect()))
