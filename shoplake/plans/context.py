@@ -106,7 +106,9 @@ class Run:
         self.__dict__["fact_sales"] = fact
         return star.dim_date(fact, self.today)
 
-    @cached_property
+    @property
     def star(self) -> Star:
-        return Star(self.dim_date, self.dim_product, self.dim_customer, self.fact_sales,
-                    self.fact_payments, self.fact_returns)
+        """The star schema of this run. The run exposes the six tables as lazy
+        attributes itself, so a job only builds (and, for the calendar,
+        persists the fact for) the tables it touches."""
+        return self  # same attributes as Star
