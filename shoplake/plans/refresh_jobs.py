@@ -11,7 +11,7 @@ from shoplake.operators import history, monitoring, silver, views
 from shoplake.operators import star as star_ops
 from shoplake.plans.context import Run
 from shoplake.plans.ingest_jobs import BronzeLoader
-from shoplake.plans.silver_jobs import SILVER_TABLES, _write_silver
+from shoplake.plans.silver_jobs import SILVER_TABLES, _write_silver, issue_row
 from shoplake.sources.extracts import EXTRACT_KEYS
 from shoplake.sources.lake import Lake
 
@@ -44,8 +44,13 @@ def medallion_refresh(spark: SparkSession, data_dir: str, run_ts: datetime | str
         bronze = {t: lake.read_current("bronze", t).drop(*LINEAGE) for t in EXTRACT_KEYS}
         run = Run(spark, data_dir, run0.run_ts, sources=bronze)
         written: dict[tuple[str, str], DataFrame] = {}
+        issues = None
         for table, attr, rule in SILVER_TABLES:
-            written[("silver", table)] = _write_silver(run, lake, table, attr, rule)
+            stored = _write_silver(run, lake, table, attr, rule, log=False)
+            written[("silver", table)] = stored
+            row = issue_row(stored, table, rule, run)
+            issues = row if issues is None else issues.unionByName(row)
+        lake.append(issues, "logs", "dq_issue_log")
         written[("silver", "customers")] = lake.overwrite(run.silver_customers, "silver", "customers")
         hist = lake.replace_version(run.customer_history, "silver", "customer_history")
         written[("silver", "customer_history")] = hist

@@ -22,15 +22,21 @@ SILVER_TABLES = [
 ]
 
 
-def _write_silver(run: Run, lake: Lake, table: str, attr: str, rule: str) -> DataFrame:
+def _write_silver(run: Run, lake: Lake, table: str, attr: str, rule: str,
+                  log: bool = True) -> DataFrame:
     """Write clean and quarantine rows in one pass as the two partitions of
-    the silver table, then append this table's issue-log row."""
+    the silver table, then append this table's issue-log row (or leave that
+    to the caller, which can append several tables' rows at once)."""
     stored = lake.overwrite(getattr(run, attr), "silver", table, partition_by=["quarantined"])
-    bad = silver.quarantine_rows(stored)
-    lake.append(quality.issue_summary(bad, table, rule, run.run_ts), "logs", "dq_issue_log")
+    if log:
+        lake.append(issue_row(stored, table, rule, run), "logs", "dq_issue_log")
     return stored
 
 
+def issue_row(stored: DataFrame, table: str, rule: str, run: Run) -> DataFrame:
+    return quality.issue_summary(silver.quarantine_rows(stored), table, rule, run.run_ts)
+
+
 def _silver_job(table: str, attr: str, rule: str):
     def job(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
         run = Run(spark, data_dir, run_ts)
@@ -114,12 +120,15 @@ def silver_refresh(spark: SparkSession, data_dir: str,
     """The whole silver run; returns one summary row per written table."""
     run = Run(spark, data_dir, run_ts)
     lake = Lake.for_source(spark, data_dir)
-    summary = []
+    summary, issues = [], None
     for table, attr, rule in SILVER_TABLES:
-        stored = _write_silver(run, lake, table, attr, rule)
+        stored = _write_silver(run, lake, table, attr, rule, log=False)
+        row = issue_row(stored, table, rule, run)
+        issues = row if issues is None else issues.unionByName(row)
         summary.append(stored.groupBy(F.lit(table).alias("table_name"))
                        .agg(F.count_if(~F.col("quarantined")).alias("clean_rows"),
                             F.count_if(F.col("quarantined")).alias("quarantined_rows")))
+    lake.append(issues, "logs", "dq_issue_log")
     cust = lake.overwrite(run.silver_customers, "silver", "customers")
     hist = lake.replace_version(run.customer_history, "silver", "customer_history")
     current = lake.overwrite(history.customers_current(hist), "silver", "customers_current")
