@@ -11,7 +11,7 @@ from shoplake.operators import history, monitoring, silver, views
 from shoplake.operators import star as star_ops
 from shoplake.plans.context import Run
 from shoplake.plans.ingest_jobs import BronzeLoader
-from shoplake.plans.silver_jobs import SILVER_TABLES, _write_silver, issue_row
+from shoplake.plans.silver_jobs import SILVER_TABLES, write_silver, issue_row
 from shoplake.sources.extracts import EXTRACT_KEYS
 from shoplake.sources.lake import Lake
 
@@ -46,7 +46,7 @@ def medallion_refresh(spark: SparkSession, data_dir: str, run_ts: datetime | str
         written: dict[tuple[str, str], DataFrame] = {}
         issues = None
         for table, attr, rule in SILVER_TABLES:
-            stored = _write_silver(run, lake, table, attr, rule, log=False)
+            stored = write_silver(run, lake, table, attr, rule, log=False)
             written[("silver", table)] = stored
             row = issue_row(stored, table, rule, run)
             issues = row if issues is None else issues.unionByName(row)

@@ -22,7 +22,7 @@ SILVER_TABLES = [
 ]
 
 
-def _write_silver(run: Run, lake: Lake, table: str, attr: str, rule: str,
+def write_silver(run: Run, lake: Lake, table: str, attr: str, rule: str,
                   log: bool = True) -> DataFrame:
     """Write clean and quarantine rows in one pass as the two partitions of
     the silver table, then append this table's issue-log row (or leave that
@@ -40,7 +40,7 @@ def issue_row(stored: DataFrame, table: str, rule: str, run: Run) -> DataFrame:
 def _silver_job(table: str, attr: str, rule: str):
     def job(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
         run = Run(spark, data_dir, run_ts)
-        stored = _write_silver(run, Lake.for_source(spark, data_dir), table, attr, rule)
+        stored = write_silver(run, Lake.for_source(spark, data_dir), table, attr, rule)
         return stored.select(*getattr(run, attr).columns)
     return job
 
@@ -122,7 +122,7 @@ def silver_refresh(spark: SparkSession, data_dir: str,
     lake = Lake.for_source(spark, data_dir)
     summary, issues = [], None
     for table, attr, rule in SILVER_TABLES:
-        stored = _write_silver(run, lake, table, attr, rule, log=False)
+        stored = write_silver(run, lake, table, attr, rule, log=False)
         row = issue_row(stored, table, rule, run)
         issues = row if issues is None else issues.unionByName(row)
         summary.append(stored.groupBy(F.lit(table).alias("table_name"))
