@@ -118,9 +118,10 @@ def kpi_snapshot(events: DataFrame, as_of: datetime | None = None) -> DataFrame:
 
     Orders and revenue over 5 minutes; AOV, failures, low-stock events and
     payment success (1 - failures / orders, floored at 0) over 15. Without
-    ``as_of`` the instant is the newest event time in the table.
+    ``as_of`` the instant is the newest event time in the table (now, for an
+    empty table).
     """
-    as_of = as_of or newest(events, "event_time")
+    as_of = as_of or newest(events, "event_time") or datetime.now(timezone.utc)
     t = F.col("event_type")
     in5 = _in_window("event_time", as_of, timedelta(minutes=5))
     recent = events.filter(_in_window("event_time", as_of, timedelta(minutes=15)))
@@ -145,7 +146,7 @@ def recent_returns(clean_returns: DataFrame, as_of: datetime | None = None,
                    window: timedelta = timedelta(hours=24)) -> DataFrame:
     """Returns and refunds with ``as_of - w < return_ts <= as_of``, one row.
     Without ``as_of`` the instant is the newest return time."""
-    as_of = as_of or newest(clean_returns, "return_ts")
+    as_of = as_of or newest(clean_returns, "return_ts") or datetime.now(timezone.utc)
     hits = clean_returns.filter(_in_window("return_ts", as_of, window)).agg(
         F.count(F.lit(1)).alias("returns"), F.sum("refund_amount").alias("r"))
     return hits.select(ts_lit(as_of).alias("as_of"), "returns",

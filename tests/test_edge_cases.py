@@ -315,3 +315,12 @@ def test_current_versions_equal_current_rows_of_history(spark, odd_dir):
     direct = history.current_versions(customers)
     via = history.customers_current(history.customer_history_changes(customers))
     assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, via.collect()))
+
+
+def test_snapshots_give_one_row_on_empty_tables(spark):
+    ev = spark.createDataFrame([], "msg_seq long, event_time timestamp, event_type string, amount double")
+    row = realtime.kpi_snapshot(ev).collect()
+    assert len(row) == 1 and row[0].orders_5m == 0 and row[0].payment_success_rate_15m is None
+    rets = spark.createDataFrame([], "return_ts timestamp, refund_amount decimal(18,2)")
+    row = realtime.recent_returns(rets).collect()
+    assert len(row) == 1 and row[0].returns == 0 and row[0].refund_amount == 0
