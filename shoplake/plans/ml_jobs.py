@@ -47,6 +47,10 @@ def _fit_and_score(spark: SparkSession, data_dir: str, name: str, pipeline: Pipe
     being re-derived from the extracts on every pass.
     """
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    if train.isEmpty():
+        # nothing to learn from yet: no model, and no scores
+        train.unpersist()
+        return spark.createDataFrame([], f"{key} bigint, {out} double")
     model = pipeline.fit(train)
     train.unpersist()
     lake = Lake.for_source(spark, data_dir)
