@@ -136,7 +136,11 @@ def bronze_incremental_load(spark: SparkSession, data_dir: str, cuts: list[datet
         run_ts = min(cut, datetime(2027, 1, 1, tzinfo=timezone.utc))
         run_id = "bronze-incr-" + run_ts.strftime("%Y%m%dT%H%M%SZ")
         loader.incremental_load(tables or list(EXTRACT_KEYS), cut, run_ts, run_id)
-    return loader.lake.read_current("bronze", "shop_orders")
+    if loader.lake.has_current("bronze", "shop_orders"):
+        return loader.lake.read_current("bronze", "shop_orders")
+    # every run was empty: bronze holds nothing yet
+    empty = read_table(spark, data_dir, "shop_orders").limit(0)
+    return ingest.with_lineage(empty, datetime(1900, 1, 1, tzinfo=timezone.utc), "", SOURCE)
 
 
 def load_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
