@@ -60,3 +60,23 @@ def test_global_rank_is_not_a_single_partition_window(run):
 def test_latest_state_is_reduced_before_the_shuffle(run):
     text = plan(run.silver_orders)
     assert "partial_max" in text
+
+
+AUDITED = [gold_jobs.sales_daily, gold_jobs.sales_monthly, gold_jobs.returns_summary,
+           measure_jobs.sales_to_date, measure_jobs.net_sales_year_over_year,
+           measure_jobs.customer_sales_rank, measure_jobs.exec_health, measure_jobs.customer_kpis,
+           measure_jobs.kpi_table, report_jobs.customer_cohorts, report_jobs.seasonal_trends,
+           report_jobs.payment_failure_reasons, derive_jobs.dense_row_ids]
+
+
+@pytest.mark.parametrize("job", AUDITED, ids=[j.__name__ for j in AUDITED])
+def test_single_partition_exchanges_only_follow_partial_aggregates(spark, sf_dir, job):
+    import re
+    lines = plan(job(spark, sf_dir)).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = re.sub(r"[\s:+-]+", " ", lines[i + 1]).strip()
+            assert child.startswith(("HashAggregate", "ObjectHashAggregate", "SortAggregate",
+                                     "TakeOrdered")), (job.__name__, child)
+    assert not any(k in "\n".join(lines) for k in ("ArrowEvalPython", "BatchEvalPython",
+                                                   "FlatMapGroupsInPandas"))
