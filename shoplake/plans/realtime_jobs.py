@@ -55,6 +55,48 @@ def _run_update(spark: SparkSession, data_dir: str, name: str, build, keys: list
     return sinks.read_latest(spark, paths.sink(name), keys, agg.schema)
 
 
+# Continuously maintained aggregates: name -> (builder over the event stream, sink keys)
+LIVE_AGGREGATES = {
+    "orders_by_channel_5minutes": (realtime.orders_by_channel, ["bucket_start", "channel"]),
+    "revenue_by_country_5minutes": (realtime.revenue_by_country, ["bucket_start", "country"]),
+    "payment_methods_5minutes": (realtime.payment_methods, ["bucket_start", "payment_type"]),
+    "kpi_table": (realtime.kpi_windows, ["window_start"]),
+    "distinct_orders_approx": (realtime.distinct_orders_approx, ["bucket_start"]),
+}
+
+
+def start_live_jobs(spark: SparkSession, data_dir: str, processing_time: str = "1 minute",
+                    lateness: str | None = None, alert_lateness: str = "6 hours"):
+    """Start the live side continuously: feed ingest, every bucketed aggregate
+    and both low-stock alert streams, each with its own checkpoint so any of
+    them can stop and resume independently. Returns the running queries.
+
+    Sinks are the same as the run-to-end jobs, so a stopped deployment can be
+    read (or resumed) with them.
+    """
+    Run(spark, data_dir)
+    paths = event_paths(spark, data_dir)
+    feed = feed_stream(spark, data_dir)
+    queries = start_event_ingest(feed, paths, available_now=False, processing_time=processing_time)
+    for name, (build, _) in LIVE_AGGREGATES.items():
+        events = event_stream(spark, paths)
+        if lateness:
+            events = events.withWatermark("event_time", lateness)
+            name = f"{name}_late{lateness.replace(' ', '')}"
+        queries.append(sinks.start_update_sink(build(events), paths.sink(name), paths.checkpoint(name),
+                                               available_now=False, processing_time=processing_time))
+    low = realtime.alert_inventory_low(event_stream(spark, paths))
+    queries.append(sinks.start_append_sink(low, paths.sink("inventory_low"),
+                                           paths.checkpoint("inventory_low"),
+                                           available_now=False, processing_time=processing_time))
+    cooldown = alerts.cooldown_stream(realtime.alert_inventory_low(event_stream(spark, paths)),
+                                      lateness=alert_lateness)
+    queries.append(sinks.start_append_sink(cooldown, paths.sink("inventory_cooldown_live"),
+                                           paths.checkpoint("inventory_cooldown_live"),
+                                           available_now=False, processing_time=processing_time))
+    return queries
+
+
 def event_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw messages parsed into typed event rows, with a malformed flag."""
     return parse_events(Run(spark, data_dir).extract("event_feed"))

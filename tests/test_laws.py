@@ -169,3 +169,28 @@ def test_evolving_upsert_applied_twice_changes_nothing(spark, sf_dir):
     batch = latest_per_key(rows.filter(F.col("modified_ts") > F.lit("2026-07-01 00:00:00").cast("timestamp")),
                            "payment_id")
     assert _rows(upsert(once, batch, "payment_id")) == _rows(once)
+
+
+def test_live_jobs_run_continuously_and_match_batch(spark, sf_dir, tmp_path):
+    from shoplake.plans import realtime_jobs
+    from shoplake.sources.lake import Lake
+    feed_dir = _split_feed(sf_dir, 3)
+    queries = realtime_jobs.start_live_jobs(spark, feed_dir, processing_time="200 milliseconds")
+    try:
+        for q in queries[:2]:
+            q.processAllAvailable()
+        for q in queries[2:]:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    paths = realtime_jobs.event_paths(spark, feed_dir)
+    events = read_events(spark, paths)
+    assert events.count() == parse_events(Run(spark, sf_dir).extract("event_feed")).filter(
+        "not malformed").count()
+    build, keys = realtime_jobs.LIVE_AGGREGATES["kpi_table"]
+    got = sinks.read_latest(spark, paths.sink("kpi_table"), keys, build(events).schema)
+    assert _rows(got) == _rows(build(events))
+    low = sinks.read_appended(spark, paths.sink("inventory_low"),
+                              realtime.alert_inventory_low(events).schema)
+    assert _rows(low) == _rows(realtime.alert_inventory_low(events))
