@@ -121,6 +121,21 @@ def product_sales_rank(star: Star) -> DataFrame:
     return rank_desc(products, "total_sales").select("product_id", "total_sales", "sales_rank")
 
 
+def product_category_rank(star: Star) -> DataFrame:
+    """Every catalogue product ranked by total sales within its category
+    (exact text; null is its own category), ties sharing a rank."""
+    totals = star.fact_sales.groupBy("product_id").agg(F.sum("sales_amount").alias("s"))
+    products = star.dim_product.select("product_id", "category").join(totals, "product_id", "left")
+    products = products.select("product_id", "category",
+                               F.coalesce("s", F.lit(0)).cast("decimal(28,2)").alias("total_sales"))
+    # null categories form one group: the key (is null, text) never merges
+    # a null with any real value, and equi-joins on it match nulls too
+    keyed = products.withColumns({"_cat_null": F.col("category").isNull(),
+                                  "_cat": F.coalesce(F.col("category"), F.lit(""))})
+    return (rank_desc(keyed, "total_sales", "category_rank", groups=["_cat_null", "_cat"])
+            .select("product_id", "category", "total_sales", "category_rank"))
+
+
 def customer_sales_rank(star: Star) -> DataFrame:
     """Every current customer ranked by total sales, descending (ties share)."""
     totals = star.fact_sales.groupBy("customer_id").agg(F.sum("sales_amount").alias("s"))

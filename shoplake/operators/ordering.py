@@ -14,52 +14,64 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket_bounds(df: DataFrame, col: str, buckets: int) -> DataFrame:
+def _bucket_bounds(df: DataFrame, col: str, buckets: int, groups: list[str]) -> DataFrame:
     fractions = [i / buckets for i in range(1, buckets)] or [0.5]
-    return df.agg(F.percentile_approx(F.col(col).cast("double"), fractions, 10000)
-                  .alias("_bounds")).withColumn("_one", F.lit(1))
+    bounds = F.percentile_approx(F.col(col).cast("double"), fractions, 10000).alias("_bounds")
+    if groups:
+        return df.groupBy(*groups).agg(bounds)
+    return df.agg(bounds).withColumn("_one", F.lit(1))
 
 
 def prefix_weight(df: DataFrame, col: str, weight: str, descending: bool,
-                  buckets: int = 64) -> DataFrame:
+                  buckets: int = 64, groups: list[str] | None = None) -> DataFrame:
     """Add ``_before``: total ``weight`` of rows strictly before each row.
 
-    ``col`` must be unique in ``df`` (aggregate ties first). Order is by
-    ``col`` ascending, or descending when ``descending``.
+    ``col`` must be unique in ``df`` within each group of ``groups`` (aggregate
+    ties first). Order is by ``col`` ascending, or descending when
+    ``descending``; with ``groups`` the order restarts in every group.
     """
-    bounds = _bucket_bounds(df, col, buckets)
+    groups = list(groups or [])
+    bounds = _bucket_bounds(df, col, buckets, groups)
     value = F.col(col).cast("double")
-    keyed = (df.withColumn("_one", F.lit(1))
-             .join(F.broadcast(bounds), "_one")
-             .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < value)))
-             .drop("_bounds", "_one"))
+    if groups:
+        # one bounds row per group: bounded by the number of groups
+        keyed = df.join(bounds, groups, "inner")
+    else:
+        keyed = df.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one").drop("_one")
+    keyed = (keyed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < value)))
+             .drop("_bounds"))
     if descending:
         keyed = keyed.withColumn("_bucket", F.lit(buckets) - F.col("_bucket"))
-    sizes = keyed.groupBy("_bucket").agg(F.sum(weight).alias("_size"))
+    sizes = keyed.groupBy(*groups, "_bucket").agg(F.sum(weight).alias("_size"))
     offsets = sizes.select(
-        "_bucket",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_bucket")
+        *groups, "_bucket",
+        F.coalesce(F.sum("_size").over(Window.partitionBy(*groups).orderBy("_bucket")
                                        .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
     order = F.col(col).desc() if descending else F.col(col).asc()
-    w = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    w = (Window.partitionBy(*groups, "_bucket").orderBy(order)
+         .rowsBetween(Window.unboundedPreceding, -1))
     local = keyed.withColumn("_local", F.coalesce(F.sum(weight).over(w), F.lit(0)))
-    return (local.join(F.broadcast(offsets), "_bucket")
-            .withColumn("_before", (F.col("_offset") + F.col("_local")).cast("long"))
+    joined = (local.join(offsets, [*groups, "_bucket"]) if groups
+              else local.join(F.broadcast(offsets), "_bucket"))
+    return (joined.withColumn("_before", (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_bucket", "_offset", "_local"))
 
 
-def rank_desc(df: DataFrame, value: str, out: str = "sales_rank") -> DataFrame:
-    """SQL ``rank()`` by ``value`` descending: 1 + rows with a strictly greater value.
+def rank_desc(df: DataFrame, value: str, out: str = "sales_rank",
+              groups: list[str] | None = None) -> DataFrame:
+    """SQL ``rank()`` by ``value`` descending: 1 + rows with a strictly greater
+    value (within the same ``groups`` values, if given).
 
     Ties are collapsed by a grouped count first, so a value shared by many
     rows (for example a zero total) is one row in the ordering step; the
     rank is then joined back on the value.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = prefix_weight(counts, value, "_n", descending=True)
-    ranks = ranked.select(value, (F.col("_before") + 1).cast("int").alias(out))
-    return df.join(ranks, value, "inner")
+    groups = list(groups or [])
+    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = prefix_weight(counts, value, "_n", descending=True, groups=groups)
+    ranks = ranked.select(*groups, value, (F.col("_before") + 1).cast("int").alias(out))
+    return df.join(ranks, [*groups, value], "inner")
 
 
 def dense_row_numbers(df: DataFrame, key: str, out: str = "row_num") -> DataFrame:

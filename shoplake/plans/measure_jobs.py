@@ -41,6 +41,11 @@ def product_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.product_sales_rank(Run(spark, data_dir).star)
 
 
+def product_category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogue product ranked by total sales within its category."""
+    return measures.product_category_rank(Run(spark, data_dir).star)
+
+
 def customer_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current customer ranked by total sales."""
     return measures.customer_sales_rank(Run(spark, data_dir).star)
@@ -135,6 +140,12 @@ t AS (SELECT p.product_id, coalesce(sum(f.sales_amount), 0) AS total_sales
       FROM dim_product p LEFT JOIN fact_sales f USING (product_id) GROUP BY p.product_id)
 SELECT product_id, total_sales, CAST(rank() OVER (ORDER BY total_sales DESC) AS INTEGER) AS sales_rank FROM t"""
 
+PRODUCT_CATEGORY_RANK_SQL = f"""WITH {STAR_CTES},
+t AS (SELECT p.product_id, p.category, coalesce(sum(f.sales_amount), 0) AS total_sales
+      FROM dim_product p LEFT JOIN fact_sales f USING (product_id) GROUP BY p.product_id, p.category)
+SELECT product_id, category, total_sales,
+       CAST(rank() OVER (PARTITION BY category ORDER BY total_sales DESC) AS INTEGER) AS category_rank FROM t"""
+
 CUSTOMER_SALES_RANK_SQL = f"""WITH {STAR_CTES},
 t AS (SELECT c.customer_id, coalesce(sum(f.sales_amount), 0) AS total_sales
       FROM dim_customer c LEFT JOIN fact_sales f USING (customer_id) GROUP BY c.customer_id)

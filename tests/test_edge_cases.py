@@ -324,3 +324,14 @@ def test_snapshots_give_one_row_on_empty_tables(spark):
     rets = spark.createDataFrame([], "return_ts timestamp, refund_amount decimal(18,2)")
     row = realtime.recent_returns(rets).collect()
     assert len(row) == 1 and row[0].returns == 0 and row[0].refund_amount == 0
+
+
+def test_category_rank_restarts_per_category_and_groups_nulls(spark):
+    products = frame(spark, "inventory", [dict(product_id=1, category="A"), dict(product_id=2, category="A"),
+                                          dict(product_id=3, category=None), dict(product_id=4, category=None),
+                                          dict(product_id=5, category="")])
+    s = _star(spark, [dict(order_id=1, ts=T0, amount=5, product_id=1),
+                      dict(order_id=2, ts=T0, amount=9, product_id=2),
+                      dict(order_id=3, ts=T0, amount=7, product_id=4)], products=products)
+    got = {r.product_id: r.category_rank for r in measures.product_category_rank(s).collect()}
+    assert got == {1: 2, 2: 1, 3: 2, 4: 1, 5: 1}
