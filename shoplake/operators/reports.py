@@ -95,6 +95,36 @@ def customer_cohorts(star: Star) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("active_customers")))
 
 
+def cohort_revenue(star: Star) -> DataFrame:
+    """Sales and active customers by first-order month and months since it.
+
+    Lines are reduced to (customer, month) sales first, so the cohort window
+    runs over at most one row per month per customer.
+    """
+    monthly = (star.fact_sales.groupBy("customer_id",
+                                       F.trunc(utc_date("order_ts"), "month").alias("m"))
+               .agg(F.sum("sales_amount").alias("s")))
+    tagged = monthly.withColumn("cohort_month", F.min("m").over(Window.partitionBy("customer_id")))
+    months = F.months_between("m", "cohort_month").cast("int")
+    return (tagged.groupBy("cohort_month", months.alias("months_since"))
+            .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("s").alias("sales")))
+
+
+def stock_cover_days(star: Star, as_of: date | str = date(2026, 12, 31), days: int = 28) -> DataFrame:
+    """Days of stock left per catalogue product at its average daily units
+    sold over the ``days`` days up to ``as_of`` (null when nothing sold)."""
+    end = date_lit(as_of)
+    d = utc_date("order_ts")
+    sold = (star.fact_sales.filter((d > F.date_sub(end, days)) & (d <= end))
+            .groupBy("product_id").agg(F.sum("quantity").alias("_u")))
+    rate = F.col("_u").cast("double") / F.lit(float(days))
+    return (star.dim_product.select("product_id", "current_qty").join(sold, "product_id", "left")
+            .select("product_id", "current_qty",
+                    F.coalesce(F.col("_u"), F.lit(0)).cast("long").alias("units_sold"),
+                    rate.alias("avg_daily_units"),
+                    safe_div(F.col("current_qty"), rate).alias("cover_days")))
+
+
 def customer_lifetime_value(star: Star) -> DataFrame:
     """Each buyer's sales less refunds of returns on that buyer's own orders."""
     by_order = star.fact_sales.groupBy("order_id", "customer_id").agg(

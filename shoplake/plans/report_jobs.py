@@ -42,6 +42,17 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_cohorts(Run(spark, data_dir).star)
 
 
+def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and active customers by first-order month and months since."""
+    return reports.cohort_revenue(Run(spark, data_dir).star)
+
+
+def stock_cover_days(spark: SparkSession, data_dir: str, as_of: date | str = date(2026, 12, 31),
+                     days: int = 28) -> DataFrame:
+    """Days of stock left per product at its recent average daily units."""
+    return reports.stock_cover_days(Run(spark, data_dir).star, as_of, days)
+
+
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's sales less refunds on their own orders."""
     return reports.customer_lifetime_value(Run(spark, data_dir).star)
@@ -159,3 +170,20 @@ c AS (SELECT category, avg(CAST(s AS DOUBLE)) AS cat_mean FROM m GROUP BY catego
 SELECT m.category, m.month, avg(CAST(m.s AS DOUBLE)) AS avg_month_sales,
        avg(CAST(m.s AS DOUBLE)) / any_value(c.cat_mean) AS seasonal_index
 FROM m JOIN c ON m.category IS NOT DISTINCT FROM c.category GROUP BY m.category, m.month"""
+
+COHORT_REVENUE_SQL = f"""WITH {STAR_CTES},
+a AS (SELECT customer_id, CAST(date_trunc('month', CAST(timezone('UTC', order_ts) AS DATE)) AS DATE) AS m,
+             sum(sales_amount) AS s FROM fact_sales GROUP BY 1, 2),
+c AS (SELECT customer_id, min(m) AS cohort_month FROM a GROUP BY 1)
+SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.m) AS INTEGER) AS months_since,
+       count(*) AS active_customers, sum(a.s) AS sales
+FROM a JOIN c USING (customer_id) GROUP BY 1, 2"""
+
+STOCK_COVER_DAYS_SQL = f"""WITH {STAR_CTES},
+u AS (SELECT product_id, sum(quantity) AS units FROM fact_sales
+      WHERE CAST(timezone('UTC', order_ts) AS DATE) > DATE '2026-12-31' - INTERVAL 28 DAY
+        AND CAST(timezone('UTC', order_ts) AS DATE) <= DATE '2026-12-31' GROUP BY 1)
+SELECT p.product_id, p.current_qty, CAST(coalesce(u.units, 0) AS BIGINT) AS units_sold,
+       u.units / 28.0 AS avg_daily_units,
+       CASE WHEN u.units IS NULL OR u.units = 0 THEN NULL ELSE p.current_qty / (u.units / 28.0) END AS cover_days
+FROM dim_product p LEFT JOIN u USING (product_id)"""
