@@ -56,7 +56,8 @@ def scan_incremental(rows: DataFrame, since: datetime | None, until: datetime |
 def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Matched keys take every batch value (nulls included), new keys are
     inserted, nothing is deleted. Columns only the batch has are added and are
-    null on older rows. Rows with a null key are appended once: a row already
+    null on older rows; columns only the target has keep the target's values
+    on matched keys. Rows with a null key are appended once: a row already
     present (same source values) is not added again, so reapplying a batch
     changes nothing.
     """
@@ -64,7 +65,12 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     keys = batch.filter(F.col(key).isNotNull()).select(key).distinct()
     kept = target.filter(F.col(key).isNotNull()).join(keys, key, "left_anti")
     columns = target.columns + [c for c in batch.columns if c not in target.columns]
-    keyed = kept.unionByName(batch.filter(F.col(key).isNotNull()), allowMissingColumns=True)
+    incoming = batch.filter(F.col(key).isNotNull())
+    target_only = [c for c in target.columns if c not in batch.columns]
+    if target_only:
+        incoming = incoming.join(target.filter(F.col(key).isNotNull()).select(key, *target_only),
+                                 key, "left")
+    keyed = kept.unionByName(incoming, allowMissingColumns=True)
     nulls = (target.filter(F.col(key).isNull())
              .unionByName(batch.filter(F.col(key).isNull()), allowMissingColumns=True))
     nulls = nulls.dropDuplicates([c for c in columns if c not in lineage])

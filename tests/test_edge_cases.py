@@ -335,3 +335,10 @@ def test_category_rank_restarts_per_category_and_groups_nulls(spark):
                       dict(order_id=3, ts=T0, amount=7, product_id=4)], products=products)
     got = {r.product_id: r.category_rank for r in measures.product_category_rank(s).collect()}
     assert got == {1: 2, 2: 1, 3: 2, 4: 1, 5: 1}
+
+
+def test_upsert_keeps_target_only_columns_on_matched_keys(spark):
+    target = spark.createDataFrame([(1, "a", "keep"), (2, "b", "x")], "k long, v string, note string")
+    batch = spark.createDataFrame([(1, "A", 10)], "k long, v string, extra int")
+    got = sorted(map(tuple, upsert(target, batch, "k").collect()))
+    assert got == [(1, "A", "keep", 10), (2, "b", "x", None)]
