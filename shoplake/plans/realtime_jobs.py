@@ -1,9 +1,9 @@
 """Live-event jobs: ingest, streaming aggregates, snapshot KPIs and alerts.
 
 Streaming jobs run their queries to the end of the available feed
-(``availableNow``) and return the sink table; scheduled with a processing-
-time trigger instead, the same queries run continuously and resume from
-their checkpoints.
+(``availableNow``) and return the sink table; ``start_live_jobs`` starts the
+same queries with a processing-time trigger so they run continuously, and
+every query resumes from its own checkpoint.
 """
 
 from __future__ import annotations
