@@ -186,3 +186,6 @@ SELECT customer_id, country, segment, attr_hash, modified_ts AS effective_start_
        lead(modified_ts) OVER (PARTITION BY customer_id ORDER BY modified_ts) IS NULL AS is_current
 FROM starts
 """
+CURRENT_VERSION_DUPLICATES_SQL = f"""
+SELECT customer_id, count(*) AS current_rows FROM ({CUSTOMER_HISTORY_CHANGES_SQL})
+WHERE is_current GROUP BY customer_id HAVING count(*) > 1"""
