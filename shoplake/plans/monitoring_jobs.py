@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import monitoring, silver
-from shoplake.operators.dedup import latest_per_key
+from shoplake.operators.dedup import latest_per_key, tag_quarantine
 from shoplake.plans import sqlparts
 from shoplake.plans.context import Run
 from shoplake.sources.extracts import EVENT_FEED, EXTRACT_KEYS, table_path
@@ -106,20 +106,24 @@ def dq_issue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.issue_trend(tables)
 
 
-RECONCILED = {"shop_orders": ("orders", "silver_orders", "total_amount"),
-              "order_items": ("order_items", "silver_order_items", "line_total"),
-              "payments": ("payments", "silver_payments", "amount"),
-              "product_returns": ("returns", "silver_returns", "refund_amount")}
+RECONCILED = {"shop_orders": ("orders", silver.order_rules, "total_amount"),
+              "order_items": ("order_items", silver.order_item_rules, "line_total"),
+              "payments": ("payments", silver.payment_rules, "amount"),
+              "product_returns": ("returns", silver.return_rules, "refund_amount")}
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, distinct keys and amounts of bronze against silver clean and quarantine."""
+    """Rows, distinct keys and amounts of bronze against silver clean and quarantine.
+
+    Silver is bronze's latest states tagged by the quality rules, so each
+    extract is deduplicated once and the three layers are counted from it.
+    """
     run = Run(spark, data_dir)
     out = None
-    for extract, (_, attr, amount) in RECONCILED.items():
+    for extract, (_, rules, amount) in RECONCILED.items():
         key = EXTRACT_KEYS[extract]
         bronze = latest_per_key(run.extract(extract), key)
-        tagged = getattr(run, attr)
+        tagged = tag_quarantine(bronze, rules(bronze))
         for layer, df in (("bronze", bronze), ("silver_clean", silver.clean_rows(tagged)),
                           ("silver_quarantine", silver.quarantine_rows(tagged))):
             part = monitoring.layer_counts(df, extract, layer, key, amount)
