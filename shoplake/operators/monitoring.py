@@ -168,3 +168,27 @@ def layer_counts(df: DataFrame, table: str, layer: str, key: str, amount: str) -
                   F.sum(amount).cast("decimal(38,2)").alias("amount_sum")).select(
         F.lit(table).alias("table_name"), F.lit(layer).alias("layer"),
         "row_count", "distinct_keys", "amount_sum")
+
+
+def layer_counts_tagged(tagged: DataFrame, table: str, key: str, amount: str) -> DataFrame:
+    """Bronze, silver-clean and silver-quarantine counts from the tagged latest
+    states in one aggregate pass, as three rows (one per layer)."""
+    q, k, a = F.col("quarantined"), F.col(key), F.col(amount)
+
+    def figures(rows: Column | None):
+        keep = (lambda c: c) if rows is None else (lambda c: F.when(rows, c))
+        return (F.count(keep(F.lit(1))).alias("r"), F.countDistinct(keep(k)).alias("d"),
+                F.sum(keep(a)).cast("decimal(38,2)").alias("s"))
+
+    parts = {"bronze": None, "silver_clean": ~q, "silver_quarantine": q}
+    aggs = []
+    for layer, rows in parts.items():
+        r, d, s_ = figures(rows)
+        aggs += [r.alias(f"{layer}_r"), d.alias(f"{layer}_d"), s_.alias(f"{layer}_s")]
+    one = tagged.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(layer).alias("layer"), F.col(f"{layer}_r").alias("row_count"),
+                              F.col(f"{layer}_d").alias("distinct_keys"),
+                              F.col(f"{layer}_s").alias("amount_sum")) for layer in parts])
+    return one.select(F.explode(rows).alias("_l")).select(
+        F.lit(table).alias("table_name"), "_l.layer", "_l.row_count", "_l.distinct_keys",
+        "_l.amount_sum")

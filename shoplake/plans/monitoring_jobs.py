@@ -116,18 +116,17 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct keys and amounts of bronze against silver clean and quarantine.
 
     Silver is bronze's latest states tagged by the quality rules, so each
-    extract is deduplicated once and the three layers are counted from it.
+    extract is deduplicated once and the three layers are counted from it in
+    a single aggregate pass.
     """
     run = Run(spark, data_dir)
     out = None
     for extract, (_, rules, amount) in RECONCILED.items():
         key = EXTRACT_KEYS[extract]
         bronze = latest_per_key(run.extract(extract), key)
-        tagged = tag_quarantine(bronze, rules(bronze))
-        for layer, df in (("bronze", bronze), ("silver_clean", silver.clean_rows(tagged)),
-                          ("silver_quarantine", silver.quarantine_rows(tagged))):
-            part = monitoring.layer_counts(df, extract, layer, key, amount)
-            out = part if out is None else out.unionByName(part)
+        part = monitoring.layer_counts_tagged(tag_quarantine(bronze, rules(bronze)), extract,
+                                              key, amount)
+        out = part if out is None else out.unionByName(part)
     return out
 
 
