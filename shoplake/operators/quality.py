@@ -43,18 +43,20 @@ def issue_summary(bad: DataFrame, table_name: str, rule_name: str, run_ts: datet
 
 
 def _violations(df: DataFrame, table: str, key: str, checks: dict[str, F.Column],
-                extra: dict[str, F.Column] | None = None) -> DataFrame:
-    """Stack one row per (key, column) whose check is true."""
-    parts = []
+                extra: dict[str, object] | None = None) -> DataFrame:
+    """One row per (key, column) whose check is true, from a single pass.
+
+    Every check yields a struct (or null) in one array per row, which is then
+    exploded, so a table with several rules is read and deduplicated once.
+    """
+    items = []
     for column, broken in checks.items():
-        values = {name: expr(column) for name, expr in (extra or {}).items()}
-        parts.append(df.filter(broken).select(
-            F.lit(table).alias("table_name"), F.col(key).alias("key_id"),
-            F.lit(column).alias("column_name"), *[v.alias(n) for n, v in values.items()]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        fields = [F.lit(column).alias("column_name")]
+        fields += [expr(column).alias(name) for name, expr in (extra or {}).items()]
+        items.append(F.when(broken, F.struct(*fields)))
+    hits = df.select(F.col(key).alias("key_id"),
+                     F.explode(F.array_compact(F.array(*items))).alias("_v"))
+    return hits.select(F.lit(table).alias("table_name"), "key_id", "_v.*")
 
 
 # Columns that the rules require beyond the quarantine rules.
@@ -109,11 +111,12 @@ def dq_required_fields(latest: dict[str, DataFrame]) -> DataFrame:
 
 def dq_allowed_values(latest: dict[str, DataFrame]) -> DataFrame:
     """Latest states whose coded text is outside its list; nulls are not reported."""
-    parts = []
+    by_table: dict[str, dict[str, F.Column]] = {}
     for (t, c), values in ALLOWED_VALUES.items():
-        parts.append(_violations(latest[t], t, EXTRACT_KEYS[t],
-                                 {c: F.col(c).isNotNull() & ~F.col(c).isin(values)},
-                                 {"bad_value": lambda col: F.col(col).cast("string")}))
+        by_table.setdefault(t, {})[c] = F.col(c).isNotNull() & ~F.col(c).isin(values)
+    parts = [_violations(latest[t], t, EXTRACT_KEYS[t], checks,
+                         {"bad_value": lambda col: F.col(col).cast("string")})
+             for t, checks in by_table.items()]
     return _union(parts)
 
 
