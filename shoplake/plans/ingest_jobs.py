@@ -74,20 +74,27 @@ class BronzeLoader:
         self.lake.replace_version(self.spark.createDataFrame(rows, ingest.WATERMARK_SCHEMA),
                                   "control", "load_watermarks")
 
+    @staticmethod
+    def _newest(rows: DataFrame) -> datetime | None:
+        """Greatest ``modified_ts`` of some rows (one scalar); None when there are none."""
+        return _from_micros(rows.agg(F.unix_micros(F.max("modified_ts"))).first()[0])
+
     def _land(self, table: str, batch_rows: DataFrame, run_ts: datetime, run_id: str,
-              replace: bool) -> datetime | None:
+              replace: bool) -> None:
         key = EXTRACT_KEYS[table]
         batch = ingest.bronze_batch(batch_rows, key, run_ts, run_id, SOURCE)
         if not replace and self.lake.has_current("bronze", table):
             batch = ingest.upsert(self.lake.read_current("bronze", table), batch, key)
         self.lake.replace_version(batch, "bronze", table)
-        return _from_micros(batch_rows.agg(F.unix_micros(F.max("modified_ts"))).first()[0])
 
     def full_load(self, tables: list[str], run_ts: datetime, run_id: str) -> None:
         """Replace bronze tables (rows and schema) with the extracts' latest states."""
         marks = self.stored_marks()
-        moved = {t: self._land(t, read_table(self.spark, self.data_dir, t), run_ts, run_id, True)
-                 for t in tables}
+        moved = {}
+        for t in tables:
+            rows = read_table(self.spark, self.data_dir, t)
+            self._land(t, rows, run_ts, run_id, True)
+            moved[t] = self._newest(rows)
         self._commit_marks(marks, moved, run_ts, replace=True)
 
     def incremental_load(self, tables: list[str], cut: datetime, run_ts: datetime,
@@ -103,10 +110,14 @@ class BronzeLoader:
         for table in tables:
             rows = read_table(self.spark, self.data_dir, table)
             batch_rows = ingest.scan_incremental(rows, marks.get(table, (None, None))[0], cut)
-            if batch_rows.isEmpty():
+            # modified_ts is always set, so the batch's newest time also says
+            # whether the batch is empty: one small job instead of two
+            newest = self._newest(batch_rows)
+            if newest is None:
                 actions[table] = "skipped"
                 continue
-            moved[table] = self._land(table, batch_rows, run_ts, run_id, False)
+            self._land(table, batch_rows, run_ts, run_id, False)
+            moved[table] = newest
             actions[table] = "merged"
         if moved:
             self._commit_marks(marks, moved, run_ts)
