@@ -194,3 +194,11 @@ def test_live_jobs_run_continuously_and_match_batch(spark, sf_dir, tmp_path):
     low = sinks.read_appended(spark, paths.sink("inventory_low"),
                               realtime.alert_inventory_low(events).schema)
     assert _rows(low) == _rows(realtime.alert_inventory_low(events))
+
+
+def test_lateness_bound_only_drops_late_events(spark, sf_dir):
+    from shoplake.plans import realtime_jobs
+    full = {(r.bucket_start, r.channel): r.orders
+            for r in realtime_jobs.rt_orders_by_channel(spark, sf_dir).collect()}
+    bounded = realtime_jobs.rt_orders_by_channel(spark, sf_dir, lateness="1 hour").collect()
+    assert bounded and all(r.orders <= full[(r.bucket_start, r.channel)] for r in bounded)
