@@ -85,10 +85,14 @@ def customer_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current customer versions from the type 2 history."""
+    """Current customer versions of the type 2 history.
+
+    Only the last version start per customer is needed, so the history's
+    successor pass is skipped (the rows equal the history's current rows).
+    """
     run = Run(spark, data_dir)
-    return Lake.for_source(spark, data_dir).overwrite(history.customers_current(run.customer_history),
-                                 "silver", "customers_current")
+    return Lake.for_source(spark, data_dir).overwrite(
+        history.current_versions(run.extract("customers")), "silver", "customers_current")
 
 
 def current_version_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
