@@ -40,7 +40,7 @@ LATIN_PIECES = (PIECES.replace(r"[^\s\p{L}\p{N}]", f"[^{_SPACE}{_LATIN['L']}{_LA
                 .replace(r"\p{L}", f"[{_LATIN['L']}]").replace(r"\p{N}", f"[{_LATIN['N']}]")
                 .replace(r"\S", f"[^{_SPACE}]").replace(r"\s", f"[{_SPACE}]"))
 # Pieces and token pairs that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -76,9 +76,10 @@ class BytePairCodec:
         lengths = np.array([len(table.get(n, b"")) for n in range(size)])
         self.offsets = np.concatenate([[0], np.cumsum(lengths)])
         self.table = np.frombuffer(b"".join(table.get(n, b"") for n in range(size)), np.uint8)
-        self._prepare()
+        self.known: dict[str, bytes] | None = None
 
     def _prepare(self) -> None:
+        """What only the encoder needs; made in each worker that encodes."""
         self.pieces, self.latin_pieces = regex.compile(PIECES), re.compile(LATIN_PIECES)
         self.beyond_latin = re.compile("[^\x00-\u024f]")
         self.marks = regex.compile("|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))) \
@@ -87,16 +88,12 @@ class BytePairCodec:
         for token in self.parts:
             self.longest.add_word(token.decode("latin-1"), len(token))
         self.longest.make_automaton()
-        self.known: dict[str, bytes] = {}
+        self.known = {}
         self.fits: dict[tuple[bytes, bytes], bool] = {}
 
     def __getstate__(self) -> dict:
-        made = ("pieces", "latin_pieces", "beyond_latin", "marks", "longest", "known", "fits")
-        return {k: v for k, v in self.__dict__.items() if k not in made}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self._prepare()
+        made = ("pieces", "latin_pieces", "beyond_latin", "marks", "longest", "fits")
+        return {k: v for k, v in self.__dict__.items() if k not in made} | {"known": None}
 
     def compatible(self, left: bytes, right: bytes) -> bool:
         """Whether merging ``left + right`` from single bytes leaves exactly these two tokens.
@@ -160,6 +157,8 @@ class BytePairCodec:
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
+        if self.known is None:
+            self._prepare()
         if self.marks is None:
             return self._encode_plain(text)
         out, start = [], 0
