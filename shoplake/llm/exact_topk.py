@@ -72,7 +72,9 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int, key: str = "v
 
     def blocks(df: DataFrame, own: str, n: int, other: str, n_other: int) -> DataFrame:
         return (df.withColumn(own, (F.monotonically_increasing_id() % n).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+                # the work of a pair of blocks is far larger than its rows, so pairs aren't gathered by size
+                .repartition(min(n * n_other, 10_000), "q", "c"))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []

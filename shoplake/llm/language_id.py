@@ -39,7 +39,9 @@ class ContextTrees:
 
     def __init__(self, samples: dict[str, list[bytes]], order: int = ORDER, budget: int = CONTEXT_BUDGET):
         self.languages, self.order = sorted(samples), order
-        n_lang = max(1, len(self.languages))
+        if not samples:
+            return
+        n_lang = len(self.languages)
         streams = [np.frombuffer(_GAP + _GAP.join(samples[x]), np.uint8) for x in self.languages]
         grams = [[_grams(s, k + 1) for s in streams] for k in range(order + 1)]
         levels = [np.zeros(1, np.int64)]

@@ -94,6 +94,11 @@ def _table(rows: list[tuple], schema: list[tuple[str, pa.DataType]]) -> pa.Recor
     return pa.record_batch([pa.array(c, t) for c, (_, t) in zip(columns, schema)], names=[n for n, _ in schema])
 
 
+def _tasks(df: DataFrame) -> int:
+    """A stated number of tasks: the rows are small, but what they make a task read is not."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 _CAPTURE_TYPES = list(zip(_FIELDS, (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())))
 
 
@@ -214,7 +219,7 @@ def lookup(urls: DataFrame, index: DataFrame, folder: str, url: str = "url") ->
     routed = F.arrow_udf(route, "key string, files array<string>").asNondeterministic()
     wanted = (urls.select(F.col(url).alias("url")).distinct().select(routed("url").alias("r"))
               .select("r.key", F.explode("r.files").alias("file")).distinct())
-    return (wanted.repartition("file").sortWithinPartitions("file", "key").select("file", "key")
+    return (wanted.repartition(_tasks(urls), "file").sortWithinPartitions("file", "key").select("file", "key")
             .mapInArrow(search, _CAPTURE))
 
 
@@ -239,5 +244,5 @@ def read_records(captures: DataFrame, folder: str, payloads: bool = True) -> Dat
                 rows.append(tuple(got[n] for n, _ in fields))
             yield _table(rows, fields)
 
-    return (captures.repartition("archive").sortWithinPartitions("archive", "offset")
+    return (captures.repartition(_tasks(captures), "archive").sortWithinPartitions("archive", "offset")
             .mapInArrow(read, ", ".join(f"{n} {_RECORD[n]}" for n, _ in fields)))
