@@ -156,6 +156,9 @@ class ToxicityModel:
         for n, word, kind, at in self.hits(texts):
             before = texts[n][max(0, at - WINDOW):at].decode(errors="ignore")
             after = texts[n][at + len(word):at + len(word) + WINDOW].decode(errors="ignore")
+            # words cut off by the window's ends don't count
+            before = before.partition(" ")[2] if at > WINDOW else before
+            after = after.rpartition(" ")[0] if at + len(word) + WINDOW < len(texts[n]) else after
             near = {w.strip(".,;:!?\"'()") for w in f"{before} {after}".split()}
             quoted = (before.count('"') % 2 == 1 and '"' in after
                       or before.rfind("“") > before.rfind("”") or before.rfind("«") > before.rfind("»"))
