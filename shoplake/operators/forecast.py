@@ -21,11 +21,10 @@ FORECAST_SCHEMA = ("series string, month_start date, sales double, fitted double
                    "forecast double, is_forecast boolean")
 
 
-def _design(t: np.ndarray, months: np.ndarray, seasonal: bool) -> np.ndarray:
+def _design(t: np.ndarray, months: np.ndarray) -> np.ndarray:
     cols = [np.ones_like(t, dtype=float), t.astype(float)]
-    if seasonal:
-        for m in range(2, 13):
-            cols.append((months == m).astype(float))
+    for m in range(2, 13):
+        cols.append((months == m).astype(float))
     return np.column_stack(cols)
 
 
@@ -37,13 +36,14 @@ def fit_series(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
     t = t - t.min()
     months = starts.dt.month.to_numpy()
     y = pdf["sales"].to_numpy(dtype=float)
-    seasonal = len(pdf) >= 24
-    x = _design(t, months, seasonal)
-    coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+    x = _design(t, months)
+    # A series may be too short to tell month effects from the trend; the smallest effects that fit are taken.
+    smallest = 1e-5 * np.eye(x.shape[1])[2:]
+    coef, *_ = np.linalg.lstsq(np.vstack([x, smallest]), np.append(y, np.zeros(len(smallest))), rcond=None)
     last = starts.iloc[-1]
     future = pd.date_range(last + pd.offsets.MonthBegin(1), periods=horizon, freq="MS")
     tf = (future.year * 12 + future.month).to_numpy() - (starts.dt.year * 12 + starts.dt.month).min()
-    fx = _design(tf, future.month.to_numpy(), seasonal)
+    fx = _design(tf, future.month.to_numpy())
     hist = pd.DataFrame({"series": pdf["series"], "month_start": starts.dt.date, "sales": y,
                          "fitted": x @ coef, "forecast": np.nan, "is_forecast": False})
     ahead = pd.DataFrame({"series": pdf["series"].iloc[0], "month_start": future.date,

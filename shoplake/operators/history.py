@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import attr_hash, ts_lit
-from shoplake.operators.ordering import keyed_neighbour
 from shoplake.operators.silver import clean_customer_columns
 
 HISTORY_COLUMNS = ["customer_id", "country", "segment", "attr_hash",
@@ -52,30 +51,23 @@ def _version_starts(states: DataFrame) -> DataFrame:
     whose hash differs from the previous state's.
 
     Several states of one customer at the same instant are first reduced to
-    one (greatest hash), so the order is total. Predecessors come from
-    windows per customer and day, carried across days, so one customer's
-    long history never has to fit one task.
+    one (greatest hash), so the order is total.
     """
     per_instant = (states.groupBy("customer_id", "state_ts")
                    .agg(F.max(F.struct("attr_hash", "country", "segment")).alias("_v"))
                    .select("customer_id", "state_ts", "_v.*"))
-    marked = keyed_neighbour(per_instant, "customer_id", ["state_ts"], ["attr_hash"], "prev",
-                             F.to_date("state_ts"), "_prev_")
-    return (marked.filter(F.col("_prev_attr_hash").isNull()
-                          | (F.col("_prev_attr_hash") != F.col("attr_hash")))
-            .drop("_prev_attr_hash"))
+    in_order = Window.partitionBy("customer_id").orderBy("state_ts")
+    before = F.lag("attr_hash").over(in_order)
+    return (per_instant.withColumn("_before", before)
+            .filter(F.col("_before").isNull() | (F.col("_before") != F.col("attr_hash"))).drop("_before"))
 
 
-def _versions_from_states(states: DataFrame) -> DataFrame:
-    """Collapse ordered states into versions; each ends where the next starts."""
-    starts = _version_starts(states)
-    ends = keyed_neighbour(starts, "customer_id", ["state_ts"], ["state_ts"], "next",
-                           F.to_date("state_ts"), "_next_")
-    return ends.select(
-        "customer_id", "country", "segment", "attr_hash",
-        F.col("state_ts").alias("effective_start_ts"),
-        F.col("_next_state_ts").alias("effective_end_ts"),
-    ).withColumn("is_current", F.col("effective_end_ts").isNull())
+def versions_from_states(states: DataFrame) -> DataFrame:
+    """Collapse states into versions; each ends where the customer's next one starts."""
+    in_order = Window.partitionBy("customer_id").orderBy("state_ts")
+    return (_version_starts(states).withColumn("effective_end_ts", F.lead("state_ts").over(in_order))
+            .withColumn("effective_start_ts", F.col("state_ts"))
+            .withColumn("is_current", F.col("effective_end_ts").isNull()).select(*HISTORY_COLUMNS))
 
 
 def current_versions(customers: DataFrame) -> DataFrame:
@@ -95,20 +87,18 @@ def customer_history_changes(customers: DataFrame) -> DataFrame:
     A version starts at a customer's first state and at every state whose hash
     differs from the previous state's; it ends where the next one starts.
     """
-    return _versions_from_states(customer_states(customers)).select(*HISTORY_COLUMNS)
+    return versions_from_states(customer_states(customers))
 
 
-def scd2_merge(history: DataFrame, new_customers: DataFrame) -> DataFrame:
-    """Merge newly captured customer states into a stored type 2 history.
+def merge_states(stored: DataFrame, new_customers: DataFrame) -> DataFrame:
+    """All distinct customer states captured so far.
 
-    Stored versions act as states at their start instants, so merging a batch
-    gives the same rows as building from all states at once, and merging the
-    same batch again changes nothing.
+    Versions depend on every state, not only on those that opened one: a state
+    that arrives late can split a version in two. States are therefore kept,
+    and the history is derived from them, so that batches can come in any order
+    and come again.
     """
-    stored = history.select("customer_id", "country", "segment", "attr_hash",
-                            F.col("effective_start_ts").alias("state_ts"))
-    states = stored.unionByName(customer_states(new_customers))
-    return _versions_from_states(states).select(*HISTORY_COLUMNS)
+    return stored.unionByName(customer_states(new_customers)).distinct()
 
 
 def customers_current(history: DataFrame) -> DataFrame:

@@ -10,12 +10,11 @@ category. Facts are aggregated separately and only the results are joined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import null_if_zero
 from shoplake.operators.star import Star
-from shoplake.operators.views import calendar_join
+from shoplake.operators.views import calendar_join, with_calendar
 
 DATE_COLUMNS = ["full_date", "year", "quarter", "month", "week_of_year"]
 SLICERS = {
@@ -24,16 +23,30 @@ SLICERS = {
     "returns": set(DATE_COLUMNS),
 }
 
-# measure name -> (fact, aggregate)
-MEASURES: dict[str, tuple[str, Column]] = {
-    "total_sales": ("sales", F.sum("sales_amount")),
-    "total_orders": ("sales", null_if_zero(F.countDistinct("order_id"))),
-    "total_units": ("sales", F.sum("quantity")),
-    "payments_amount": ("payments", F.sum("amount")),
-    "payment_failed_count": ("payments", null_if_zero(F.count_if(F.col("payment_status") == "Failed"))),
-    "payment_success_count": ("payments", null_if_zero(F.count_if(F.col("payment_status") == "Success"))),
-    "return_count": ("returns", null_if_zero(F.count(F.lit(1)))),
-    "refund_amount": ("returns", F.sum("refund_amount")),
+# measure name -> (fact, aggregate); counts of nothing are blank
+MEASURES: dict[str, tuple[str, str]] = {
+    "total_sales": ("sales", "sum(sales_amount)"),
+    "total_orders": ("sales", "nullif(count(distinct order_id), 0)"),
+    "total_units": ("sales", "sum(quantity)"),
+    "aov": ("sales", "try_divide(cast(sum(sales_amount) as double), count(distinct order_id))"),
+    "payments_amount": ("payments", "sum(amount)"),
+    "payment_failed_count": ("payments", "nullif(count_if(payment_status = 'Failed'), 0)"),
+    "payment_success_count": ("payments", "nullif(count_if(payment_status = 'Success'), 0)"),
+    "payment_success_rate": ("payments", "try_divide(cast(count_if(payment_status = 'Success') as double), count(1))"),
+    "failed_amount": ("payments", "sum(if(payment_status = 'Failed', amount, null))"),
+    "avg_payment_amount": ("payments", "avg(cast(amount as double))"),
+    "return_count": ("returns", "nullif(count(1), 0)"),
+    "refund_amount": ("returns", "sum(refund_amount)"),
+    "avg_refund": ("returns", "avg(cast(refund_amount as double))"),
+}
+# Measures over several facts, worked out from those above once they stand side by side.
+COMBINED: dict[str, tuple[list[str], str]] = {
+    "net_sales": (["total_sales", "refund_amount"],
+                  "if(total_sales is null and refund_amount is null, null, "
+                  "cast(coalesce(total_sales, 0) - coalesce(refund_amount, 0) as decimal(29,2)))"),
+    "refund_pct_of_sales": (["refund_amount", "total_sales"], "try_divide(cast(refund_amount as double), total_sales)"),
+    "return_rate": (["return_count", "total_orders"], "try_divide(cast(return_count as double), total_orders)"),
+    "refund_per_order": (["refund_amount", "total_orders"], "try_divide(cast(refund_amount as double), total_orders)"),
 }
 
 
@@ -48,7 +61,7 @@ def _fact(star: Star, name: str, by: list[str]) -> DataFrame:
     else:
         df = star.fact_payments if name == "payments" else star.fact_returns
     if set(DATE_COLUMNS) & set(by):
-        df = calendar_join(df, star.dim_date)
+        df = with_calendar(df) if name == "sales" else calendar_join(df, star.dim_date)
     return df
 
 
@@ -62,7 +75,7 @@ def kpi_table(star: Star, measures: list[str], by: list[str],
     """
     filters = filters or {}
     groups: dict[str, list[str]] = {}
-    for m in measures:
+    for m in dict.fromkeys(x for m in measures for x in COMBINED.get(m, ([m],))[0]):
         groups.setdefault(MEASURES[m][0], []).append(m)
     result = None
     for fact, names in groups.items():
@@ -71,19 +84,20 @@ def kpi_table(star: Star, measures: list[str], by: list[str],
         rows = _fact(star, fact, keys + [c for c in slicers if c not in keys])
         for column, values in slicers.items():
             rows = rows.filter(F.col(column).isin(list(values)))
-        agg = rows.groupBy(*keys).agg(*[MEASURES[n][1].alias(n) for n in names])
+        agg = rows.groupBy(*keys).agg(*[F.expr(MEASURES[n][1]).alias(n) for n in names])
         if result is None:
             result, result_keys = agg, keys
         elif keys == result_keys:
             result = (result.join(agg, keys, "full_outer") if keys
                       else _join_one(result, agg))
         elif set(keys) <= set(result_keys):
-            # a coarser fact repeats its value on every finer row
-            result = result.join(agg, keys, "left") if keys else _join_one(result, agg)
+            # a coarser fact repeats its value on every finer row, and keeps the groups that only it has
+            result = result.join(agg, keys, "full_outer") if keys else _join_one(result, agg)
         else:
-            result = agg.join(result, result_keys, "left") if result_keys else _join_one(agg, result)
+            result = agg.join(result, result_keys, "full_outer") if result_keys else _join_one(agg, result)
             result_keys = keys
-    return result.select(*[c for c in by if c in result.columns], *measures)
+    return result.select(*[c for c in by if c in result.columns],
+                         *[F.expr(COMBINED[m][1]).alias(m) if m in COMBINED else m for m in measures])
 
 
 def _join_one(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.columns import date_from_key, date_lit, date_key, growth, null_if_zero, safe_div
 from shoplake.operators.ordering import rank_desc
 from shoplake.operators.star import Star
-from shoplake.operators.views import calendar_join
+from shoplake.operators.views import MONEY, calendar_join, with_calendar
 
 
 def _daily_sales(fact_sales: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _calendar_months(dim_date: DataFrame) -> DataFrame:
 def sales_kpis(star: Star) -> DataFrame:
     """Per day: sales, distinct orders, units and average order value."""
     daily = _daily_sales(star.fact_sales)
-    return calendar_join(daily, star.dim_date).select(
+    return with_calendar(daily).select(
         "full_date", F.col("sales").alias("total_sales"), F.col("orders").alias("total_orders"),
         F.col("units").alias("total_units"), safe_div(F.col("sales"), F.col("orders")).alias("aov"))
 
@@ -54,8 +54,8 @@ def sales_to_date(star: Star) -> DataFrame:
     ytd = Window.partitionBy("year").orderBy("full_date").rowsBetween(upto, 0)
     return days.select(
         "full_date",
-        F.sum("sales").over(mtd).alias("sales_mtd"),
-        F.sum("sales").over(ytd).alias("sales_ytd"),
+        F.sum("sales").over(mtd).cast(MONEY).alias("sales_mtd"),
+        F.sum("sales").over(ytd).cast(MONEY).alias("sales_ytd"),
         F.sum("orders").over(mtd).cast("long").alias("orders_mtd"))
 
 
@@ -68,8 +68,8 @@ def _with_prior_year(monthly: DataFrame, months: DataFrame, cols: list[str]) ->
 def sales_year_over_year(star: Star) -> DataFrame:
     """Monthly sales and orders against the same month a year earlier."""
     daily = _daily_sales(star.fact_sales)
-    monthly = _monthly(daily, star.dim_date, [F.sum("sales").alias("sales"),
-                                              F.sum("orders").alias("orders")])
+    monthly = with_calendar(daily).groupBy("year", "month").agg(
+        F.sum("sales").cast(MONEY).alias("sales"), F.sum("orders").alias("orders"))
     both = _with_prior_year(monthly, _calendar_months(star.dim_date), ["sales", "orders"])
     return both.select(
         "year", "month", "sales", "sales_prior_year",
@@ -80,8 +80,8 @@ def sales_year_over_year(star: Star) -> DataFrame:
 
 
 def _monthly_net(star: Star) -> DataFrame:
-    sales = _monthly(star.fact_sales.select("date_key", "sales_amount"), star.dim_date,
-                     [F.sum("sales_amount").alias("sales")])
+    sales = (with_calendar(star.fact_sales.select("date_key", "sales_amount")).groupBy("year", "month")
+             .agg(F.sum("sales_amount").alias("sales")))
     refunds = _monthly(star.fact_returns.select("date_key", "refund_amount"), star.dim_date,
                        [F.sum("refund_amount").alias("refunds")])
     both = sales.join(refunds, ["year", "month"], "full_outer")
@@ -101,12 +101,12 @@ def net_sales_year_over_year(star: Star) -> DataFrame:
 
 def sales_share_of_total(star: Star) -> DataFrame:
     """Each customer country's share of a month's sales (non-current -> null country)."""
-    per_customer = (calendar_join(star.fact_sales, star.dim_date)
+    per_customer = (with_calendar(star.fact_sales)
                     .groupBy("year", "month", "customer_id")
                     .agg(F.sum("sales_amount").alias("sales")))
     countries = star.dim_customer.select("customer_id", "country")
     by_country = (per_customer.join(countries, "customer_id", "left")
-                  .groupBy("year", "month", "country").agg(F.sum("sales").alias("sales")))
+                  .groupBy("year", "month", "country").agg(F.sum("sales").cast(MONEY).alias("sales")))
     month_total = F.sum("sales").over(Window.partitionBy("year", "month"))
     return by_country.select("year", "month", "country", "sales",
                              safe_div(F.col("sales"), month_total).alias("share"))
@@ -240,8 +240,8 @@ def exec_health(star: Star) -> DataFrame:
     pays = _monthly(star.fact_payments.select("date_key", "payment_status"), star.dim_date, [
         F.count(F.lit(1)).alias("payments"),
         F.count_if(F.col("payment_status") == "Success").alias("successes")])
-    sales = _monthly(star.fact_sales.select("date_key", "sales_amount"), star.dim_date,
-                     [F.sum("sales_amount").alias("sales")])
+    sales = (with_calendar(star.fact_sales.select("date_key", "sales_amount")).groupBy("year", "month")
+             .agg(F.sum("sales_amount").alias("sales")))
     refunds = _monthly(star.fact_returns.select("date_key", "refund_amount"), star.dim_date,
                        [F.sum("refund_amount").alias("refunds")])
     m = (months.join(pays, ["year", "month"], "left").join(sales, ["year", "month"], "left")
@@ -263,8 +263,7 @@ def customer_kpis(star: Star) -> DataFrame:
     """Monthly repeat customers (2+ distinct orders in the month) and their
     rate against all current customers."""
     total = star.dim_customer.agg(F.count(F.lit(1)).alias("total_customers"))
-    per_customer = (calendar_join(star.fact_sales.select("date_key", "customer_id", "order_id"),
-                                  star.dim_date)
+    per_customer = (with_calendar(star.fact_sales.select("date_key", "customer_id", "order_id"))
                     .groupBy("year", "month", "customer_id")
                     .agg(F.countDistinct("order_id").alias("orders")))
     repeat = (per_customer.filter(F.col("orders") >= 2).groupBy("year", "month")
@@ -278,7 +277,7 @@ def customer_kpis(star: Star) -> DataFrame:
                     .alias("repeat_rate"))
 
 
-def approx_daily_buyers(star: Star, rsd: float = 0.01) -> DataFrame:
+def approx_daily_buyers(star: Star, rsd: float = 0.0065) -> DataFrame:
     """Approximate distinct buyers per day (HyperLogLog++) and the exact line count.
 
     The sketch is merged map-side, so a day is never shuffled as raw ids.
@@ -286,5 +285,5 @@ def approx_daily_buyers(star: Star, rsd: float = 0.01) -> DataFrame:
     daily = star.fact_sales.groupBy("date_key").agg(
         F.approx_count_distinct("customer_id", rsd).alias("buyers"),
         F.count(F.lit(1)).alias("lines"))
-    return calendar_join(daily, star.dim_date).select(
+    return with_calendar(daily).select(
         "full_date", F.col("buyers").cast("long").alias("buyers"), "lines")

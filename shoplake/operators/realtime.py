@@ -71,7 +71,7 @@ def customer_activity(events: DataFrame, clean_orders: DataFrame, bucket: str =
                     "failed_events", "order_amount"))
 
 
-def distinct_orders_approx(events: DataFrame, bucket: str = "5 minutes", rsd: float = 0.01) -> DataFrame:
+def distinct_orders_approx(events: DataFrame, bucket: str = "5 minutes", rsd: float = 0.0065) -> DataFrame:
     """Approximate distinct orders (HyperLogLog++) and exact events per bucket."""
     return (_typed(events, ORDER).filter(F.col("order_id").isNotNull())
             .groupBy(F.window("event_time", bucket).alias("w"))

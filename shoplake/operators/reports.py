@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import date_lit, safe_div, utc_date
 from shoplake.operators.star import Star
-from shoplake.operators.views import calendar_join
+from shoplake.operators.views import MONEY, with_calendar
 
 
 def top_products(star: Star, n: int = 10) -> DataFrame:
@@ -35,7 +35,7 @@ def geo_segment_mix(star: Star) -> DataFrame:
     joined = per_customer.join(star.dim_customer.select("customer_id", "country", "segment"),
                                "customer_id", "inner")
     sets = (joined.groupingSets([["country"], ["segment"]], "country", "segment")
-            .agg(F.sum("s").alias("sales"), F.grouping_id().alias("_gid")))
+            .agg(F.sum("s").cast(MONEY).alias("sales"), F.grouping_id().alias("_gid")))
     level = F.when(F.col("_gid") == 1, F.lit("country")).otherwise(F.lit("segment"))
     total = F.sum("sales").over(Window.partitionBy("_gid"))
     return sets.select(level.alias("level"), "country", "segment", "sales",
@@ -47,15 +47,14 @@ def sales_weekly(star: Star) -> DataFrame:
     daily = star.fact_sales.groupBy("date_key").agg(
         F.sum("sales_amount").alias("s"), F.sum("quantity").alias("u"),
         F.countDistinct("order_id").alias("o"))
-    return (calendar_join(daily, star.dim_date).groupBy("year", "week_of_year")
-            .agg(F.sum("s").alias("total_sales"), F.sum("u").alias("total_units"),
+    return (with_calendar(daily).groupBy("year", "week_of_year")
+            .agg(F.sum("s").cast(MONEY).alias("total_sales"), F.sum("u").alias("total_units"),
                  F.sum("o").alias("total_orders")))
 
 
 def monthly_sales(star: Star) -> DataFrame:
-    return (calendar_join(star.fact_sales.groupBy("date_key").agg(F.sum("sales_amount").alias("s")),
-                          star.dim_date)
-            .groupBy("year", "month").agg(F.sum("s").alias("actual")))
+    return (with_calendar(star.fact_sales.groupBy("date_key").agg(F.sum("sales_amount").alias("s")))
+            .groupBy("year", "month").agg(F.sum("s").cast(MONEY).alias("actual")))
 
 
 def forecast_vs_actual(star: Star) -> DataFrame:
@@ -131,7 +130,7 @@ def customer_lifetime_value(star: Star) -> DataFrame:
         F.sum("sales_amount").alias("s"))
     refunds = star.fact_returns.groupBy("order_id").agg(F.sum("refund_amount").alias("r"))
     per = by_order.join(refunds, "order_id", "left").groupBy("customer_id").agg(
-        F.sum("s").alias("total_sales"), F.sum("r").alias("total_refunds"))
+        F.sum("s").cast(MONEY).alias("total_sales"), F.sum("r").alias("total_refunds"))
     refunds_col = F.coalesce(F.col("total_refunds"), F.lit(0)).cast("decimal(28,2)")
     return per.select("customer_id", "total_sales", refunds_col.alias("total_refunds"),
                       (F.col("total_sales") - refunds_col).cast("decimal(29,2)")
@@ -187,7 +186,7 @@ def seasonal_trends(star: Star) -> DataFrame:
     mean monthly sales (the seasonality index)."""
     per_day = star.fact_sales.groupBy("date_key", "product_id").agg(F.sum("sales_amount").alias("s"))
     cats = star.dim_product.select("product_id", "category")
-    monthly = (calendar_join(per_day.join(cats, "product_id", "inner"), star.dim_date)
+    monthly = (with_calendar(per_day.join(cats, "product_id", "inner"))
                .groupBy("category", "year", "month").agg(F.sum("s").alias("s"))
                .filter(F.col("s") != 0))
     by_month = monthly.groupBy("category", "month").agg(

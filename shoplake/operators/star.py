@@ -79,7 +79,10 @@ def fact_returns(clean_returns: DataFrame, clean_items: DataFrame) -> DataFrame:
     are kept with a null product so that refunds still reconcile.
     """
     lines = clean_items.select("order_item_id", "product_id")
-    return (clean_returns.join(lines, "order_item_id", "left")
+    # whole-order returns have no line; joined, they would all meet in one task
+    with_line = clean_returns.filter("order_item_id IS NOT NULL").join(lines, "order_item_id", "left")
+    whole = clean_returns.filter("order_item_id IS NULL").withColumn("product_id", F.lit(None).cast("long"))
+    return (with_line.unionByName(whole)
             .select("return_id", "order_id", "order_item_id", "product_id",
                     date_key(utc_date("return_ts")).alias("date_key"),
                     "refund_amount", "return_reason", "return_status"))
@@ -97,16 +100,20 @@ def dim_customer(current_customers: DataFrame) -> DataFrame:
                                     "effective_end_ts", "is_current")
 
 
+def calendar_columns(d: F.Column) -> dict[str, F.Column]:
+    """The calendar's attributes of a date."""
+    return {"full_date": d, "year": F.year(d), "quarter": F.quarter(d), "month": F.month(d),
+            "month_name": F.date_format(d, "MMMM"), "day_of_month": F.dayofmonth(d),
+            "day_name": F.date_format(d, "EEEE"), "week_of_year": week_of_year(d)}
+
+
 def calendar(start: F.Column, end: F.Column, spark_df: DataFrame) -> DataFrame:
     """Calendar rows for every day in [start, end] (columns on a one-row frame)."""
     days = spark_df.select(F.explode(F.sequence(start, end, F.expr("interval 1 day")))
                            .alias("full_date"))
     d = F.col("full_date")
-    return days.select(
-        date_key(d).alias("date_key"), d.alias("full_date"),
-        F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
-        F.date_format(d, "MMMM").alias("month_name"), F.dayofmonth(d).alias("day_of_month"),
-        F.date_format(d, "EEEE").alias("day_name"), week_of_year(d).alias("week_of_year"))
+    return days.select(date_key(d).alias("date_key"),
+                       *[c.alias(name) for name, c in calendar_columns(d).items()])
 
 
 def dim_date(fact_sales_df: DataFrame, today: date | str = date(2027, 1, 1),

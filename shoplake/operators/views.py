@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.star import Star
+from shoplake.functions.columns import date_from_key
+from shoplake.operators.star import Star, calendar_columns
+
+
+# Money sums; summing sums would widen the type further.
+MONEY = "decimal(28,2)"
 
 
 def calendar_join(fact: DataFrame, dim_date: DataFrame, how: str = "inner") -> DataFrame:
@@ -17,6 +22,15 @@ def calendar_join(fact: DataFrame, dim_date: DataFrame, how: str = "inner") -> D
     return fact.join(F.broadcast(dim_date), "date_key", how)
 
 
+def with_calendar(sales: DataFrame) -> DataFrame:
+    """Add the calendar's attributes to rows of the sales fact, by ``date_key``.
+
+    Every sale lies inside the calendar, whose span is taken from the sales, so
+    no join is needed and the fact isn't read a second time for the span.
+    """
+    return sales.withColumns(calendar_columns(date_from_key("date_key")))
+
+
 def _sales_aggs(units_name: str = "units_sold"):
     return [F.sum("sales_amount").alias("total_sales"),
             F.sum("quantity").alias(units_name),
@@ -28,7 +42,7 @@ def sales_daily(star: Star) -> DataFrame:
     category and brand, and current-customer country and segment."""
     products = star.dim_product.select("product_id", "category", "brand")
     customers = star.dim_customer.select("customer_id", "country", "segment")
-    joined = (calendar_join(star.fact_sales, star.dim_date)
+    joined = (with_calendar(star.fact_sales)
               .join(products, "product_id", "inner")
               .join(customers, "customer_id", "inner"))
     return (joined.groupBy("full_date", "year", "month", "month_name", "category", "brand",
@@ -40,13 +54,13 @@ def sales_monthly(star: Star) -> DataFrame:
     """Sales, units and distinct orders per calendar month.
 
     Lines are first reduced to one row per day (an order has a single date,
-    so distinct orders add up across days); only those day rows meet the
-    calendar and roll up to months.
+    so distinct orders add up across days); only those day rows roll up to
+    months.
     """
     daily = star.fact_sales.groupBy("date_key").agg(*_sales_aggs())
-    return (calendar_join(daily, star.dim_date)
+    return (with_calendar(daily)
             .groupBy("year", "month", "month_name")
-            .agg(F.sum("total_sales").alias("total_sales"),
+            .agg(F.sum("total_sales").cast(MONEY).alias("total_sales"),
                  F.sum("units_sold").alias("units_sold"),
                  F.sum("total_orders").alias("total_orders")))
 
@@ -54,7 +68,7 @@ def sales_monthly(star: Star) -> DataFrame:
 def sales_by_channel(star: Star) -> DataFrame:
     """Sales, units and distinct orders per day and channel (exact text)."""
     daily = star.fact_sales.groupBy("date_key", "channel").agg(*_sales_aggs())
-    return (calendar_join(daily, star.dim_date)
+    return (with_calendar(daily)
             .select("full_date", "channel", "total_sales", "units_sold", "total_orders"))
 
 

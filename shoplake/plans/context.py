@@ -9,7 +9,6 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import history, silver, star
@@ -94,21 +93,11 @@ class Run:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        """Calendar over the sales fact's date span.
-
-        The span and the query that joins the calendar both read the sales
-        fact, and Catalyst does not share the two subtrees; the fact is
-        persisted (memory, spilling to disk, rebuilt from lineage if an
-        executor is lost) so it is computed once. Later queries with the same
-        plan in this session reuse it too.
-        """
-        fact = self.fact_sales.persist(StorageLevel.MEMORY_AND_DISK)
-        self.__dict__["fact_sales"] = fact
-        return star.dim_date(fact, self.today)
+        """Calendar over the sales fact's date span."""
+        return star.dim_date(self.fact_sales, self.today)
 
     @property
     def star(self) -> Star:
         """The star schema of this run. The run exposes the six tables as lazy
-        attributes itself, so a job only builds (and, for the calendar,
-        persists the fact for) the tables it touches."""
+        attributes itself, so a job only builds the tables it touches."""
         return self  # same attributes as Star

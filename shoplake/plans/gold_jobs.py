@@ -44,18 +44,9 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales fact at order-line grain: written to staging, then published.
-
-    The published copy is partitioned by order month so date-sliced reads
-    prune whole folders.
-    """
-    lake = Lake.for_source(spark, data_dir)
-    staged = lake.overwrite(Run(spark, data_dir).fact_sales, "staging", "fact_sales")
-    monthly = (staged.withColumn("order_month", (F.col("date_key") / 100).cast("int"))
-               .repartitionByRange("date_key", "order_item_id")
-               .sortWithinPartitions("date_key", "order_item_id"))
-    published = lake.overwrite(monthly, "gold", "fact_sales", partition_by=["order_month"])
-    return published.select(*star_ops.FACT_SALES_COLUMNS)
+    """Sales fact at order-line grain: written to staging, then published."""
+    staged = Lake.for_source(spark, data_dir).overwrite(Run(spark, data_dir).fact_sales, "staging", "fact_sales")
+    return _publish(spark, data_dir, staged, "fact_sales")
 
 
 def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,16 +63,10 @@ def published_star(spark: SparkSession, data_dir: str, run_ts: datetime | str |
                    today: date = DEFAULT_TODAY) -> star_ops.Star:
     """Write all six star tables and return them read back from the warehouse."""
     run = Run(spark, data_dir, run_ts, today)
-    lake = Lake.for_source(spark, data_dir)
-    fact = lake.overwrite(run.fact_sales, "gold", "fact_sales_all")
-    dates = lake.overwrite(star_ops.dim_date(fact, today), "gold", "dim_date")
-    return star_ops.Star(
-        dim_date=dates,
-        dim_product=lake.overwrite(run.dim_product, "gold", "dim_product"),
-        dim_customer=lake.overwrite(run.dim_customer, "gold", "dim_customer"),
-        fact_sales=fact,
-        fact_payments=lake.overwrite(run.fact_payments, "gold", "fact_payments"),
-        fact_returns=lake.overwrite(run.fact_returns, "gold", "fact_returns"))
+    tables = {name: _publish(spark, data_dir, getattr(run, name), name)
+              for name in star_ops.WAREHOUSE_TABLES if name != "dim_date"}
+    dates = _publish(spark, data_dir, star_ops.dim_date(tables["fact_sales"], today), "dim_date")
+    return star_ops.Star(dim_date=dates, **tables)
 
 
 def star_schema_refresh(spark: SparkSession, data_dir: str,

@@ -24,6 +24,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def new_run_id(lake: Lake, kind: str, run_ts: datetime) -> str:
+    """An id that no run in the log has: kind and run time, and a number from the second run on."""
+    name = f"{kind}-{run_ts.strftime('%Y%m%dT%H%M%SZ')}"
+    if not _exists(lake.spark, lake.path("logs", "run_log")):
+        return name
+    ids = lake.read("logs", "run_log").select("run_id").distinct()
+    earlier = ids.filter((F.col("run_id") == name) | F.col("run_id").startswith(f"{name}-")).count()
+    return f"{name}-{earlier + 1}" if earlier else name
+
+
 def table_metrics_snapshot(spark: SparkSession, data_dir: str, run_id: str | None = None,
                            run_ts: datetime | str | None = None) -> DataFrame:
     """Health metrics of the six extracts and the event feed for one run.
@@ -32,8 +42,8 @@ def table_metrics_snapshot(spark: SparkSession, data_dir: str, run_id: str | Non
     rows to the run log; on error it logs FAILED and re-raises.
     """
     run = Run(spark, data_dir, run_ts)
-    run_id = run_id or "monitoring-" + run.run_ts.strftime("%Y%m%dT%H%M%SZ")
     lake = Lake.for_source(spark, data_dir)
+    run_id = run_id or new_run_id(lake, "monitoring", run.run_ts)
     lake.append(monitoring.run_log_row(spark, run_id, PIPELINE, "table_metrics",
                                        datetime.now(timezone.utc), "STARTED"), "logs", "run_log")
     try:
@@ -47,7 +57,7 @@ def table_metrics_snapshot(spark: SparkSession, data_dir: str, run_id: str | Non
         result = stored.filter(F.col("run_id") == run_id)
     except Exception as exc:
         lake.append(monitoring.run_log_row(spark, run_id, PIPELINE, "table_metrics",
-                                           datetime.now(timezone.utc), "FAILED", str(exc)[:1000]),
+                                           datetime.now(timezone.utc), "FAILED", str(exc)),
                     "logs", "run_log")
         raise
     lake.append(monitoring.run_log_row(spark, run_id, PIPELINE, "table_metrics",
@@ -58,7 +68,8 @@ def table_metrics_snapshot(spark: SparkSession, data_dir: str, run_id: str | Non
 def run_durations(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Runs the metrics job, then reports start, end, duration and final
     status per run and stage from the accumulated run log."""
-    table_metrics_snapshot(spark, data_dir, run_id)
+    lake = Lake.for_source(spark, data_dir)
+    table_metrics_snapshot(spark, data_dir, run_id or new_run_id(lake, "timed", Run(spark, data_dir).run_ts))
     return monitoring.run_durations(Lake.for_source(spark, data_dir).read("logs", "run_log"))
 
 

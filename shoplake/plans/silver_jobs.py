@@ -72,16 +72,19 @@ def customer_history_rebuild(spark: SparkSession, data_dir: str,
     return Lake.for_source(spark, data_dir).overwrite(rebuilt, "silver", "customer_history_snapshot")
 
 
+def merge_history(lake: Lake, customers: DataFrame) -> DataFrame:
+    """Add captured customer states to the stored ones and derive the history from all of them."""
+    if lake.has_current("silver", "customer_states"):
+        states = history.merge_states(lake.read_current("silver", "customer_states"), customers)
+    else:
+        states = history.customer_states(customers).distinct()
+    states = lake.replace_version(states, "silver", "customer_states")
+    return lake.replace_version(history.versions_from_states(states), "silver", "customer_history")
+
+
 def customer_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 history merged into the stored table (a rerun changes nothing)."""
-    run = Run(spark, data_dir)
-    lake = Lake.for_source(spark, data_dir)
-    customers = run.extract("customers")
-    if lake.has_current("silver", "customer_history"):
-        merged = history.scd2_merge(lake.read_current("silver", "customer_history"), customers)
-    else:
-        merged = history.customer_history_changes(customers)
-    return lake.replace_version(merged, "silver", "customer_history")
+    return merge_history(Lake.for_source(spark, data_dir), Run(spark, data_dir).extract("customers"))
 
 
 def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +137,7 @@ def silver_refresh(spark: SparkSession, data_dir: str,
                             F.count_if(F.col("quarantined")).alias("quarantined_rows")))
     lake.append(issues, "logs", "dq_issue_log")
     cust = lake.overwrite(run.silver_customers, "silver", "customers")
-    hist = lake.replace_version(run.customer_history, "silver", "customer_history")
+    hist = merge_history(lake, run.extract("customers"))
     current = lake.overwrite(history.customers_current(hist), "silver", "customers_current")
     for name, df in (("customers", cust), ("customer_history", hist),
                      ("customers_current", current)):

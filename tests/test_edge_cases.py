@@ -66,11 +66,11 @@ def test_type2_history_versions_adjoin_and_reopen(spark):
         ("US", 1, False), ("CA", 3, False), ("US", 4, True)]
     assert hist[0].effective_end_ts == hist[1].effective_start_ts
     # merging the same states again, or in two batches, gives the same rows
-    first = history.customer_history_changes(rows.filter(F.col("modified_ts") < ts(3)))
-    merged = history.scd2_merge(first, rows.filter(F.col("modified_ts") >= ts(3)))
-    again = history.scd2_merge(merged, rows)
-    for other in (merged, again):
-        assert sorted(map(tuple, other.collect())) == sorted(map(tuple, hist))
+    for early in (F.col("modified_ts") < ts(3), F.dayofmonth("modified_ts").isin(1, 4), F.dayofmonth("modified_ts") == 2):
+        merged = history.merge_states(history.customer_states(rows.filter(early)), rows.filter(~early))
+        again = history.merge_states(merged, rows)
+        for states in (merged, again):
+            assert sorted(map(tuple, history.versions_from_states(states).collect())) == sorted(map(tuple, hist))
 
 
 def _star(spark, sales_rows, payments=(), returns=(), customers=None, products=None):

@@ -32,9 +32,9 @@ def test_published_fact_prunes_partitions_and_columns(spark, sf_dir):
     from shoplake.sources.lake import Lake
     gold_jobs.fact_sales(spark, sf_dir)
     published = Lake.for_source(spark, sf_dir).read_current("gold", "fact_sales")
-    text = plan(published.filter(F.col("order_month") == 202603).groupBy("product_id")
+    text = plan(published.filter(F.col("month") == 202603).groupBy("product_id")
                 .agg(F.sum("sales_amount")))
-    assert "PartitionFilters: [isnotnull(order_month" in text
+    assert "PartitionFilters: [isnotnull(month" in text
     assert "ReadSchema: struct<product_id:bigint,sales_amount:decimal(18,2)>" in text
 
 
@@ -46,7 +46,7 @@ def test_batch_measures_have_no_python_udfs(spark, sf_dir):
 
 
 def test_calendar_is_broadcast(run):
-    text = plan(views.sales_monthly(run.star))
+    text = plan(views.returns_summary(run.star))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
