@@ -30,10 +30,6 @@ def latest_per_key(df: DataFrame, key: str, order_col: str = "modified_ts",
     return keyed.unionByName(df.filter(F.col(key).isNull()).dropDuplicates())
 
 
-def distinct_states(df: DataFrame) -> DataFrame:
-    """Each captured state once (re-read copies dropped)."""
-    return df.dropDuplicates()
-
 
 def tag_quarantine(df: DataFrame, bad: Column) -> DataFrame:
     """Add the boolean ``quarantined`` column from a rule expression.

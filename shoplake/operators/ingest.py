@@ -82,21 +82,6 @@ def initial_watermarks(spark: SparkSession, tables: list[str]) -> DataFrame:
     return spark.createDataFrame([(t, INITIAL_WATERMARK, None) for t in tables], WATERMARK_SCHEMA)
 
 
-def advance_watermark(marks: DataFrame, table: str, batch_max: DataFrame, run_ts: datetime) -> DataFrame:
-    """Move one table's watermark to the landed batch's greatest modified_ts.
-
-    ``batch_max`` is a one-row frame with ``batch_max``; a null maximum or a
-    value not above the stored one changes nothing.
-    """
-    m = marks.withColumn("_one", F.lit(1)).join(
-        F.broadcast(batch_max.withColumn("_one", F.lit(1))), "_one", "left")
-    moves = ((F.col("table_name") == table) & F.col("batch_max").isNotNull()
-             & (F.col("batch_max") > F.col("last_modified_ts")))
-    return m.select(
-        "table_name",
-        F.when(moves, F.col("batch_max")).otherwise(F.col("last_modified_ts")).alias("last_modified_ts"),
-        F.when(moves, ts_lit(run_ts)).otherwise(F.col("updated_at")).alias("updated_at"))
-
 
 def apply_defaults(df: DataFrame, defaults: dict[str, tuple]) -> DataFrame:
     """Fill absent columns with their defaults; present columns (nulls

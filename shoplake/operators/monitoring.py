@@ -161,14 +161,6 @@ def issue_trend(tables: dict[str, tuple[DataFrame, str, Column]]) -> DataFrame:
     return counted.filter(F.col("issue_count") > 0).select("run_date", "table_name", "issue_count")
 
 
-def layer_counts(df: DataFrame, table: str, layer: str, key: str, amount: str) -> DataFrame:
-    """Rows, distinct non-null keys and amount sum of one table in one layer."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"),
-                  F.countDistinct(key).alias("distinct_keys"),
-                  F.sum(amount).cast("decimal(38,2)").alias("amount_sum")).select(
-        F.lit(table).alias("table_name"), F.lit(layer).alias("layer"),
-        "row_count", "distinct_keys", "amount_sum")
-
 
 def layer_counts_tagged(tagged: DataFrame, table: str, key: str, amount: str) -> DataFrame:
     """Bronze, silver-clean and silver-quarantine counts from the tagged latest

@@ -23,14 +23,16 @@ def _bucket_bounds(df: DataFrame, col: str, buckets: int, groups: list[str]) ->
 
 
 def prefix_weight(df: DataFrame, col: str, weight: str, descending: bool,
-                  buckets: int = 64, groups: list[str] | None = None) -> DataFrame:
+                  buckets: int | None = None, groups: list[str] | None = None) -> DataFrame:
     """Add ``_before``: total ``weight`` of rows strictly before each row.
 
     ``col`` must be unique in ``df`` within each group of ``groups`` (aggregate
     ties first). Order is by ``col`` ascending, or descending when
-    ``descending``; with ``groups`` the order restarts in every group.
+    ``descending``; with ``groups`` the order restarts in every group. There are
+    as many ranges as shuffle partitions unless ``buckets`` says otherwise.
     """
     groups = list(groups or [])
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = _bucket_bounds(df, col, buckets, groups)
     value = F.col(col).cast("double")
     if groups:

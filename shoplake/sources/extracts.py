@@ -67,10 +67,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_extracts(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFrame]:
-    names = names or list(EXTRACT_KEYS)
-    return {n: read_table(spark, data_dir, n) for n in names}
-
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
               partition_column: str | None = None, lower: int | None = None,
