@@ -114,3 +114,24 @@ def current_version_duplicates(history: DataFrame) -> DataFrame:
     return (history.filter(F.col("is_current")).groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("current_rows"))
             .filter(F.col("current_rows") > 1))
+
+
+def first_states(states: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Each key's ``columns`` as first captured; states of one instant tie by their values."""
+    first = states.groupBy(key).agg(F.min(F.struct("modified_ts", *columns)).alias("_s"))
+    return first.select(key, *[F.col(f"_s.{c}").alias(c) for c in columns])
+
+
+def known_at(rows: DataFrame, at: str, states: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``rows`` with the ``columns`` that the state of their ``key`` had at the time ``at``.
+
+    The latest state modified at or before that time counts; without one the
+    columns are null. States are given the span in which they were the latest,
+    so each row meets one of them and nothing has to be reduced after the join.
+    """
+    spans = (states.groupBy(F.col(key).alias("_key"), F.col("modified_ts").alias("_from"))
+             .agg(F.max(F.struct(*columns)).alias("_s"))
+             .withColumn("_until", F.lead("_from").over(Window.partitionBy("_key").orderBy("_from"))))
+    known = ((F.col(key) == F.col("_key")) & (F.col(at) >= F.col("_from"))
+             & (F.col("_until").isNull() | (F.col(at) < F.col("_until"))))
+    return rows.join(spans, known, "left").select(*rows.columns, *[F.col(f"_s.{c}").alias(c) for c in columns])

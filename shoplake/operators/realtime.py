@@ -56,21 +56,30 @@ def kpi_windows(events: DataFrame, length: str = "15 minutes", slide: str = "5 m
                     "orders", "revenue", "payment_failures", "inventory_low"))
 
 
-def customer_activity(events: DataFrame, clean_orders: DataFrame, bucket: str = "1 hour") -> DataFrame:
-    """Order and failed-payment events per customer and hour, attributed
-    through the clean order they name (a stream-static join)."""
-    owners = clean_orders.select("order_id", "customer_id")
+def order_activity(events: DataFrame, bucket: str = "1 hour") -> DataFrame:
+    """Order and failed-payment events per fixed bucket and the order they name."""
     t = F.col("event_type")
-    return (_typed(events, ORDER, FAILED).join(owners, "order_id", "inner")
-            .groupBy(F.window("event_time", bucket).alias("w"), "customer_id")
+    return (_typed(events, ORDER, FAILED).filter(F.col("order_id").isNotNull())
+            .groupBy(F.window("event_time", bucket).alias("w"), "order_id")
             .agg(F.count_if(t == ORDER).alias("order_events"),
                  F.count_if(t == FAILED).alias("failed_events"),
                  F.coalesce(F.sum(F.when(t == ORDER, F.col("amount"))), F.lit(0.0))
                  .alias("order_amount"))
-            .select(F.col("w.start").alias("bucket_start"), "customer_id", "order_events",
+            .select(F.col("w.start").alias("bucket_start"), "order_id", "order_events",
                     "failed_events", "order_amount"))
 
 
+def customer_activity(activity: DataFrame, clean_orders: DataFrame) -> DataFrame:
+    """``order_activity`` per customer, attributed through the clean orders.
+
+    Orders can land after their events. They are therefore joined to what the
+    stream has counted so far, not to each event as it passes.
+    """
+    owners = clean_orders.select("order_id", "customer_id")
+    return (activity.join(owners, "order_id").groupBy("bucket_start", "customer_id")
+            .agg(*[F.sum(c).alias(c) for c in ("order_events", "failed_events", "order_amount")]))
+
+
 def distinct_orders_approx(events: DataFrame, bucket: str = "5 minutes", rsd: float = 0.0065) -> DataFrame:
     """Approximate distinct orders (HyperLogLog++) and exact events per bucket."""
     return (_typed(events, ORDER).filter(F.col("order_id").isNotNull())
@@ -81,14 +90,13 @@ def distinct_orders_approx(events: DataFrame, bucket: str = "5 minutes", rsd: fl
                     F.col("distinct_orders").cast("long").alias("distinct_orders"), "events"))
 
 
-def seller_units(events: DataFrame, clean_items: DataFrame, bucket: str = "1 hour") -> DataFrame:
-    """Units per (bucket, product) from orders seen on the stream; an order
-    counts once per bucket however often it is redelivered."""
-    orders = (_typed(events, ORDER).filter(F.col("order_id").isNotNull())
-              .select(F.window("event_time", bucket).start.alias("bucket_start"), "order_id")
-              .dropDuplicates(["bucket_start", "order_id"]))
+def seller_units(activity: DataFrame, clean_items: DataFrame) -> DataFrame:
+    """Units per bucket and product of the orders in ``order_activity``; an order
+    counts once per bucket however often it is redelivered, with the lines that
+    have landed for it by now."""
     lines = clean_items.select("order_id", "product_id", "quantity")
-    return (orders.join(lines, "order_id", "inner").groupBy("bucket_start", "product_id")
+    return (activity.filter(F.col("order_events") > 0).select("bucket_start", "order_id")
+            .join(lines, "order_id").groupBy("bucket_start", "product_id")
             .agg(F.sum("quantity").alias("units")))
 
 
@@ -157,34 +165,29 @@ def anomalies(events: DataFrame, bucket_minutes: int = 5, m: int = 12, k: float
     """5-minute buckets whose order count is more than k population standard
     deviations from the mean of the m buckets before it (empty buckets are 0).
 
-    The trailing window is evaluated per day: each day's partition also gets
-    the last m buckets of the previous day as read-only context, so the
-    window never runs as a single task over the whole history.
+    A bucket can only stand out if it or one of the m before it has an order.
+    Each bucket with orders therefore sends its count to itself and to the m
+    after it, where sums give the mean and the deviation; empty buckets add
+    nothing to either, so the time line between the events is never built.
     """
     size = bucket_minutes * 60_000_000
-    orders = _typed(events, ORDER).select(
-        (F.floor(F.unix_micros("event_time") / size) * size).cast("long").alias("b"))
-    counts = orders.groupBy("b").agg(F.count(F.lit(1)).alias("order_count"))
+    counts = (_typed(events, ORDER)
+              .groupBy((F.floor(F.unix_micros("event_time") / size) * size).cast("long").alias("b"))
+              .agg(F.count(F.lit(1)).alias("n")))
     span = counts.agg(F.min("b").alias("lo"), F.max("b").alias("hi"))
-    grid = span.select(F.explode(F.sequence("lo", "hi", F.lit(size))).alias("b"))
-    filled = grid.join(counts, "b", "left").withColumn(
-        "order_count", F.coalesce(F.col("order_count"), F.lit(0)).cast("long"))
-    day = F.floor(F.col("b") / F.lit(86_400_000_000)).cast("long")
-    own = filled.withColumn("_part", day).withColumn("_ctx", F.lit(False))
-    context = (filled.withColumn("_part", day + 1)
-               .filter(F.col("b") >= (F.col("_part") * 86_400_000_000 - m * size))
-               .withColumn("_ctx", F.lit(True)))
-    w = Window.partitionBy("_part").orderBy("b").rowsBetween(-m, -1)
-    scored = (own.unionByName(context)
-              .withColumn("_n", F.count(F.lit(1)).over(w))
-              .withColumn("trailing_mean", F.avg(F.col("order_count").cast("double")).over(w))
-              .withColumn("trailing_std", F.stddev_pop(F.col("order_count").cast("double")).over(w))
-              .filter(~F.col("_ctx") & (F.col("_n") == m)))
-    # Buckets before the first full history are excluded by _n; the first
-    # buckets of the whole span have fewer than m predecessors by construction.
-    diff = F.abs(F.col("order_count") - F.col("trailing_mean"))
-    hit = F.when(F.col("trailing_std") == 0, diff > 0).otherwise(diff > F.lit(k) * F.col("trailing_std"))
-    return scored.filter(hit).select(F.timestamp_micros("b").alias("bucket_start"), "order_count",
+    own = F.col("ahead") == 0
+    before = F.when(~own, F.col("n"))
+    near = (counts.select("b", "n", F.explode(F.expr(f"sequence(0L, {m}L)")).alias("ahead"))
+            .groupBy((F.col("b") + F.col("ahead") * F.lit(size)).alias("b"))
+            .agg(F.coalesce(F.sum(F.when(own, F.col("n"))), F.lit(0)).alias("order_count"),
+                 F.coalesce(F.sum(before), F.lit(0)).alias("s1"),
+                 F.coalesce(F.sum(before * before), F.lit(0)).alias("s2")))
+    scored = (near.crossJoin(F.broadcast(span))
+              .filter((F.col("b") >= F.col("lo") + m * size) & (F.col("b") <= F.col("hi")))
+              .withColumn("trailing_mean", F.col("s1") / m)
+              .withColumn("trailing_std", F.sqrt((m * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")) / m))
+    far = F.abs(F.col("order_count") - F.col("trailing_mean")) > F.lit(k) * F.col("trailing_std")
+    return scored.filter(far).select(F.timestamp_micros("b").alias("bucket_start"), "order_count",
                                      "trailing_mean", "trailing_std")
 
 

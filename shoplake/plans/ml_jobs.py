@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import ts_lit
+from shoplake.operators import history
 from shoplake.operators.forecast import seasonal_forecast
 from shoplake.operators.views import calendar_join
 from shoplake.plans.context import Run
@@ -38,45 +38,49 @@ def _classifier(categorical: list[str], numeric: list[str], label: str,
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, name: str, pipeline: Pipeline,
-                   train: DataFrame, score: DataFrame, key: str, out: str) -> DataFrame:
-    """Fit on ``train``, save the fitted pipeline as a new version, score
-    ``score`` with the saved copy.
+                   features: DataFrame, train: Column, score: Column, key: str, out: str) -> DataFrame:
+    """Fit on the feature rows that ``train`` selects, save the fitted pipeline
+    as a new version, and score the rows that ``score`` selects with the saved copy.
 
-    Fitting passes over the training rows several times (category indexing,
-    then each optimiser iteration), so they are persisted once instead of
-    being re-derived from the extracts on every pass.
+    Fitting passes over its rows several times (category indexing, then each
+    optimiser iteration), so the features are written to the lake once.
     """
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    if train.isEmpty():
+    lake = Lake.for_source(spark, data_dir)
+    features = lake.overwrite(features, "features", name)
+    known = features.filter(train)
+    if known.isEmpty():
         # nothing to learn from yet: no model, and no scores
-        train.unpersist()
         return spark.createDataFrame([], f"{key} bigint, {out} double")
-    model = pipeline.fit(train)
-    train.unpersist()
-    lake = Lake.for_source(spark, data_dir)
+    model = pipeline.fit(known)
     earlier = lake._versions("models", name, committed=False)
     path = f"{lake.path('models', name)}/v={(earlier[-1] + 1) if earlier else 1:06d}"
     model.write().save(path)
-    scored = PipelineModel.load(path).transform(score)
+    scored = PipelineModel.load(path).transform(features.filter(score))
     return scored.select(key, vector_to_array("probability")[1].alias(out))
 
 
+def _category(name: str) -> Column:
+    """A categorical feature; what is missing or blank is a category of its own."""
+    return F.when(F.trim(name) != "", F.col(name)).otherwise("?").alias(name)
+
+
 def payment_features(run: Run) -> DataFrame:
-    """Payment rows with features known at payment time and the failure label."""
-    pays = run.clean("payments").filter(F.col("payment_status").isin("Success", "Failed"))
-    orders = run.clean("orders").select("order_id", "customer_id", "channel",
-                                        F.col("country").alias("order_country"))
-    customers = run.silver_customers.select("customer_id", F.col("segment_clean").alias("segment"))
-    j = pays.join(orders, "order_id", "left").join(customers, "customer_id", "left")
-    return j.select(
-        "payment_id", "payment_ts",
-        (F.col("payment_status") == "Failed").cast("double").alias("label"),
-        F.coalesce("payment_method", F.lit("?")).alias("payment_method"),
-        F.coalesce("provider", F.lit("?")).alias("provider"),
-        F.coalesce("currency", F.lit("?")).alias("currency"),
-        F.coalesce("channel", F.lit("?")).alias("channel"),
-        F.coalesce("order_country", F.lit("?")).alias("order_country"),
-        F.coalesce("segment", F.lit("?")).alias("segment"),
+    """Payments with what was known when they were made, and the failure label.
+
+    A payment counts as first captured, its order and customer as they stood at
+    payment time; later corrections change no feature.
+    """
+    paid = (run.clean("payments").filter(F.col("payment_status").isin("Success", "Failed"))
+            .select("payment_id", "payment_ts", (F.col("payment_status") == "Failed").cast("double").alias("label")))
+    made = history.first_states(run.extract("payments"), "payment_id",
+                                ["order_id", "payment_method", "provider", "currency", "amount"])
+    rows = history.known_at(paid.join(made, "payment_id"), "payment_ts",
+                            run.extract("shop_orders").withColumnRenamed("country", "order_country"),
+                            "order_id", ["customer_id", "channel", "order_country"])
+    rows = history.known_at(rows, "payment_ts", run.extract("customers"), "customer_id", ["segment"])
+    return rows.select(
+        "payment_id", "payment_ts", "label",
+        *[_category(c) for c in ("payment_method", "provider", "currency", "channel", "order_country", "segment")],
         F.hour("payment_ts").cast("string").alias("hour"),
         F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0))).alias("log_amount"))
 
@@ -88,30 +92,33 @@ def payment_failure_risk(spark: SparkSession, data_dir: str,
     cut = ts_lit(split)
     pipeline = _classifier(["payment_method", "provider", "currency", "channel", "order_country",
                             "segment", "hour"], ["log_amount"], "label")
-    return _fit_and_score(spark, data_dir, "payment_failure_risk", pipeline,
-                          feats.filter(F.col("payment_ts") < cut),
-                          feats.filter(F.col("payment_ts") >= cut), "payment_id",
+    return _fit_and_score(spark, data_dir, "payment_failure_risk", pipeline, feats,
+                          F.col("payment_ts") < cut, F.col("payment_ts") >= cut, "payment_id",
                           "failure_probability")
 
 
 def sale_features(run: Run, returns: DataFrame) -> DataFrame:
-    """Sold lines with features known at sale time and the returned label."""
+    """Sold lines with what was known when they were sold, and the returned label.
+
+    The line and its order count as first captured, the product and the customer
+    as they stood at the time of sale; later corrections change no feature.
+    """
     returned = (returns.filter(F.col("order_item_id").isNotNull()).select("order_item_id")
                 .distinct().withColumn("label", F.lit(1.0)))
-    products = run.dim_product.select("product_id", "category", "brand")
-    customers = run.dim_customer.select("customer_id", "country", "segment")
-    lines = (run.fact_sales.join(products, "product_id", "left")
-             .join(customers, "customer_id", "left")
-             .join(returned, "order_item_id", "left"))
-    gross = F.col("unit_price") * F.col("quantity")
-    return lines.select(
+    sold = run.fact_sales.select("order_item_id", "order_id", "order_ts").join(returned, "order_item_id", "left")
+    lines = history.first_states(run.extract("order_items"), "order_item_id",
+                                 ["product_id", "quantity", "unit_price", "discount_amount"])
+    orders = history.first_states(run.extract("shop_orders"), "order_id", ["customer_id", "channel"])
+    rows = sold.join(lines, "order_item_id").join(orders, "order_id")
+    rows = history.known_at(rows, "order_ts", run.extract("inventory"), "product_id", ["category", "brand"])
+    rows = history.known_at(rows, "order_ts", run.extract("customers"), "customer_id", ["country", "segment"])
+    gross = (F.col("unit_price") * F.col("quantity")).cast("double")
+    return rows.select(
         "order_item_id", "order_ts", F.coalesce("label", F.lit(0.0)).alias("label"),
-        *[F.coalesce(c, F.lit("?")).alias(c) for c in ("category", "brand", "channel", "country",
-                                                      "segment")],
+        *[_category(c) for c in ("category", "brand", "channel", "country", "segment")],
         F.log1p(F.greatest(F.col("unit_price").cast("double"), F.lit(0.0))).alias("log_price"),
-        F.col("quantity").cast("double").alias("quantity"),
-        F.coalesce(F.try_divide((gross - F.col("sales_amount")).cast("double"), gross.cast("double")),
-                   F.lit(0.0)).alias("discount_share"))
+        F.coalesce(F.col("quantity").cast("double"), F.lit(0.0)).alias("quantity"),
+        F.coalesce(F.try_divide(F.col("discount_amount").cast("double"), gross), F.lit(0.0)).alias("discount_share"))
 
 
 def return_risk(spark: SparkSession, data_dir: str,
@@ -124,9 +131,8 @@ def return_risk(spark: SparkSession, data_dir: str,
     ts = F.col("order_ts")
     pipeline = _classifier(["category", "channel", "country", "segment"],
                            ["log_price", "quantity", "discount_share"], "label", reg=0.01)
-    return _fit_and_score(spark, data_dir, "return_risk", pipeline,
-                          feats.filter(ts < ts_lit(train_before)),
-                          feats.filter((ts >= ts_lit(score_from)) & (ts < ts_lit(score_until))),
+    return _fit_and_score(spark, data_dir, "return_risk", pipeline, feats, ts < ts_lit(train_before),
+                          (ts >= ts_lit(score_from)) & (ts < ts_lit(score_until)),
                           "order_item_id", "return_probability")
 
 

@@ -62,6 +62,7 @@ LIVE_AGGREGATES = {
     "payment_methods_5minutes": (realtime.payment_methods, ["bucket_start", "payment_type"]),
     "kpi_table": (realtime.kpi_windows, ["window_start"]),
     "distinct_orders_approx": (realtime.distinct_orders_approx, ["bucket_start"]),
+    "order_activity": (realtime.order_activity, ["bucket_start", "order_id"]),
 }
 
 
@@ -141,13 +142,16 @@ def rt_kpi_table(spark: SparkSession, data_dir: str, lateness: str | None = None
     return _run_update(spark, data_dir, "kpi_table", realtime.kpi_windows, ["window_start"], lateness)
 
 
+def _order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per hour and order, maintained by a streaming query."""
+    return _run_update(spark, data_dir, "order_activity", *LIVE_AGGREGATES["order_activity"])
+
+
 def rt_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order and failed-payment events per customer and hour (stream-static join)."""
+    """Order and failed-payment events per customer and hour: the stream's
+    counts per order, joined to the orders that have landed by now."""
     run = Run(spark, data_dir)
-    owners = run.clean("orders")
-    return _run_update(spark, data_dir, "customer_activity",
-                       lambda ev: realtime.customer_activity(ev, owners),
-                       ["bucket_start", "customer_id"])
+    return realtime.customer_activity(_order_activity(spark, data_dir), run.clean("orders"))
 
 
 def rt_distinct_orders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,11 +162,10 @@ def rt_distinct_orders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rt_top_sellers(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Top products per hour by units of orders seen on the stream."""
+    """Top products per hour by units: the orders seen on the stream, joined to
+    the order lines that have landed by now."""
     run = Run(spark, data_dir)
-    items = run.clean("order_items")
-    units = _run_update(spark, data_dir, "seller_units",
-                        lambda ev: realtime.seller_units(ev, items), ["bucket_start", "product_id"])
+    units = realtime.seller_units(_order_activity(spark, data_dir), run.clean("order_items"))
     return realtime.top_sellers(units, n)
 
 
@@ -220,11 +223,31 @@ def alert_inventory_low(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_inventory_cooldown(spark: SparkSession, data_dir: str, gap_seconds: int = 600) -> DataFrame:
-    """Low-stock alerts at most once per product per cooldown gap, written to the alert sink."""
+    """Low-stock alerts at most once per product per cooldown gap, kept in the alert sink.
+
+    The sink holds every alert that fired, and so each product's last alert time.
+    A run takes the events that arrived since the one before and decides only
+    products that have some, from their last alert on. A batch that is replayed
+    after a failure gives the same alerts again.
+    """
     Run(spark, data_dir)
-    events = read_events(spark, ingest_feed(spark, data_dir))
-    fired = alerts.cooldown_chain(realtime.alert_inventory_low(events), gap_seconds)
-    return _alert_table(spark, data_dir, "inventory_cooldown", fired)
+    paths = ingest_feed(spark, data_dir)
+    root, name = Lake.for_source(spark, data_dir).root, f"inventory_cooldown_{gap_seconds}s"
+
+    def decide(new: DataFrame, _: int) -> None:
+        session = new.sparkSession
+        lake = Lake(session, root)
+        fired = (lake.read_current("alerts", name) if lake.has_current("alerts", name)
+                 else session.createDataFrame([], alerts.ALERT_SCHEMA))
+        low = realtime.alert_inventory_low(read_events(session, paths))
+        lake.overwrite(alerts.resume_cooldown(fired, low, new, gap_seconds), "alerts", name)
+
+    (realtime.alert_inventory_low(event_stream(spark, paths)).writeStream.foreachBatch(decide)
+     .option("checkpointLocation", paths.checkpoint(name)).trigger(availableNow=True).start().awaitTermination())
+    lake = Lake(spark, root)
+    if not lake.has_current("alerts", name):
+        return spark.createDataFrame([], alerts.ALERT_SCHEMA)
+    return lake.read_current("alerts", name)
 
 
 # -- reference SQL ---------------------------------------------------------------

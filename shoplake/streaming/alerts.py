@@ -10,9 +10,10 @@ order, so:
   an event only once the watermark has passed it, which makes the outcome
   independent of arrival order for events no later than the allowed
   lateness;
-* the whole-table job finds every event's successor (the first event at
+* the table job finds every event's successor (the first event at
   least ``gap`` later) and follows the chain from each product's first event
-  by pointer doubling, so no product's events are gathered in one place.
+  by pointer doubling, so no product's events are gathered in one place. With
+  new events it goes on from each product's last alert before them.
 """
 
 from __future__ import annotations
@@ -120,6 +121,28 @@ def cooldown_chain(alerts: DataFrame, gap_seconds: int = 600, max_rounds: int =
         "msg_seq", "event_time", "product_id", "inventory_level", "threshold")
 
 
+def resume_cooldown(fired: DataFrame, alerts: DataFrame, new: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """The alerts that fire once the ``new`` low-stock events have joined the others.
+
+    ``fired`` are the alerts stored so far and ``alerts`` all qualifying events,
+    the new ones included. Up to a product's first new event nothing changes, so
+    its last alert before that is where deciding starts again; products without
+    new events keep their alerts. Events may arrive in any order and again.
+    """
+    columns = ["msg_seq", "event_time", "product_id", "inventory_level", "threshold"]
+    place = F.struct("event_time", "msg_seq")
+    shared_dir(alerts.sparkSession)
+    since = (new.filter(F.col("event_time").isNotNull() & F.col("product_id").isNotNull())
+             .groupBy("product_id").agg(F.min(place).alias("_since")).checkpoint())
+    kept = (fired.join(since, "product_id", "left")
+            .filter(F.col("_since").isNull() | (place < F.col("_since"))))
+    last = (kept.filter(F.col("_since").isNotNull()).groupBy("product_id")
+            .agg(F.max_by(F.struct(*columns), place).alias("_last")).select("_last.*"))
+    again = alerts.join(since, "product_id").filter(place >= F.col("_since")).select(*columns)
+    return (kept.select(*columns).unionByName(cooldown_chain(last.unionByName(again), gap_seconds))
+            .dropDuplicates(["msg_seq"]))
+
+
 def cooldown_stream(alerts: DataFrame, gap_seconds: int = 600, lateness: str = "6 hours") -> DataFrame:
     """Streaming cooldown: keyed state per product, decisions at the watermark."""
     gap = gap_seconds * 1_000_000

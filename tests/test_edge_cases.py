@@ -342,3 +342,16 @@ def test_upsert_keeps_target_only_columns_on_matched_keys(spark):
     batch = spark.createDataFrame([(1, "A", 10)], "k long, v string, extra int")
     got = sorted(map(tuple, upsert(target, batch, "k").collect()))
     assert got == [(1, "A", "keep", 10), (2, "b", "x", None)]
+
+
+def test_anomalies_with_an_event_decades_before_the_others(spark):
+    start = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    counts = [3, 4, 3, 5, 4, 3, 4, 5, 3, 4, 4, 3, 20, 4, 0, 0]
+    times = [start + timedelta(minutes=5 * i, seconds=1) for i, n in enumerate(counts) for _ in range(n)]
+    times += [datetime(1970, 1, 1, tzinfo=timezone.utc), start + timedelta(days=2)]
+    events = spark.createDataFrame([("OrderCreated", t) for t in times], "event_type string, event_time timestamp")
+    got = {r.b: (r.order_count, round(r.trailing_mean, 6)) for r in realtime.anomalies(events).select(
+        F.unix_seconds("bucket_start").alias("b"), "order_count", "trailing_mean").collect()}
+    first = int(start.timestamp())
+    # the first bucket after the long silence, the peak, and the lone event at the end
+    assert got == {first: (3, 0.0), first + 300: (4, 0.25), first + 3600: (20, 3.75), first + 2 * 86400: (1, 0.0)}

@@ -54,10 +54,11 @@ def test_streaming_top_seller_units_equal_batch(spark, sf_dir, tmp_path):
     for q in start_event_ingest(feed_stream(spark, sf_dir), paths):
         q.awaitTermination()
     items = Run(spark, sf_dir).clean("order_items")
-    agg = realtime.seller_units(event_stream(spark, paths, max_files_per_trigger=1), items)
-    q = sinks.start_update_sink(agg, paths.sink("units"), paths.checkpoint("units"))
+    agg = realtime.order_activity(event_stream(spark, paths, max_files_per_trigger=1))
+    q = sinks.start_update_sink(agg, paths.sink("activity"), paths.checkpoint("activity"))
     q.awaitTermination()
-    got = sinks.read_latest(spark, paths.sink("units"), ["bucket_start", "product_id"], agg.schema)
-    batch = realtime.seller_units(read_events(spark, paths), items)
+    seen = sinks.read_latest(spark, paths.sink("activity"), ["bucket_start", "order_id"], agg.schema)
+    got = realtime.seller_units(seen, items)
+    batch = realtime.seller_units(realtime.order_activity(read_events(spark, paths)), items)
     rows = lambda df: canonical_rows([tuple(r) for r in df.select("bucket_start", "product_id", "units").collect()])
     assert rows(got) == rows(batch)

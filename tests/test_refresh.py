@@ -2,15 +2,20 @@
 
 import os
 import shutil
+import tempfile
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import kpi, star
-from shoplake.plans import gold_jobs, measure_jobs, monitoring_jobs, refresh_jobs, report_jobs, silver_jobs
+from shoplake.operators import kpi, realtime, star
+from shoplake.plans import (gold_jobs, measure_jobs, ml_jobs, monitoring_jobs, realtime_jobs, refresh_jobs, report_jobs,
+                            silver_jobs)
 from shoplake.plans.context import Run
 from shoplake.sources.lake import Lake
+from shoplake.streaming import alerts
+from shoplake.streaming.ingest import read_events
+from tests.compare import canonical_rows
 from tests.conftest import data_root
 
 
@@ -25,13 +30,24 @@ def folder(tmp_path):
 
 def replace(spark, folder, table, rows):
     """Land ``rows`` as the extract ``table`` in place of the old one."""
-    new = os.path.join(folder, f"new-{table}")
+    new = os.path.join(tempfile.mkdtemp(dir=os.path.dirname(folder)), table)
     rows.coalesce(1).write.parquet(new)
     part = next(f for f in os.listdir(new) if f.startswith("part-"))
     os.replace(os.path.join(new, part), os.path.join(folder, f"{table}.parquet"))
     spark.catalog.refreshByPath(os.path.join(folder, f"{table}.parquet"))
 
 
+def split(spark, folder, table, key):
+    """Two halves of an extract, by a hash of its key, held in memory."""
+    df = spark.read.parquet(f"{folder}/{table}.parquet")
+    part = F.pmod(F.xxhash64(key), F.lit(2))
+    return [spark.createDataFrame(df.filter(part == n).collect(), df.schema) for n in (0, 1)]
+
+
+def rows(df):
+    return canonical_rows([tuple(r) for r in df.collect()])
+
+
 def test_new_extracts_show_in_the_same_session(spark, folder):
     items = spark.read.parquet(f"{folder}/order_items.parquet")
     before = measure_jobs.sales_to_date(spark, folder).agg(F.sum("orders_mtd")).first()[0]
@@ -98,3 +114,49 @@ def test_kpi_table_keeps_groups_of_the_coarser_fact(spark, folder):
     run.__dict__["dim_date"] = Run(spark, folder).dim_date
     table = kpi.kpi_table(run.star, ["total_sales", "refund_amount"], ["year", "month", "channel"])
     assert table.filter("year = 2026 and total_sales is null and refund_amount > 0").count() > 0
+
+
+def test_orders_and_lines_may_land_after_their_events(spark, folder):
+    jobs = {realtime_jobs.rt_customer_activity: ("shop_orders", "order_id"),
+            realtime_jobs.rt_top_sellers: ("order_items", "order_item_id")}
+    for job, (table, key) in jobs.items():
+        whole = spark.read.parquet(f"{folder}/{table}.parquet")
+        whole = spark.createDataFrame(whole.collect(), whole.schema)
+        replace(spark, folder, table, split(spark, folder, table, key)[0])
+        early = rows(job(spark, folder))
+        replace(spark, folder, table, whole)
+        late = rows(job(spark, folder))
+        assert early != late
+        run, events = Run(spark, folder), read_events(spark, realtime_jobs.event_paths(spark, folder))
+        seen = realtime.order_activity(events)
+        want = (realtime.customer_activity(seen, run.clean("orders")) if table == "shop_orders"
+                else realtime.top_sellers(realtime.seller_units(seen, run.clean("order_items"))))
+        assert late == rows(want)
+
+
+def test_cooldown_goes_on_from_the_stored_alerts(spark, folder):
+    first, second = split(spark, folder, "event_feed", "msg_seq")
+    replace(spark, folder, "event_feed", first)
+    some = realtime_jobs.alert_inventory_cooldown(spark, folder).count()
+    replace(spark, folder, "event_feed_later", second)
+    got = realtime_jobs.alert_inventory_cooldown(spark, folder)
+    low = realtime.alert_inventory_low(read_events(spark, realtime_jobs.event_paths(spark, folder)))
+    assert 0 < some and rows(got) == rows(alerts.cooldown_chain(low))
+    assert rows(realtime_jobs.alert_inventory_cooldown(spark, folder)) == rows(got)
+
+
+def test_later_states_change_no_risk_feature(spark, folder):
+    later = datetime(2030, 1, 1, tzinfo=timezone.utc)
+    changes = {"customers": {"segment": "Changed", "country": "Changed"}, "inventory": {"category": "Changed"},
+               "shop_orders": {"channel": "Changed"}, "order_items": {"quantity": 77}}
+    now = Run(spark, folder)
+    changed = {t: now.extract(t).unionByName(now.extract(t).withColumns(
+        {"modified_ts": F.lit(later), **{c: F.lit(v).cast(now.extract(t).schema[c].dataType) for c, v in new.items()}}))
+        for t, new in changes.items()}
+    then = Run(spark, folder, sources=changed)
+    assert rows(ml_jobs.payment_features(then)) == rows(ml_jobs.payment_features(now))
+    returns = now.extract("product_returns")
+    before = {r.order_item_id: r for r in ml_jobs.sale_features(now, returns).collect()}
+    after = {r.order_item_id: r for r in ml_jobs.sale_features(then, returns).collect()}
+    common = before.keys() & after.keys()
+    assert common and all(before[k] == after[k] for k in common)
