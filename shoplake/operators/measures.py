@@ -171,7 +171,7 @@ def return_kpis(star: Star) -> DataFrame:
     returns = star.fact_returns.groupBy("date_key").agg(
         F.count(F.lit(1)).alias("return_count"), F.sum("refund_amount").alias("refund_amount"))
     sales = star.fact_sales.groupBy("date_key").agg(
-        F.sum("sales_amount").alias("sales"), F.countDistinct("order_item_id").alias("lines"),
+        F.sum("sales_amount").alias("sales"), F.count("order_item_id").alias("lines"),
         F.countDistinct("order_id").alias("orders"))
     both = returns.join(sales, "date_key", "full_outer")
     refund = F.col("refund_amount")

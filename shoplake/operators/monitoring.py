@@ -9,6 +9,8 @@ the handful of runs give each run's view. No run re-scans the table.
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,16 +27,18 @@ FIRST_RUN = date(2025, 1, 31)
 LAST_RUN = date(2026, 12, 31)
 
 
-def table_metrics(df: DataFrame | None, table: str, key: str, ts_col: str,
+def table_metrics(df: DataFrame | None, table: str, key: str | list[str], ts_col: str,
                   run_id: str, run_ts: datetime, spark=None) -> DataFrame:
     """One metrics row for a table: rows, distinct keys (null counts as one
     value), duplicates, null keys and time range, all from one aggregate.
-    A missing table gives null metrics and the note 'skipped'."""
+    A key of several columns is null if any of them is. A missing table gives
+    null metrics and the note 'skipped'."""
     if df is None:
         return spark.createDataFrame(
             [(run_id, run_ts, table, None, None, None, None, None, None, "skipped")],
             METRICS_SCHEMA)
-    k = F.col(key)
+    parts = [key] if isinstance(key, str) else key
+    k = F.when(reduce(and_, [F.col(c).isNotNull() for c in parts]), F.struct(*parts))
     agg = df.agg(F.count(F.lit(1)).alias("row_count"),
                  F.countDistinct(k).alias("_dk"),
                  F.count_if(k.isNull()).alias("null_key_count"),
@@ -92,6 +96,13 @@ def _visible(df: DataFrame, last: date = LAST_RUN) -> DataFrame:
             .filter(F.col("run_date") <= date_lit(last)))
 
 
+def _every_run(per_run: DataFrame, tables: list[str]) -> DataFrame:
+    """``per_run`` with a row for each of the tables in each run, null where it has none."""
+    names = F.explode(F.array(*map(F.lit, tables)))
+    return (run_dates(per_run).select("run_date", names.alias("table_name"))
+            .join(per_run, ["table_name", "run_date"], "left"))
+
+
 def row_count_trend(extracts: dict[str, DataFrame]) -> DataFrame:
     """Visible rows per table and run, and the change since the table's previous run."""
     return _running(extracts, F.count(F.lit(1)), "row_count", "sum")
@@ -108,11 +119,7 @@ def _running(extracts: dict[str, DataFrame], agg: Column, name: str, how: str) -
         per = _visible(df.select("modified_ts")).groupBy("run_date").agg(agg.alias("_v"))
         part = per.select(F.lit(table).alias("table_name"), "run_date", "_v")
         parts = part if parts is None else parts.unionByName(part)
-    runs = run_dates(parts)
-    tables = parts.select("table_name").distinct()
-    grid = (runs.withColumn("_one", F.lit(1))
-            .join(F.broadcast(tables.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one").join(parts, ["table_name", "run_date"], "left"))
+    grid = _every_run(parts, list(extracts))
     upto = Window.partitionBy("table_name").orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
     running = (F.sum("_v") if how == "sum" else F.max("_v")).over(upto)
     seen = grid.withColumn(name, running).filter(F.col(name).isNotNull())
@@ -151,11 +158,7 @@ def issue_trend(tables: dict[str, tuple[DataFrame, str, Column]]) -> DataFrame:
         per_run = steps.unionByName(nulls).groupBy("run_date").agg(F.sum("_step").alias("_d"))
         part = per_run.select(F.lit(table).alias("table_name"), "run_date", "_d")
         out = part if out is None else out.unionByName(part)
-    runs = run_dates(out)
-    tables_df = out.select("table_name").distinct()
-    grid = (runs.withColumn("_one", F.lit(1))
-            .join(F.broadcast(tables_df.withColumn("_one", F.lit(1))), "_one").drop("_one")
-            .join(out, ["table_name", "run_date"], "left"))
+    grid = _every_run(out, list(tables))
     upto = Window.partitionBy("table_name").orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
     counted = grid.withColumn("issue_count", F.sum("_d").over(upto).cast("long"))
     return counted.filter(F.col("issue_count") > 0).select("run_date", "table_name", "issue_count")
@@ -164,12 +167,13 @@ def issue_trend(tables: dict[str, tuple[DataFrame, str, Column]]) -> DataFrame:
 
 def layer_counts_tagged(tagged: DataFrame, table: str, key: str, amount: str) -> DataFrame:
     """Bronze, silver-clean and silver-quarantine counts from the tagged latest
-    states in one aggregate pass, as three rows (one per layer)."""
+    states in one aggregate pass, as three rows (one per layer). A key has one
+    latest state, so counting keys counts distinct ones."""
     q, k, a = F.col("quarantined"), F.col(key), F.col(amount)
 
     def figures(rows: Column | None):
         keep = (lambda c: c) if rows is None else (lambda c: F.when(rows, c))
-        return (F.count(keep(F.lit(1))).alias("r"), F.countDistinct(keep(k)).alias("d"),
+        return (F.count(keep(F.lit(1))).alias("r"), F.count(keep(k)).alias("d"),
                 F.sum(keep(a)).cast("decimal(38,2)").alias("s"))
 
     parts = {"bronze": None, "silver_clean": ~q, "silver_quarantine": q}

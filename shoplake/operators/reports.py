@@ -161,7 +161,7 @@ def provider_performance(clean_payments: DataFrame) -> DataFrame:
 def product_return_rates(star: Star, limit: float = 0.05) -> DataFrame:
     """Lines sold and returned per product with return rate, refund cost and a flag."""
     sold = star.fact_sales.groupBy("product_id").agg(
-        F.countDistinct("order_item_id").alias("items_sold"))
+        F.count("order_item_id").alias("items_sold"))
     returned = (star.fact_returns.filter(F.col("product_id").isNotNull())
                 .groupBy("product_id").agg(F.countDistinct("order_item_id").alias("items_returned"),
                                            F.sum("refund_amount").alias("refund_cost")))

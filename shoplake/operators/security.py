@@ -46,14 +46,10 @@ def rls_customers(dim_customer: DataFrame, access: DataFrame, user: str) -> Data
 def rls_sales(fact_sales: DataFrame, dim_customer: DataFrame, access: DataFrame, user: str) -> DataFrame:
     """Sales lines of the customers the user may see; an all-access grant
     sees every line, including customers that are not current."""
-    grants = user_grants(access, user)
-    visible = rls_customers(dim_customer, access, user).select("customer_id")
-    flagged = fact_sales.withColumn("_one", F.lit(1)).join(
-        F.broadcast(grants.select("_one", "all_access")), "_one")
-    everything = flagged.filter(F.col("all_access"))
-    restricted = flagged.filter(~F.col("all_access")).join(visible, "customer_id", "left_semi")
-    cols = fact_sales.columns
-    return everything.select(*cols).unionByName(restricted.select(*cols))
+    seen = rls_customers(dim_customer, access, user).select("customer_id", F.lit(True).alias("_seen"))
+    grants = F.broadcast(user_grants(access, user).select("_one", "all_access"))
+    return (fact_sales.join(seen, "customer_id", "left").withColumn("_one", F.lit(1)).join(grants, "_one")
+            .filter(F.col("all_access") | F.col("_seen")).select(*fact_sales.columns))
 
 
 def rls_by_orders(fact: DataFrame, fact_sales: DataFrame, dim_customer: DataFrame,

@@ -3,6 +3,8 @@
 Each ``silver_*`` function returns the clean and quarantine rows of one
 extract together, told apart by the boolean ``quarantined`` column, so a job
 can write both tables from one pass (see :mod:`shoplake.plans.silver_jobs`).
+Orders, lines and returns without a key are always quarantined; who only wants
+clean rows turns ``keep_null_keys`` off and saves a scan for them.
 """
 
 from __future__ import annotations
@@ -61,17 +63,17 @@ def silver_inventory(inventory: DataFrame, run_ts: datetime) -> DataFrame:
     return _finish(tag_quarantine(latest, inventory_rules(latest)), run_ts)
 
 
-def silver_orders(orders: DataFrame, run_ts: datetime) -> DataFrame:
+def silver_orders(orders: DataFrame, run_ts: datetime, keep_null_keys: bool = True) -> DataFrame:
     """Latest state per order plus its UTC ``order_date``; missing id, customer or time is bad."""
-    latest = latest_per_key(orders, "order_id")
+    latest = latest_per_key(orders, "order_id", keep_null_keys=keep_null_keys)
     tagged = tag_quarantine(latest.withColumn("order_date", utc_date("order_ts")),
                             order_rules(latest))
     return _finish(tagged, run_ts)
 
 
-def silver_order_items(items: DataFrame, run_ts: datetime) -> DataFrame:
+def silver_order_items(items: DataFrame, run_ts: datetime, keep_null_keys: bool = True) -> DataFrame:
     """Latest state per line; missing ids, non-positive or missing quantity or price are bad."""
-    latest = latest_per_key(items, "order_item_id")
+    latest = latest_per_key(items, "order_item_id", keep_null_keys=keep_null_keys)
     return _finish(tag_quarantine(latest, order_item_rules(latest)), run_ts)
 
 
@@ -81,9 +83,9 @@ def silver_payments(payments: DataFrame, run_ts: datetime) -> DataFrame:
     return _finish(tag_quarantine(latest, payment_rules(latest)), run_ts)
 
 
-def silver_returns(returns: DataFrame, run_ts: datetime) -> DataFrame:
+def silver_returns(returns: DataFrame, run_ts: datetime, keep_null_keys: bool = True) -> DataFrame:
     """Latest state per return; missing ids or refund null or <= 0 is bad."""
-    latest = latest_per_key(returns, "return_id")
+    latest = latest_per_key(returns, "return_id", keep_null_keys=keep_null_keys)
     return _finish(tag_quarantine(latest, return_rules(latest)), run_ts)
 
 

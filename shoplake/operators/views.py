@@ -88,7 +88,7 @@ def returns_summary(star: Star) -> DataFrame:
     """Returns and refunds per day, status and reason; returns dated outside
     the calendar span drop out of the join."""
     daily = (star.fact_returns.groupBy("date_key", "return_status", "return_reason")
-             .agg(F.countDistinct("return_id").alias("total_returns"),
+             .agg(F.count("return_id").alias("total_returns"),
                   F.sum("refund_amount").alias("total_refund_amount")))
     return (calendar_join(daily, star.dim_date)
             .select("full_date", "return_status", "return_reason", "total_returns",

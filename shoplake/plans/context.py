@@ -68,6 +68,13 @@ class Run:
         return history.customer_history_changes(self.extract("customers"))
 
     def clean(self, name: str) -> DataFrame:
+        """The clean rows of a silver table."""
+        keyed = {"orders": (silver.silver_orders, "shop_orders"),
+                 "order_items": (silver.silver_order_items, "order_items"),
+                 "returns": (silver.silver_returns, "product_returns")}
+        if name in keyed:
+            build, extract = keyed[name]
+            return silver.clean_rows(build(self.extract(extract), self.run_ts, keep_null_keys=False))
         return silver.clean_rows(getattr(self, f"silver_{name}"))
 
     # -- gold ---------------------------------------------------------------

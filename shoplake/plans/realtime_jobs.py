@@ -50,7 +50,7 @@ def _run_update(spark: SparkSession, data_dir: str, name: str, build, keys: list
         stream = stream.withWatermark("event_time", lateness)
         name = f"{name}_late{lateness.replace(' ', '')}"
     agg = build(stream)
-    q = sinks.start_update_sink(agg, paths.sink(name), paths.checkpoint(name))
+    q = sinks.start_update_sink(agg, paths.sink(name), paths.checkpoint(name), keys)
     q.awaitTermination()
     return sinks.read_latest(spark, paths.sink(name), keys, agg.schema)
 
@@ -79,12 +79,12 @@ def start_live_jobs(spark: SparkSession, data_dir: str, processing_time: str = "
     paths = event_paths(spark, data_dir)
     feed = feed_stream(spark, data_dir)
     queries = start_event_ingest(feed, paths, available_now=False, processing_time=processing_time)
-    for name, (build, _) in LIVE_AGGREGATES.items():
+    for name, (build, keys) in LIVE_AGGREGATES.items():
         events = event_stream(spark, paths)
         if lateness:
             events = events.withWatermark("event_time", lateness)
             name = f"{name}_late{lateness.replace(' ', '')}"
-        queries.append(sinks.start_update_sink(build(events), paths.sink(name), paths.checkpoint(name),
+        queries.append(sinks.start_update_sink(build(events), paths.sink(name), paths.checkpoint(name), keys,
                                                available_now=False, processing_time=processing_time))
     low = realtime.alert_inventory_low(event_stream(spark, paths))
     queries.append(sinks.start_append_sink(low, paths.sink("inventory_low"),

@@ -90,6 +90,7 @@ def medallion_refresh(spark: SparkSession, data_dir: str, run_ts: datetime | str
         measured = {t: (lake.read_current("bronze", t), key, "modified_ts") for t, key in EXTRACT_KEYS.items()}
         measured |= {f"silver_{t}": (written[("silver", t)], SILVER_KEYS[t], "modified_ts") for t in SILVER_KEYS}
         measured |= {"customers_current": (current, "customer_id", "effective_start_ts"),
+                     "customer_history": (hist, ["customer_id", "effective_start_ts"], "effective_start_ts"),
                      "fact_sales": (facts["fact_sales"], "order_item_id", "order_ts")}
         metrics = None
         for table, (df, key, time) in measured.items():

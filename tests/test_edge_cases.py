@@ -155,6 +155,8 @@ def test_return_without_line_is_kept_with_null_product(spark):
 def test_table_metrics_count_null_as_one_key(spark):
     df = spark.createDataFrame([(1, T0), (1, T0), (None, T0), (None, T0)], "k long, modified_ts timestamp")
     r = table_metrics(df, "t", "k", "modified_ts", "r1", RUN).collect()[0]
+    both = table_metrics(df, "t", ["k", "modified_ts"], "modified_ts", "r1", RUN).collect()[0]
+    assert both.row_count == r.row_count and both.distinct_key_count >= r.distinct_key_count
     assert (r.row_count, r.distinct_key_count, r.duplicate_key_count, r.null_key_count) == (4, 2, 2, 2)
 
 

@@ -55,7 +55,7 @@ def test_streaming_top_seller_units_equal_batch(spark, sf_dir, tmp_path):
         q.awaitTermination()
     items = Run(spark, sf_dir).clean("order_items")
     agg = realtime.order_activity(event_stream(spark, paths, max_files_per_trigger=1))
-    q = sinks.start_update_sink(agg, paths.sink("activity"), paths.checkpoint("activity"))
+    q = sinks.start_update_sink(agg, paths.sink("activity"), paths.checkpoint("activity"), ["bucket_start", "order_id"])
     q.awaitTermination()
     seen = sinks.read_latest(spark, paths.sink("activity"), ["bucket_start", "order_id"], agg.schema)
     got = realtime.seller_units(seen, items)

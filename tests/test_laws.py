@@ -63,14 +63,15 @@ def test_stream_ingest_lands_every_message_exactly_once(spark, sf_dir, streamed)
     assert bad.count() == parsed.filter("malformed").count() > 0
 
 
-def test_streaming_aggregates_equal_batch(spark, streamed):
+def test_streaming_aggregates_equal_batch(spark, streamed, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
     events = read_events(spark, streamed)
     for name, build, keys in [
         ("channel", lambda ev: realtime.orders_by_channel(ev), ["bucket_start", "channel"]),
         ("kpi", realtime.kpi_windows, ["window_start"]),
     ]:
         agg = build(event_stream(spark, streamed, max_files_per_trigger=1))
-        q = sinks.start_update_sink(agg, streamed.sink(name), streamed.checkpoint(name))
+        q = sinks.start_update_sink(agg, streamed.sink(name), streamed.checkpoint(name), keys)
         q.awaitTermination()
         got = sinks.read_latest(spark, streamed.sink(name), keys, agg.schema)
         assert _rows(got) == _rows(build(events))
@@ -119,7 +120,7 @@ def test_approximate_buyers_within_bound(spark, sf_dir):
 def test_approximate_distinct_orders_on_stream_within_bound(spark, streamed):
     events = read_events(spark, streamed)
     agg = realtime.distinct_orders_approx(event_stream(spark, streamed))
-    q = sinks.start_update_sink(agg, streamed.sink("approx"), streamed.checkpoint("approx"))
+    q = sinks.start_update_sink(agg, streamed.sink("approx"), streamed.checkpoint("approx"), ["bucket_start"])
     q.awaitTermination()
     got = sinks.read_latest(spark, streamed.sink("approx"), ["bucket_start"], agg.schema)
     exact = (events.filter("event_type = 'OrderCreated' and order_id is not null and event_time is not null")
