@@ -139,7 +139,9 @@ def resume_cooldown(fired: DataFrame, alerts: DataFrame, new: DataFrame, gap_sec
     last = (kept.filter(F.col("_since").isNotNull()).groupBy("product_id")
             .agg(F.max_by(F.struct(*columns), place).alias("_last")).select("_last.*"))
     again = alerts.join(since, "product_id").filter(place >= F.col("_since")).select(*columns)
-    return (kept.select(*columns).unionByName(cooldown_chain(last.unionByName(again), gap_seconds))
+    # the chain reads its events many times
+    undecided = last.unionByName(again).checkpoint()
+    return (kept.select(*columns).unionByName(cooldown_chain(undecided, gap_seconds))
             .dropDuplicates(["msg_seq"]))
 
 
