@@ -41,7 +41,9 @@ sagte nannte schrieb zitat wort dit appelé écrit citation mot dijo llamó escr
 ADDRESS = frozenset("you your youre yourself u ur du dich dein ihr tu toi te vous votre tú eres usted".split())
 # Bounds of the training sample (labelled documents) and of the terms learned from it.
 SAMPLE_DOCS = 12_000
-LEARNED_TERMS = 150
+LEARNED_TERMS = 1000
+# A learned term occurs in at least this many toxic documents.
+TERM_DOCS = 4
 FUZZY_LENGTH = 5
 WINDOW = 100
 MISSPELLED = 0.7
@@ -174,33 +176,59 @@ class ToxicityModel:
 def _learned_terms(labelled: DataFrame) -> set[str]:
     """Words that occur in toxic documents far more often than chance allows among so many words.
 
-    Uses after the same word count once, so that the copies of a few toxic
-    documents don't turn all of their words into insults.
+    What counts is how many documents use a word. Uses after the same word are
+    those of one document, so that the copies of a few toxic documents don't
+    turn all of their words into insults. At most about one learned term in a
+    hundred is due to chance; this bar falls with the number of terms found, so
+    that the terms of rarer languages pass it too.
     """
     n, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == n:
         return set()
     base = toxic / n
-    words = labelled.select("toxic", F.split(F.lower("text"), r"[^\p{L}\p{N}$@]+").alias("words"))
-    uses = words.select("toxic", F.explode(F.array_distinct(F.transform("words", lambda word, i: F.struct(
-        word.alias("word"), F.get("words", i - 1).alias("before"))))).alias("use"))
-    counts = (uses.where(F.length("use.word") >= 3).groupBy("use.word", "use.before").agg(F.max("toxic").alias("toxic"))
-              .groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("k")))
+    words = labelled.select("key", "toxic", F.split(F.lower("text"), r"[^\p{L}\p{N}$@]+").alias("words"))
+    uses = words.select(F.struct("key", "toxic").alias("doc"), F.explode(F.transform(
+        "words", lambda word, i: F.struct(word.alias("word"), F.get("words", i - 1).alias("before")))).alias("use"))
+    counts = (uses.where(F.length("use.word") >= 3).groupBy("use.word", "use.before").agg(F.min("doc").alias("doc"))
+              .select("word", "doc").distinct()
+              .groupBy("word").agg(F.count("*").alias("n"), F.sum("doc.toxic").alias("k")).where(F.col("n") >= TERM_DOCS))
     share = F.col("k") / F.col("n")
     surprise = F.col("n") * (share * F.log(share / base) + F.when(
         share < 1, (1 - share) * F.log((1 - share) / (1 - base))).otherwise(0.0))
-    strong = (counts.where((F.col("k") >= 4) & (share > max(0.8, base))).withColumn("surprise", surprise)
-              .where(F.col("surprise") > math.log(100 * 1_000_000)))
-    return {r.word for r in strong.orderBy(F.desc("surprise"), "word").limit(LEARNED_TERMS).collect()}
+    strong = (F.col("k") >= TERM_DOCS) & (share > max(0.8, base))
+    tested, found = counts.agg(F.count("*"), F.sort_array(F.collect_list(F.when(
+        strong & (surprise > math.log(100)), F.struct(surprise.alias("surprise"), "word"))), asc=False)).first()
+    passing = [i for i, r in enumerate(found, 1) if r.surprise > math.log(100 * tested / i)]
+    return {r.word for r in found[:max(passing, default=0)][:LEARNED_TERMS]}
+
+
+def _with_vocabulary(rows: DataFrame) -> ToxicityModel:
+    """A model with the terms and the ordinary words that labelled documents teach."""
+    model = ToxicityModel(FuzzyLexicon(set(INSULTS) | _learned_terms(rows)))
+    model_of = shared(rows.sparkSession, model)
+
+    def misspellings(texts: pa.Array) -> pa.Array:
+        texts = text_bytes(texts)
+        words = [set() for _ in texts]
+        for n, word, kind, _ in model_of().hits(texts):
+            if kind == 1:
+                words[n].add(word)
+        return pa.array([sorted(w) for w in words], pa.list_(pa.binary()))
+
+    found = rows.where("toxic = 0").select(
+        F.explode(F.arrow_udf(misspellings, "array<binary>")(F.lower("text"))).alias("word")).distinct()
+    return ToxicityModel(model.lexicon, frozenset(bytes(r.word) for r in found.collect()))
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
           label: str = "toxic") -> ToxicityModel:
     """A model from a bounded sample (about ``SAMPLE_DOCS``) of the labelled documents.
 
-    Half of the sample teaches the lexicon and the ordinary words, the other
-    half the weights. Rows without a text or label teach nothing; with no rows
-    at all the built-in terms and expected weights remain.
+    The whole sample teaches the lexicon and the ordinary words. The weights
+    must show what hits are worth in unseen texts, so they are fitted to one
+    half with the words that the other half teaches. Rows without a text or
+    label teach nothing; with no rows at all the built-in terms and expected
+    weights remain.
     """
     bounded_batches(docs.sparkSession)
     marks = (labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
@@ -209,27 +237,14 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
             .join(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col(text).isNotNull()), "key")
             .withColumn("half", remainder("key", 2)).persist())
     try:
-        first, second = rows.where("half = 0"), rows.where("half = 1")
-        model = ToxicityModel(FuzzyLexicon(set(INSULTS) | _learned_terms(first)))
-        model_of = shared(docs.sparkSession, model)
-
-        def misspellings(texts: pa.Array) -> pa.Array:
-            texts = text_bytes(texts)
-            words = [set() for _ in texts]
-            for n, word, kind, _ in model_of().hits(texts):
-                if kind == 1:
-                    words[n].add(word)
-            return pa.array([sorted(w) for w in words], pa.list_(pa.binary()))
+        model = _with_vocabulary(rows)
+        model_of = shared(docs.sparkSession, _with_vocabulary(rows.where("half = 0")))
 
         def features(texts: pa.Array) -> pa.Array:
             return pa.array(list(model_of().features(text_bytes(texts))), pa.list_(pa.float64()))
 
-        found = first.where("toxic = 0").select(
-            F.explode(F.arrow_udf(misspellings, "array<binary>")(F.lower("text"))).alias("word")).distinct()
-        ordinary = frozenset(bytes(r.word) for r in found.collect())
-        model = ToxicityModel(model.lexicon, ordinary)
-        model_of = shared(docs.sparkSession, model)
-        seen = second.select("toxic", F.arrow_udf(features, "array<double>")(F.lower("text")).alias("x")).collect()
+        seen = rows.where("half = 1").select(
+            "toxic", F.arrow_udf(features, "array<double>")(F.lower("text")).alias("x")).collect()
     finally:
         rows.unpersist()
     if seen:

@@ -110,6 +110,23 @@ def test_toxicity_learns_terms_that_no_list_has(rows):
     assert {r.doc_id for r in got} == set(range(0, 300, 5))
 
 
+def test_toxicity_learns_the_terms_of_a_rare_language(rows):
+    # made-up words: one toxic document in ten is in the second language, which has its own terms
+    docs, labels = [], []
+    for i in range(1000):
+        rare, bad, chance = i % 10 == 3, i // 10 % 5 == 0, random.Random(i)
+        words = chance.choices([f"{'mot' if rare else 'word'}{n}" for n in range(300)], k=30)
+        for term in (["zutrel", "quomba"] if rare else ["blorgh", "snarfel"]) if bad else []:
+            words.insert(chance.randrange(30), term)
+        docs.append((i, " ".join(words)))
+        labels.append((i, int(bad)))
+    docs, labels = rows("doc_id long, text string", *docs), rows("doc_id long, toxic int", *labels)
+    # the terms of the rare language are in 7 of the documents learned from
+    model = toxicity.train(docs, labels.where("doc_id % 10 != 3 or doc_id < 320"))
+    got = toxicity.score_toxicity(docs, model).where("toxicity >= 0.7").collect()
+    assert {r.doc_id for r in got} == {i for i in range(1000) if i // 10 % 5 == 0}
+
+
 def test_toxicity_without_labels_or_documents(rows):
     docs, labels = rows("doc_id long, text string", (1, "x")), rows("doc_id long, toxic int", (2, 1))
     assert toxicity.score_toxicity(docs, toxicity.train(docs, labels.limit(0))).first().toxicity < 0.5
