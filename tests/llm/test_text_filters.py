@@ -144,6 +144,14 @@ def test_license_notices(rows):
 
 
 def test_every_known_notice_has_a_cue(rows):
-    known = [(t,) for texts in license_scan.NOTICES.values() for t in texts]
+    known = [(form,) for texts in license_scan.NOTICES.values() for t in texts for form in license_scan.forms(t)]
     missed = rows("text string", *known).where("text not rlike '" + license_scan.CUES.replace("\\", "\\\\") + "'")
     assert [r.text for r in missed.collect()] == []
+
+
+def test_short_notices_without_the_word_license(rows):
+    docs = rows("doc_id long, text string", (1, "This page is available under CC BY-SA 4.0."),
+                (2, "Some words.\nDistributed under the GNU GPL v3."), (3, "Released under Apache-2.0."),
+                (4, "© 2024 Acme Inc."), (5, "Sie kam mit dem Hund und mit der Katze."), (6, "The software was granted a rest."))
+    got = {r.doc_id: r.license for r in license_scan.find_licenses(docs).collect()}
+    assert got == {1: "cc-by-sa", 2: "gpl", 3: "apache", 4: "unknown"}
