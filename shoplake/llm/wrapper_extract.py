@@ -30,15 +30,17 @@ from .common import bounded_batches, small_side, stored
 BLOCKS = frozenset("""
 address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre search section select
-summary table tbody td tfoot th thead title tr ul
+summary table tbody td tfoot th thead tr ul
 """.split())
 # Tags whose contents are no text of the page, and tags that end by themselves.
-HIDDEN = "script style template noscript iframe object svg math textarea head"
+HIDDEN = "script style template noscript iframe object svg math textarea title"
 # A new block of these kinds ends an open one of the kinds it can't be inside of.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table menu dir select".split())
 ASIDE = frozenset("nav header footer aside form menu dialog search select fieldset".split())
+# Blocks that hold the page or its article, whatever their class says.
+WHOLE = frozenset("html body main".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form".split())
 # Words in class and id attributes that tell a region's role.
 MARKS = frozenset("""
@@ -51,24 +53,31 @@ subscribe toolbar widget
 TEMPLATE_PAGES = 20
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + HIDDEN.replace(" ", "|") + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)\b[^>]*/>|<(" + HIDDEN.replace(" ", "|") + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S | re.I)
 _ROLE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 class Block:
-    """A block element: its label, whether its role sets it aside, its texts and its child blocks in order."""
+    """A block element: its label, whether its role sets it aside, its texts and its child blocks in order.
 
-    __slots__ = ("aside", "label", "parts", "tag")
+    ``unsure`` marks a role that wrappers of a whole page can seem to have: forms and class words.
+    """
+
+    __slots__ = ("aside", "label", "parts", "tag", "unsure")
 
     def __init__(self, tag: str, attributes: str = ""):
         words: list[str] = []
-        self.tag, self.aside = tag, tag in ASIDE
+        self.tag, self.aside, self.unsure = tag, tag in ASIDE, tag == "form"
         if attributes:
             for kind, *values in _ROLE.findall(attributes):
                 found = re.split(r"[^a-z]+", "".join(values).lower())
                 words += found
-                self.aside |= bool((ROLES if kind.lower() == "role" else MARKS).intersection(found))
+                if kind.lower() == "role":
+                    if ROLES.intersection(found):
+                        self.aside, self.unsure = True, False
+                elif not self.aside and tag not in WHOLE and MARKS.intersection(found):
+                    self.aside = self.unsure = True
         self.label = " ".join([tag, *sorted(set(filter(None, words)))])
         self.parts: list[str | Block] = []
 
@@ -179,13 +188,14 @@ def _constant(node: list) -> bool:
 def main_text(page: str, template: list | None) -> str:
     """The article of a page: its varying blocks outside set-aside regions, two line breaks between them."""
     root = parse(page)
+    _free_article(root)
     marked = _marked(root)
     # where whole articles repeat, as on mirrors, sameness tells nothing
     use = template is not None and template[1] >= TEMPLATE_PAGES and not _constant(template)
     out: list[str] = []
 
     def walk(block: Block, slots: list | None, inside: bool) -> None:
-        if block.aside or block.tag == "title":
+        if block.aside:
             return
         inside = inside or block.tag in ("article", "main")
         if slots is not None and slots[1] >= TEMPLATE_PAGES and _constant(slots) and block.tag != "h1":
@@ -215,6 +225,45 @@ def _marked(block: Block) -> bool:
                for x in block.parts)
 
 
+def _free_article(root: Block) -> None:
+    """Keep blocks that only seem to be set aside, such as ``<div class="has-sidebar">`` around a whole article.
+
+    They hold most of the page's text and its heading or article, and no article lies outside of them.
+    """
+    if _marked(root):
+        return
+    sizes: dict[int, tuple[int, bool]] = {}
+
+    def measure(block: Block) -> tuple[int, bool]:
+        size, article = 0, block.tag in ("h1", "main", "article")
+        for x in block.parts:
+            if isinstance(x, str):
+                size += len(x)
+            elif not x.aside or x.unsure:
+                n, holds = measure(x)
+                size += n
+                # articles with a class word of their own can be comments or teasers
+                article |= holds and not (x.tag == "article" and x.aside and not _has_heading(x))
+        sizes[id(block)] = size, article
+        return size, article
+
+    def free(block: Block) -> None:
+        for x in block.parts:
+            if isinstance(x, Block) and (not x.aside or x.unsure):
+                size, article = sizes[id(x)]
+                if x.aside and article and 2 * size > total:
+                    x.aside = False
+                if not x.aside:
+                    free(x)
+
+    total = measure(root)[0]
+    free(root)
+
+
+def _has_heading(block: Block) -> bool:
+    return any(isinstance(x, Block) and (x.tag == "h1" or _has_heading(x)) for x in block.parts)
+
+
 def host_of(url: str | Column) -> Column:
     url = F.col(url) if isinstance(url, str) else url
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))

@@ -112,6 +112,21 @@ def test_main_text_of_pages(rows):
     assert wrapper_extract.extract_text(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<html><body class='has-sidebar'>{}</body></html>", "<main id='no-sidebar'>{}</main>",
+    "<body><div class='has-sidebar'>{}</div></body>", "<div class='no-comments'><article>{}</article></div>",
+    "<article class='social-post'>{}</article>", "<form id='page'><div>{}</div></form>",
+    "<html><head><title>T</title><meta charset=utf-8><body>{}</body></html>", "<title>T</title><svg width='1'/>{}"])
+def test_articles_in_odd_wrappers_are_kept(page):
+    article = "<h1>Title</h1><p>A text of some length</p><div class='comments'><article class='comment'>Nice</article></div>"
+    assert wrapper_extract.main_text(page.format(article), None) == "Title\n\nA text of some length"
+
+
+def test_long_comments_stay_out():
+    comments = "<div class='comments'>" + "<article class='comment'><p>I think so too</p></article>" * 9 + "</div>"
+    assert wrapper_extract.main_text(f"<h1>Title</h1><p>Text</p>{comments}", None) == "Title\n\nText"
+
+
 def test_alignment_matches_the_most_nodes():
     def node(label, *children):
         return [label, 1, "", list(children)]
