@@ -30,14 +30,17 @@ def remainder(key: str | Column, n: int) -> Column:
     return (F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % n).cast("int")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write rows to a new folder of the shared directory and read them back.
 
+    With ``by`` the table is cut into folders by that column, so that a filter
+    on it reads only those that it names.
+
     Cuts the lineage: later steps, and retries after a lost executor, start
     from the written table instead of computing it again.
     """
     path = f"{shared_dir(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    (df.write.partitionBy(by) if by else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from shoplake.session import shared_dir
 
-from . import (bpe, decontaminate, exact_topk, language_id, license_scan, near_dup, toxicity, web_archive,
-               wrapper_extract)
+from . import (bpe, collocations, decontaminate, exact_topk, jaccard_join, language_id, license_scan, near_dup,
+               toxicity, web_archive, wrapper_extract)
 from .common import remainder
 
 
@@ -103,3 +103,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     return license_scan.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document by shared four-word sequences, with its number of them."""
+    return jaccard_join.similar_documents(_table(spark, data_dir, "documents"))
