@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,7 @@ SCALE = 2_000_000
 MOST_SLOTS = 1 << 26
 # Texts are counted in heaps of about this many bytes.
 HEAP_BYTES = 8 << 20
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 # A dot stands for all of .,;:!? and line breaks, so no word can be one.
 _BREAKS = bytes.maketrans(b",;:!?\n\r\v\f", b"." * 9)
 
@@ -51,19 +53,22 @@ class Phrases:
         self.lang = lang
         plain = b".".join(texts).lower().translate(_BREAKS).replace(b".", b" . ").strip()
         words = pc.ascii_split_whitespace(pa.array([plain], pa.large_string())).flatten().dictionary_encode()
-        self.words = words.dictionary.to_pylist()
+        self.words = words.dictionary.to_numpy(zero_copy_only=False)
         self.ids = words.indices.to_numpy()
-        seed = xxhash.xxh64_intdigest(lang)
-        hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.words], np.uint64)
-        inside = np.array([w not in ("", ".") for w in self.words], bool)
+        hashes = (hash_array(self.words, categorize=False) ^ np.uint64(xxhash.xxh64_intdigest(lang))) * _MIX
+        inside = (self.words != "") & (self.words != ".")
         self.hashes, self.inside = [hashes[self.ids]], [inside[self.ids]]
         for k in range(1, MAX_WORDS):  # no phrase goes over a break
             before, last = self.hashes[-1][:-1], self.hashes[0][k:]
-            self.hashes.append(before * np.uint64(0x9E3779B97F4A7C15) + last)
+            self.hashes.append(before * _MIX + last)
             self.inside.append(self.inside[-1][:-1] & self.inside[0][k:])
 
-    def text(self, start: int, length: int) -> str:
-        return " ".join([self.words[i] for i in self.ids[start:start + length]])
+    def texts(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The phrases of ``length`` words from these places on."""
+        out = self.words[self.ids[starts]]
+        for k in range(1, length):
+            out = out + " " + self.words[self.ids[starts + k]]
+        return out
 
 
 def _heaps(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
@@ -90,7 +95,7 @@ def shard_counts(texts: DataFrame, table: Callable[[], np.ndarray], step: int) -
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since = table()
         for heap in _heaps(batches):
-            for k in range(MAX_WORDS):
+            for k in range(MAX_WORDS - 1):  # nothing builds on the longest, which the closing scan counts
                 if k:
                     parts = _slots(heap.hashes[k - 1], since)
                     first, last = np.minimum(parts[:-1], parts[1:]), np.maximum(parts[:-1], parts[1:])
@@ -110,18 +115,22 @@ def exact_counts(texts: DataFrame, table: Callable[[], np.ndarray]) -> DataFrame
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since = table()
         for heap in _heaps(batches):
-            rows = [(None, 0, int(heap.inside[0].sum()))]
-            common = np.zeros(0, bool)
+            common = heap.inside[0]
+            phrases, lengths, counts = [[None]], [[0]], [[int(common.sum())]]
             for k in range(MAX_WORDS):
-                reached = _slots(heap.hashes[k], since) > 0
-                common = heap.inside[k] & reached & (common[:-1] & common[1:] if k else True)
+                common = common[:-1] & common[1:] & heap.inside[k] if k else common
+                if k < MAX_WORDS - 1:
+                    common = common & (_slots(heap.hashes[k], since) > 0)
                 where = np.flatnonzero(common)
-                _, at, counts = np.unique(heap.hashes[k][where], return_index=True, return_counts=True)
-                rows += [(heap.text(i, k + 1), k + 1, n) for i, n in zip(where[at].tolist(), counts.tolist())]
-            phrase, words, counts = zip(*rows)
-            yield pa.RecordBatch.from_arrays([pa.array([heap.lang] * len(rows)), pa.array(phrase, pa.string()),
-                                              pa.array(words, pa.int32()), pa.array(counts, pa.int64())],
-                                             ["lang", "phrase", "words", "count"])
+                _, at, found = np.unique(heap.hashes[k][where], return_index=True, return_counts=True)
+                phrases.append(heap.texts(where[at], k + 1))
+                lengths.append(np.full(len(at), k + 1))
+                counts.append(found)
+            phrases = pa.array(np.concatenate(phrases), pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([heap.lang]).take(pa.array(np.zeros(len(phrases), int))), phrases,
+                 pa.array(np.concatenate(lengths), pa.int32()), pa.array(np.concatenate(counts), pa.int64())],
+                ["lang", "phrase", "words", "count"])
 
     return (texts.mapInArrow(count, "lang string, phrase string, words int, count long")
             .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")))
@@ -135,14 +144,13 @@ def common_phrases(docs: DataFrame, text: str = "text", lang: str = "lang") -> D
     rows count each time. An empty table gives an empty result.
     """
     bounded_batches(docs.sparkSession)
-    texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"),
-                        (F.monotonically_increasing_id() % SHARDS).cast("int").alias("shard"))
-    texts = stored(texts, "shards", by="shard")
+    texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
+    shards = stored(texts.withColumn("shard", (F.monotonically_increasing_id() % SHARDS).cast("int")), "shards", by="shard")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     since = np.zeros(min(MOST_SLOTS, 1 << max(10, (size // 128).bit_length())), np.uint8)
     step = last = 0
-    while step < SHARDS or step < last + SHARDS:
-        shard = texts.where(F.col("shard") == step % SHARDS).select("lang", "text")
+    while step < max(SHARDS, min(last + SHARDS, SHARDS * (MAX_WORDS - 1))):
+        shard = shards.where(F.col("shard") == step % SHARDS).select("lang", "text")
         found = shard_counts(shard, shared(docs.sparkSession, since), step)
         slots = (found.where(F.col("count") >= -(-MIN_COUNT // SHARDS))
                  .select(F.col("phrase").bitwiseAND(F.lit(len(since) - 1)).cast("int").alias("slot")).distinct())
@@ -151,7 +159,7 @@ def common_phrases(docs: DataFrame, text: str = "text", lang: str = "lang") -> D
         new = slots[since[slots] == 0]
         if len(new):
             since[new], last = step, step
-    counts = exact_counts(texts.select("lang", "text"), shared(docs.sparkSession, since))
+    counts = exact_counts(texts, shared(docs.sparkSession, since))
     return stored(counts.where(F.col("phrase").isNull() | (F.col("count") >= MIN_COUNT)), "phrases")
 
 
