@@ -4,10 +4,11 @@ A document is the set of its distinct n-grams of ``SHINGLE_WORDS`` words. Two
 documents link if at least ``SIMILARITY`` per cent of the n-grams that either
 holds are in both; linked documents form groups.
 
-Of ``n`` n-grams a document can miss at most ``spare(n)`` in a partner. Put in
-one order for the whole corpus, rare n-grams first, two partners therefore
-meet among their first ``spare(n) + 1``. Only these prefixes are indexed, and
-most documents are done there, since nobody else has their rare n-grams.
+Of ``n`` n-grams a document can miss at most ``spare(n)`` in a partner. Most
+documents have more than that which no other one holds, and are done with a
+look at the n-grams of a part of all hashes. Put in one order for the whole
+corpus, rare n-grams first, two partners meet among their first
+``spare(n) + 1``. Only these prefixes are indexed.
 
 N-grams of widespread passages would bring together documents that have
 nothing else in common. Those in more documents than a bound of ``CLASSES``
@@ -38,6 +39,8 @@ SHINGLE_WORDS = 4
 SIMILARITY = 85
 # N-grams in more documents than the bound are indexed in combinations of that many.
 CLASSES = ((50, 2), (10_000, 3))
+# The first look takes the n-grams whose hashes lie in one of this many equal parts.
+HASH_PARTS = 4
 # Lists are compared in blocks of about this many n-grams.
 BLOCK_GRAMS = 1_000_000
 
@@ -62,20 +65,21 @@ def shingles(text: bytes, words_each: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(np.array([digest(joined[a:b - 1]) for a, b in zip([0, *ends], last)], np.uint64))
 
 
-def shingle_sets(text: str | Column) -> Column:
-    """``set_id``, ``n``, ``grams`` and the ``first`` of them for a text column (no words: a null ``set_id``).
+def shingle_sets(text: str | Column, whole: bool = True) -> Column:
+    """``set_id``, ``n`` and ``grams`` of a text column (no words: a null ``set_id``).
 
-    ``first`` is the prefix in hash order, empty if the set is too small to link with another one.
+    Unless ``whole``, ``grams`` are those in the first of ``HASH_PARTS`` parts of all hashes.
     """
     def run(texts: pa.Array) -> pa.Array:
         sets = [shingles(t) for t in text_bytes(texts)]
         ids = [np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())).astype(np.int64) if len(s) else None for s in sets]
-        first = [s[:spare(len(s)) + 1] if 100 * len(s) >= SIMILARITY * (len(s) + 1) else s[:0] for s in sets]
-        return pa.StructArray.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), _lists(sets), _lists(first)],
-            ["set_id", "n", "grams", "first"])
+        sizes = [len(s) for s in sets]
+        if not whole:
+            sets = [s[:np.searchsorted(s, np.uint64((1 << 64) // HASH_PARTS))] for s in sets]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), _lists(sets)],
+                                          ["set_id", "n", "grams"])
 
-    return F.arrow_udf(run, "set_id long, n long, grams array<long>, first array<long>").asNondeterministic()(text)
+    return F.arrow_udf(run, "set_id long, n long, grams array<long>").asNondeterministic()(text)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -140,18 +144,26 @@ def roots_among(grams: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.array(child, np.int64), np.array(root, np.int64)
 
 
-def set_links(sets: DataFrame) -> DataFrame:
-    """``(u, v)`` links that connect all different sets of enough similarity.
+def open_sets(sets: DataFrame) -> DataFrame:
+    """``(set_id, text_id)``, one row for each set that may link with a different one.
 
-    ``sets`` has the columns of :func:`shingle_sets`; rows may repeat.
+    ``sets`` has ``set_id``, ``n``, ``text_id`` and some ``grams``, chosen by hash. A set
+    with more than ``spare(n)`` of them to itself is out.
     """
-    first = sets.select("set_id", F.explode("first").alias("gram"))
-    met = stored(first.groupBy("gram").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-                 .where("a != b").select("gram"), "met")
-    open_ids = stored(first.join(small_side(met), "gram", "left_semi").select("set_id").distinct(), "open")
-    rest = stored(sets.select("set_id", "n", "grams").join(small_side(open_ids), "set_id", "left_semi")
-                  .dropDuplicates(["set_id"]), "sets")
+    alone = (sets.select("set_id", F.explode("grams").alias("gram")).groupBy("gram")
+             .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other")).where("set_id = other")
+             .groupBy("set_id").agg(F.count("*").alias("alone")))
+    each = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("n").alias("n"), F.min("text_id").alias("text_id"))
+    can_link = (F.floor(F.col("n") * (100 - SIMILARITY) / 100) >= F.coalesce("alone", F.lit(0))) & (
+        100 * F.col("n") >= SIMILARITY * (F.col("n") + 1))
+    return each.join(alone, "set_id", "left").where(can_link).select("set_id", "text_id")
+
 
+def set_links(rest: DataFrame) -> DataFrame:
+    """``(u, v)`` links that connect all different sets of enough similarity.
+
+    ``rest`` is a stored table with the columns of :func:`shingle_sets`, one row per set.
+    """
     held = rest.select("set_id", "n", F.explode("grams").alias("gram"))
     holders = stored(held.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1"), "holders")
     shared = (held.join(small_side(holders), "gram").groupBy("set_id", "n")
@@ -201,9 +213,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     result.
     """
     bounded_batches(docs.sparkSession)
-    sets = stored(docs.select(F.col(key).alias("key"), shingle_sets(text).alias("s")).select("key", "s.*"), "shingles")
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
+    sets = stored(texts.select("key", "text_id", shingle_sets("text", whole=False).alias("s"))
+                  .select("key", "text_id", "s.*"), "shingles")
+    rest = (texts.join(small_side(stored(open_sets(sets), "open")), "text_id", "left_semi").dropDuplicates(["text_id"])
+            .select(shingle_sets("text").alias("s")).select("s.*"))
     copies = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("key").alias("first"), F.count("*").alias("rows"))
-    linked = (connected_components(set_links(sets)).join(copies, F.col("node") == F.col("set_id"))
+    linked = (connected_components(set_links(stored(rest, "sets"))).join(copies, F.col("node") == F.col("set_id"))
               .select("set_id", "root", "first"))
     lowest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = (linked.join(lowest, "root").select("set_id", "component_id")
