@@ -40,7 +40,7 @@ LATIN_PIECES = (PIECES.replace(r"[^\s\p{L}\p{N}]", f"[^{_SPACE}{_LATIN['L']}{_LA
                 .replace(r"\p{L}", f"[{_LATIN['L']}]").replace(r"\p{N}", f"[{_LATIN['N']}]")
                 .replace(r"\S", f"[^{_SPACE}]").replace(r"\s", f"[{_SPACE}]"))
 # Pieces and token pairs that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -186,13 +186,17 @@ class BytePairCodec:
         return self.table[np.arange(size.sum()) + np.repeat(start - out, size)].tobytes()
 
 
-def encode_texts(docs: DataFrame, codec: BytePairCodec, text: str = "text", into: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, codec: BytePairCodec, text: str = "text", into: str = "ids",
+                 decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text in the binary column ``into``.
 
     Ids are packed as little-endian unsigned 32-bit integers, four bytes a
     token, ready for ``numpy.frombuffer``. Special tokens written in a text
     become their ids. Null texts are encoded as empty ones, which have no
     tokens. A column named ``into`` is replaced; an empty table stays empty.
+
+    With ``decoded`` the text that the ids stand for goes into that column, by
+    the same workers and without passing the ids on first.
     """
     bounded_batches(docs.sparkSession)
     codec_of = shared(docs.sparkSession, codec)
@@ -201,7 +205,15 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, text: str = "text", into
         encode = codec_of().encode
         return pa.array([encode(t or "") for t in texts.to_pylist()], pa.binary())
 
-    return docs.withColumn(into, F.arrow_udf(run, "binary").asNondeterministic()(text))
+    def both(texts: pa.Array) -> pa.Array:
+        ids, decode = run(texts), codec_of().decode
+        back = pa.array([decode(x).decode("utf-8", "replace") for x in ids.to_pylist()], pa.string())
+        return pa.StructArray.from_arrays([ids, back], ["ids", "text"])
+
+    if decoded is None:
+        return docs.withColumn(into, F.arrow_udf(run, "binary").asNondeterministic()(text))
+    coded = docs.withColumn(into, F.arrow_udf(both, "ids binary, text string").asNondeterministic()(text))
+    return coded.withColumns({decoded: F.col(into).text, into: F.col(into).ids})
 
 
 def decode_ids(docs: DataFrame, codec: BytePairCodec, ids: str = "ids", into: str = "decoded") -> DataFrame:

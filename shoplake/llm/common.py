@@ -44,19 +44,23 @@ def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class _ByValue:
+    """Pickles an object together with its class, and unpickles as the object itself."""
+
+    def __init__(self, thing: Any):
+        self.thing = thing
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.thing),)
+
+
 def shared(spark: SparkSession, thing: Any) -> Callable[[], Any]:
     """Broadcast an object with its class; the result returns it inside tasks.
 
-    A worker unpacks it once and keeps it, changes included, for its later tasks.
+    A worker keeps one copy, changes included, for its later tasks.
     """
-    packed = spark.sparkContext.broadcast(cloudpickle.dumps(thing))
-
-    def get() -> Any:
-        if not hasattr(packed, "unpacked"):
-            packed.unpacked = pickle.loads(packed.value)
-        return packed.unpacked
-
-    return get
+    packed = spark.sparkContext.broadcast(_ByValue(thing))
+    return lambda: packed.value
 
 
 def small_side(df: DataFrame, rows: int = 200_000) -> DataFrame:
