@@ -40,7 +40,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids and their number, with its text as the ids give it back."""
     codec = bpe.BytePairCodec(tokenizer_file())
-    coded = bpe.decode_ids(bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), codec), codec, into="text")
+    coded = bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), codec, decoded="text")
     return coded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
