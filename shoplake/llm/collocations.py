@@ -40,7 +40,7 @@ COVERED = 80
 SCALE = 2_000_000
 MOST_SLOTS = 1 << 26
 # Texts are counted in heaps of about this many bytes.
-HEAP_BYTES = 8 << 20
+HEAP_BYTES = 4 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # A dot stands for all of .,;:!? and line breaks, so no word can be one.
 _BREAKS = bytes.maketrans(b",;:!?\n\r\v\f", b"." * 9)
