@@ -63,6 +63,14 @@ class Lake:
                 found.append(int(m.group(1)))
         return sorted(found)
 
+    def names(self, layer: str) -> list[str]:
+        """The tables of a layer, committed or not."""
+        base = f"{self.root}/{layer}"
+        if not self._exists(base):
+            return []
+        fs, hpath, _ = self._fs(base)
+        return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
     # -- writers ---------------------------------------------------------------
     def overwrite(self, df: DataFrame, layer: str, name: str,
                   partition_by: list[str] | None = None) -> DataFrame:
