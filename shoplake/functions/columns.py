@@ -65,7 +65,7 @@ def safe_div(num: Column, den: Column) -> Column:
 def blank_to_unknown(c: Column | str) -> Column:
     """'Unknown' for null, empty or whitespace-only text; other text unchanged."""
     c = c if isinstance(c, Column) else F.col(c)
-    return F.when(c.isNull() | (F.trim(c) == ""), F.lit("Unknown")).otherwise(c)
+    return F.when(c.isNull() | (F.btrim(c, F.lit(" \t\n\r\f\v")) == ""), F.lit("Unknown")).otherwise(c)
 
 
 def attr_hash(*cols: Column | str) -> Column:

@@ -242,3 +242,31 @@ def alert_inventory_low(events: DataFrame) -> DataFrame:
     return (events.filter((F.col("event_type") == LOW) & lvl.isNotNull() & thr.isNotNull()
                           & (lvl <= thr))
             .select("msg_seq", "event_time", "product_id", "inventory_level", "threshold"))
+
+
+def minute_orders(events: DataFrame) -> DataFrame:
+    """Order events per minute, channel and country; redeliveries count."""
+    return (_typed(events, ORDER).groupBy(F.date_trunc("minute", "event_time").alias("minute"), "channel", "country")
+            .agg(F.count(F.lit(1)).alias("orders")))
+
+
+def channel_spikes(changed: DataFrame, minutes: DataFrame, length: int = 5, threshold: int = 200) -> DataFrame:
+    """Windows of ``length`` minutes in which one channel has at least ``threshold`` orders.
+
+    Only windows that hold a minute of ``changed`` are looked at; all of their
+    counts come from ``minutes``, so that late events correct earlier alerts.
+    A missing channel is one of its own.
+    """
+    def in_windows(rows: DataFrame, *columns: str) -> DataFrame:
+        first = F.col("minute") - F.expr(f"INTERVAL {length - 1} MINUTES")
+        return rows.select(F.explode(F.sequence(first, F.col("minute"), F.expr("INTERVAL 1 MINUTE"))).alias("window_start"), *columns)
+
+    counts = (in_windows(minutes, "channel", "country", "orders")
+              .join(in_windows(changed).distinct(), "window_start", "left_semi")
+              .groupBy("window_start", "channel", "country").agg(F.sum("orders").alias("orders")))
+    top = F.min_by(F.col("country"), F.when(F.col("country").isNotNull(), F.struct(-F.col("orders"), F.col("country"))))
+    channels = counts.groupBy("window_start", "channel").agg(F.sum("orders").alias("orders"), top.alias("top_country"))
+    everyone = channels.groupBy("window_start").agg(F.sum("orders").alias("all_orders"))
+    return (channels.filter(F.col("orders") >= threshold).join(everyone, "window_start")
+            .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {length} MINUTES")).alias("window_end"),
+                    "channel", "orders", "all_orders", "top_country"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shoplake.operators import realtime
 from shoplake.plans.context import Run
@@ -212,6 +214,34 @@ def alert_order_spike(spark: SparkSession, data_dir: str, window: str = "5 minut
                         realtime.alert_order_spike(events, window, threshold))
 
 
+CHANNEL_SPIKE_SCHEMA = ("window_start timestamp, window_end timestamp, channel string, orders bigint, all_orders bigint, "
+                        "top_country string")
+
+
+def alert_order_spike_by_channel(spark: SparkSession, data_dir: str, minutes: int = 5, threshold: int = 200,
+                                 processing_time: str | None = None, lateness: str | None = None) -> DataFrame | StreamingQuery:
+    """Windows in which one channel's orders reach ``threshold``, kept current by a stream over the second feed.
+
+    The stream counts orders per minute; each micro-batch then decides anew
+    about the windows it touched, and its rows replace earlier ones of the
+    same window and channel. With ``processing_time`` it runs on and the
+    running query is returned, otherwise the alerts after the feed's end.
+    ``lateness`` bounds the stream's state, and drops events that come later.
+    """
+    Run(spark, data_dir)
+    paths, name, keys = event_paths(spark, data_dir), f"channel_spikes_{minutes}m_{threshold}", ["window_start", "channel"]
+    events = parse_events(feed_stream(spark, data_dir, "peak_feed*.parquet"))
+    if lateness:
+        events, name = events.withWatermark("event_time", lateness), f"{name}_late{lateness.replace(' ', '')}"
+    alerts_of = sinks.Derived(paths.sink(name), keys, lambda batch, counts: realtime.channel_spikes(batch, counts, minutes, threshold))
+    query = sinks.start_update_sink(realtime.minute_orders(events), paths.sink(f"{name}_minutes"), paths.checkpoint(name),
+                                    ["minute", "channel", "country"], processing_time is None, processing_time, alerts_of)
+    if processing_time:
+        return query
+    query.awaitTermination()
+    return sinks.read_latest(spark, paths.sink(name), keys, StructType.fromDDL(CHANNEL_SPIKE_SCHEMA))
+
+
 def alert_inventory_low(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every qualifying low-stock event, streamed into the alert sink."""
     Run(spark, data_dir)
@@ -377,3 +407,12 @@ SELECT h.window_start, h.window_start + INTERVAL 5 MINUTE AS window_end, h.n AS
   (SELECT channel FROM w WHERE w.window_start = h.window_start AND channel IS NOT NULL GROUP BY channel ORDER BY count(*) DESC, channel LIMIT 1) AS top_channel,
   (SELECT country FROM w WHERE w.window_start = h.window_start AND country IS NOT NULL GROUP BY country ORDER BY count(*) DESC, country LIMIT 1) AS top_country
 FROM h"""
+_PEAK = f"({PARSED_EVENTS_SQL.replace('event_feed', 'peak_feed')})"
+ALERT_ORDER_SPIKE_BY_CHANNEL_SQL = f"""
+WITH w AS (SELECT date_trunc('minute', event_time) - INTERVAL (k) MINUTE AS window_start, channel, country FROM {_PEAK}, range(0, 5) t(k)
+           WHERE event_type = 'OrderCreated' AND event_time IS NOT NULL),
+c AS (SELECT window_start, channel, country, count(*) AS n FROM w GROUP BY ALL)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, channel, CAST(sum(n) AS BIGINT) AS orders,
+  (SELECT count(*) FROM w WHERE w.window_start = c.window_start) AS all_orders,
+  first(country ORDER BY n DESC, country) FILTER (WHERE country IS NOT NULL) AS top_country
+FROM c GROUP BY window_start, channel HAVING sum(n) >= 200"""

@@ -165,8 +165,8 @@ SILVER_RETURNS_SQL = (f"SELECT * EXCLUDE (quarantined), {RUN_TS_SQL} AS silver_i
 SILVER_INVENTORY_SQL = (f"SELECT * EXCLUDE (quarantined), {RUN_TS_SQL} AS silver_ingest_ts, "
                         f"quarantined FROM ({sqlparts.silver_sql('inventory')})")
 SILVER_CUSTOMERS_SQL = f"""
-SELECT *, CASE WHEN country IS NULL OR trim(country) = '' THEN 'Unknown' ELSE country END AS country_clean,
-       CASE WHEN segment IS NULL OR trim(segment) = '' THEN 'Unknown' ELSE segment END AS segment_clean,
+SELECT *, CASE WHEN country IS NULL OR trim(country, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN 'Unknown' ELSE country END AS country_clean,
+       CASE WHEN segment IS NULL OR trim(segment, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN 'Unknown' ELSE segment END AS segment_clean,
        {RUN_TS_SQL} AS silver_ingest_ts
 FROM ({sqlparts.latest_sql('customers', 'customer_id', keep_null_keys=False)})
 """
@@ -181,8 +181,8 @@ FROM ({SILVER_CUSTOMERS_SQL})
 CUSTOMER_HISTORY_CHANGES_SQL = """
 WITH states AS (
   SELECT DISTINCT customer_id,
-    CASE WHEN country IS NULL OR trim(country) = '' THEN 'Unknown' ELSE country END AS country,
-    CASE WHEN segment IS NULL OR trim(segment) = '' THEN 'Unknown' ELSE segment END AS segment,
+    CASE WHEN country IS NULL OR trim(country, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN 'Unknown' ELSE country END AS country,
+    CASE WHEN segment IS NULL OR trim(segment, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN 'Unknown' ELSE segment END AS segment,
     modified_ts FROM customers),
 hashed AS (SELECT *, sha256(country || '||' || segment) AS attr_hash FROM states),
 marked AS (SELECT *, lag(attr_hash) OVER (PARTITION BY customer_id ORDER BY modified_ts) AS prev

@@ -88,8 +88,8 @@ dim_product AS (
          reorder_level, status FROM clean_inventory),
 cust_states AS (
   SELECT DISTINCT customer_id,
-         CASE WHEN country IS NULL OR trim(country) = '' THEN 'Unknown' ELSE country END AS country,
-         CASE WHEN segment IS NULL OR trim(segment) = '' THEN 'Unknown' ELSE segment END AS segment,
+         CASE WHEN country IS NULL OR trim(country, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN 'Unknown' ELSE country END AS country,
+         CASE WHEN segment IS NULL OR trim(segment, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN 'Unknown' ELSE segment END AS segment,
          modified_ts FROM customers),
 cust_last AS (
   SELECT customer_id, arg_max(country, modified_ts) AS country,

@@ -7,7 +7,7 @@ import pytest
 from shoplake.session import build_session
 
 TABLES = ["customers", "inventory", "shop_orders", "order_items", "payments",
-          "product_returns", "event_feed", "access_grants"]
+          "product_returns", "event_feed", "peak_feed", "access_grants"]
 
 
 def data_root() -> str:
