@@ -27,7 +27,7 @@ FIRST_RUN = date(2025, 1, 31)
 LAST_RUN = date(2026, 12, 31)
 
 
-def table_metrics(df: DataFrame | None, table: str, key: str | list[str], ts_col: str,
+def table_metrics(df: DataFrame | None, table: str, key: str | list[str], ts_col: str | None,
                   run_id: str, run_ts: datetime, spark=None) -> DataFrame:
     """One metrics row for a table: rows, distinct keys (null counts as one
     value), duplicates, null keys and time range, all from one aggregate.
@@ -38,11 +38,12 @@ def table_metrics(df: DataFrame | None, table: str, key: str | list[str], ts_col
             [(run_id, run_ts, table, None, None, None, None, None, None, "skipped")],
             METRICS_SCHEMA)
     parts = [key] if isinstance(key, str) else key
+    ts = F.col(ts_col) if ts_col else F.lit(None).cast("timestamp")
     k = F.when(reduce(and_, [F.col(c).isNotNull() for c in parts]), F.struct(*parts))
     agg = df.agg(F.count(F.lit(1)).alias("row_count"),
                  F.countDistinct(k).alias("_dk"),
                  F.count_if(k.isNull()).alias("null_key_count"),
-                 F.min(ts_col).alias("min_ts"), F.max(ts_col).alias("max_ts"))
+                 F.min(ts).alias("min_ts"), F.max(ts).alias("max_ts"))
     distinct = (F.col("_dk") + F.when(F.col("null_key_count") > 0, 1).otherwise(0)).cast("long")
     return agg.select(
         F.lit(run_id).alias("run_id"), ts_lit(run_ts).alias("run_ts"), F.lit(table).alias("table_name"),

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.operators import history, silver, star
 from shoplake.operators.star import Star
 from shoplake.session import DEFAULT_RUN_TS, as_utc, use_utc
-from shoplake.sources.extracts import read_table
+from shoplake.sources.extracts import EXTRACT_KEYS, read_table
+from shoplake.sources.lake import Lake
 
 DEFAULT_TODAY = date(2027, 1, 1)
 
@@ -31,6 +32,23 @@ class Run:
         self.run_ts = as_utc(run_ts, DEFAULT_RUN_TS)
         self.today = today
         self.sources = sources or {}
+        self.lake: Lake | None = None
+
+    @classmethod
+    def collected(cls, spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None,
+                  today: date = DEFAULT_TODAY) -> "Run":
+        """A run over all states that the lake has taken in so far and those of the extracts.
+
+        Extracts may hold only what is new. Jobs that replace a stored table
+        start from here, so that they never lose what earlier loads brought.
+        """
+        run = cls(spark, data_dir, run_ts, today)
+        run.lake = Lake.for_source(spark, data_dir)
+        for table in EXTRACT_KEYS:
+            if run.lake.has_current("bronze", table):
+                new = run.extract(table)
+                run.sources[table] = new.unionByName(run.lake.read_current("bronze", table).select(*new.columns))
+        return run
 
     def extract(self, name: str) -> DataFrame:
         """An input table: a given frame (for example bronze) or the landed extract."""
@@ -65,7 +83,10 @@ class Run:
 
     @cached_property
     def customer_history(self) -> DataFrame:
-        return history.customer_history_changes(self.extract("customers"))
+        states = history.customer_states(self.extract("customers"))
+        if self.lake and self.lake.has_current("silver", "customer_states"):
+            states = states.unionByName(self.lake.read_current("silver", "customer_states"))
+        return history.versions_from_states(states)
 
     def clean(self, name: str) -> DataFrame:
         """The clean rows of a silver table."""
@@ -96,6 +117,8 @@ class Run:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
+        if self.lake:
+            return star.dim_customer(history.customers_current(self.customer_history))
         return star.dim_customer(history.current_versions(self.extract("customers")))
 
     @cached_property

@@ -24,7 +24,7 @@ def _publish(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> Da
 
 def dim_date(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Calendar from 30 days before the first sale to 30 days after the last."""
-    run = Run(spark, data_dir, today=today)
+    run = Run.collected(spark, data_dir, today=today)
     return _publish(spark, data_dir, run.dim_date, "dim_date")
 
 
@@ -35,34 +35,34 @@ def dim_date_fiscal(spark: SparkSession, data_dir: str, fiscal_start_month: int
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension from clean inventory, published to the warehouse."""
-    return _publish(spark, data_dir, Run(spark, data_dir).dim_product, "dim_product")
+    return _publish(spark, data_dir, Run.collected(spark, data_dir).dim_product, "dim_product")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer dimension of current versions, published to the warehouse."""
-    return _publish(spark, data_dir, Run(spark, data_dir).dim_customer, "dim_customer")
+    return _publish(spark, data_dir, Run.collected(spark, data_dir).dim_customer, "dim_customer")
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales fact at order-line grain: written to staging, then published."""
-    staged = Lake.for_source(spark, data_dir).overwrite(Run(spark, data_dir).fact_sales, "staging", "fact_sales")
+    staged = Lake.for_source(spark, data_dir).overwrite(Run.collected(spark, data_dir).fact_sales, "staging", "fact_sales")
     return _publish(spark, data_dir, staged, "fact_sales")
 
 
 def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment fact, published to the warehouse."""
-    return _publish(spark, data_dir, Run(spark, data_dir).fact_payments, "fact_payments")
+    return _publish(spark, data_dir, Run.collected(spark, data_dir).fact_payments, "fact_payments")
 
 
 def fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return fact with product from its order line, published to the warehouse."""
-    return _publish(spark, data_dir, Run(spark, data_dir).fact_returns, "fact_returns")
+    return _publish(spark, data_dir, Run.collected(spark, data_dir).fact_returns, "fact_returns")
 
 
 def published_star(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None,
                    today: date = DEFAULT_TODAY) -> star_ops.Star:
     """Write all six star tables and return them read back from the warehouse."""
-    run = Run(spark, data_dir, run_ts, today)
+    run = Run.collected(spark, data_dir, run_ts, today)
     tables = {name: _publish(spark, data_dir, getattr(run, name), name)
               for name in star_ops.WAREHOUSE_TABLES if name != "dim_date"}
     dates = _publish(spark, data_dir, star_ops.dim_date(tables["fact_sales"], today), "dim_date")

@@ -7,9 +7,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import monitoring, silver
+from shoplake.operators import history, monitoring, silver
 from shoplake.operators.dedup import latest_per_key, tag_quarantine
-from shoplake.plans import sqlparts
+from shoplake.plans import gold_jobs, silver_jobs, sqlparts
 from shoplake.plans.context import Run
 from shoplake.sources.extracts import EVENT_FEED, EXTRACT_KEYS, table_path
 from shoplake.sources.lake import Lake
@@ -65,6 +65,62 @@ def table_metrics_snapshot(spark: SparkSession, data_dir: str, run_id: str | Non
     return result
 
 
+# Stored tables of a refresh: name -> layer, table, clean rows only, key, time column
+STORED_TABLES = {
+    "silver_products_clean": ("silver", "inventory", True, "product_id", "silver_ingest_ts"),
+    "silver_orders_clean": ("silver", "orders", True, "order_id", "order_ts"),
+    "silver_order_items_clean": ("silver", "order_items", True, "order_item_id", "silver_ingest_ts"),
+    "silver_payments_clean": ("silver", "payments", True, "payment_id", "payment_ts"),
+    "silver_returns_clean": ("silver", "returns", True, "return_id", "return_ts"),
+    "silver_customers_current": ("silver", "customers_current", False, "customer_id", None),
+    "silver_customers_scd2": ("silver", "customer_history", False, ["customer_id", "effective_start_ts"], "effective_start_ts"),
+    "gold_fact_sales_staging": ("gold", "fact_sales", False, "order_item_id", "order_ts"),
+    "gold_fact_payments_staging": ("gold", "fact_payments", False, "payment_id", None),
+    "gold_fact_returns_staging": ("gold", "fact_returns", False, "return_id", None),
+}
+
+
+def lakehouse_health_check(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None,
+                           refresh: bool = True) -> DataFrame:
+    """Metrics of the ten stored silver and gold tables, with customers that have several current versions.
+
+    The tables are refreshed first unless ``refresh`` is off. A missing one is
+    noted as skipped, with null metrics. Rows join the metrics log, and the run
+    log gets a STARTED and a COMPLETED (or FAILED) row.
+    """
+    run = Run(spark, data_dir, run_ts)
+    lake = Lake.for_source(spark, data_dir)
+    if refresh:
+        silver_jobs.silver_refresh(spark, data_dir, run.run_ts)
+        for job in (gold_jobs.fact_sales, gold_jobs.fact_payments, gold_jobs.fact_returns):
+            job(spark, data_dir)
+    run_id = new_run_id(lake, "health", run.run_ts)
+
+    def log(status: str, message: str | None = None) -> None:
+        lake.append(monitoring.run_log_row(spark, run_id, PIPELINE, "health_check", datetime.now(timezone.utc), status, message),
+                    "logs", "run_log")
+
+    log("STARTED")
+    try:
+        rows = None
+        for name, (layer, table, clean, key, ts) in STORED_TABLES.items():
+            df = lake.read_current(layer, table) if lake.has_current(layer, table) else None
+            row = monitoring.table_metrics(silver.clean_rows(df) if clean and df is not None else df, name, key, ts, run_id, run.run_ts, spark)
+            rows = row if rows is None else rows.unionByName(row)
+        metrics = lake.append(rows, "logs", "table_metrics").filter(F.col("run_id") == run_id)
+        if lake.has_current("silver", "customer_history"):
+            several = history.current_version_duplicates(lake.read_current("silver", "customer_history")).count()
+        else:
+            several = None
+    except Exception as exc:
+        log("FAILED", str(exc))
+        raise
+    log("COMPLETED")
+    duplicates = F.when(F.col("table_name") == "silver_customers_scd2", F.lit(several).cast("long"))
+    return metrics.select("table_name", "run_ts", "row_count", "distinct_key_count", "duplicate_key_count", "null_key_count",
+                          "min_ts", "max_ts", duplicates.alias("current_duplicates"), "notes")
+
+
 def run_durations(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Runs the metrics job, then reports start, end, duration and final
     status per run and stage from the accumulated run log."""

@@ -76,9 +76,7 @@ def medallion_refresh(spark: SparkSession, data_dir: str, run_ts: datetime | str
             month_key = "date_key" if name.startswith("fact_") else None
             written[("gold", name)] = lake.publish(df, "gold", name, schema, required, month_key)
         facts = {n: written[("gold", n)] for n in published}
-        calendar = lake.overwrite(star_ops.dim_date(facts["fact_sales"], run0.today,
-                                                    facts["fact_returns"], facts["fact_payments"]),
-                                  "gold", "dim_date")
+        calendar = lake.overwrite(star_ops.dim_date(facts["fact_sales"], run0.today), "gold", "dim_date")
         written[("gold", "dim_date")] = calendar
         star = star_ops.Star(calendar, facts["dim_product"], facts["dim_customer"],
                              facts["fact_sales"], facts["fact_payments"], facts["fact_returns"])

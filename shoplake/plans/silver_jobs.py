@@ -39,7 +39,7 @@ def issue_row(stored: DataFrame, table: str, rule: str, run: Run) -> DataFrame:
 
 def _silver_job(table: str, attr: str, rule: str):
     def job(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
-        run = Run(spark, data_dir, run_ts)
+        run = Run.collected(spark, data_dir, run_ts)
         stored = write_silver(run, Lake.for_source(spark, data_dir), table, attr, rule)
         return stored.select(*getattr(run, attr).columns)
     return job
@@ -60,14 +60,14 @@ silver_returns.__doc__ = "Clean and quarantined returns (latest per return)."
 def silver_customers(spark: SparkSession, data_dir: str,
                      run_ts: datetime | str | None = None) -> DataFrame:
     """Latest state per customer with blank country and segment as 'Unknown'."""
-    run = Run(spark, data_dir, run_ts)
+    run = Run.collected(spark, data_dir, run_ts)
     return Lake.for_source(spark, data_dir).overwrite(run.silver_customers, "silver", "customers")
 
 
 def customer_history_rebuild(spark: SparkSession, data_dir: str,
                              run_ts: datetime | str | None = None) -> DataFrame:
     """Snapshot history: one open current version per customer, replaced each run."""
-    run = Run(spark, data_dir, run_ts)
+    run = Run.collected(spark, data_dir, run_ts)
     rebuilt = history.customer_history_rebuild(run.silver_customers, run.run_ts)
     return Lake.for_source(spark, data_dir).overwrite(rebuilt, "silver", "customer_history_snapshot")
 
@@ -88,19 +88,17 @@ def customer_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current customer versions of the type 2 history.
-
-    Only the last version start per customer is needed, so the history's
-    successor pass is skipped (the rows equal the history's current rows).
-    """
-    run = Run(spark, data_dir)
+    """Current customer versions of the stored type 2 history, brought up to date first."""
     return Lake.for_source(spark, data_dir).overwrite(
-        history.current_versions(run.extract("customers")), "silver", "customers_current")
+        history.customers_current(customer_history_changes(spark, data_dir)), "silver", "customers_current")
 
 
 def current_version_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with more than one current version (empty for a sound history)."""
-    return history.current_version_duplicates(Run(spark, data_dir).customer_history)
+    """Customers with more than one current version in the stored history (none, if it is sound)."""
+    lake = Lake.for_source(spark, data_dir)
+    if not lake.has_current("silver", "customer_history"):
+        customer_history_changes(spark, data_dir)
+    return history.current_version_duplicates(lake.read_current("silver", "customer_history"))
 
 
 def issue_log_rows(run: Run) -> DataFrame:
@@ -125,7 +123,7 @@ def dq_issue_log(spark: SparkSession, data_dir: str,
 def silver_refresh(spark: SparkSession, data_dir: str,
                    run_ts: datetime | str | None = None) -> DataFrame:
     """The whole silver run; returns one summary row per written table."""
-    run = Run(spark, data_dir, run_ts)
+    run = Run.collected(spark, data_dir, run_ts)
     lake = Lake.for_source(spark, data_dir)
     summary, issues = [], None
     for table, attr, rule in SILVER_TABLES:
