@@ -5,8 +5,9 @@ simple tree matching, the pairing of ordered children that matches the most
 nodes, and folded into one tree per host; repeated siblings share a slot. A
 slot whose text is the same on all pages belongs to the template, one whose
 text varies holds content. A page is aligned with its host's tree and keeps the
-varying slots, less the regions whose role is plain (menus, footers, adverts,
-forms, comments); where a page marks its article, only what lies inside it.
+varying slots and the constant lines among them, such as subheadings, less the
+regions whose role is plain (menus, footers, adverts, forms, comments). Where a
+page marks its article, it keeps the whole of it and nothing else.
 
 Every page takes part in its host's tree. Trees are folded within each task
 first and have the size of a template, not of the pages, so a host with a huge
@@ -50,7 +51,9 @@ promoted recommended related reply replies respond share sharing sidebar signup
 subscribe toolbar widget
 """.split())
 # Fewer pages than this can't show that a text belongs to the template.
-TEMPLATE_PAGES = 20
+TEMPLATE_PAGES = 3
+# Blocks nested deeper than this count as neighbours, much as browsers treat them.
+DEEPEST = 100
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?:svg|math)\b[^>]*/>|<(" + HIDDEN.replace(" ", "|") + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -118,6 +121,8 @@ def parse(page: str) -> Block:
                     del stack[depth:]
                 elif stack[depth].tag in SCOPES:
                     break
+        if len(stack) > DEEPEST:
+            stack.pop()
         block = Block(tag, m[4])
         stack[-1].parts.append(block)
         if tag != "hr":
@@ -145,14 +150,18 @@ def _folded(children: list[list]) -> list[list]:
     return out
 
 
-def align(a: list[list], b: list[list]) -> list[tuple[int, int]]:
-    """Simple tree matching: the pairs of ordered children under which the most nodes match."""
+def align(a: list[list], b: list[list], scores: dict[tuple[int, int], int] | None = None) -> list[tuple[int, int]]:
+    """Simple tree matching: the pairs of ordered children under which the most nodes match.
+
+    ``scores`` keeps the number of matches below each pair of nodes, so that none is worked out twice.
+    """
+    scores = {} if scores is None else scores
     if [x[0] for x in a] == [x[0] for x in b]:
         return [(i, i) for i in range(len(a))]
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, x in enumerate(a):
         for j, y in enumerate(b):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + _matched(x, y))
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + _matched(x, y, scores))
     pairs, i, j = [], len(a), len(b)
     while i and j:
         if best[i][j] == best[i - 1][j]:
@@ -165,17 +174,26 @@ def align(a: list[list], b: list[list]) -> list[tuple[int, int]]:
     return pairs[::-1]
 
 
-def _matched(a: list, b: list) -> int:
-    return 0 if a[0] != b[0] else 1 + sum(_matched(a[3][i], b[3][j]) for i, j in align(a[3], b[3]))
+def _matched(a: list, b: list, scores: dict[tuple[int, int], int]) -> int:
+    if a[0] != b[0]:
+        return 0
+    pair = id(a), id(b)
+    if pair not in scores:
+        scores[pair] = 1 + sum(_matched(a[3][i], b[3][j], scores) for i, j in align(a[3], b[3], scores))
+    return scores[pair]
 
 
-def merge(a: list, b: list) -> list:
-    """One template of two: aligned nodes become one, the others stay in their places."""
+def merge(a: list, b: list, scores: dict[tuple[int, int], int] | None = None) -> list:
+    """One template of two: aligned nodes become one, the others stay in their places. Equal ones count once."""
+    if scores is None:
+        if a[2:] == b[2:]:
+            return a if a[1] > b[1] else b
+        scores = {}
     children, i, j = [], 0, 0
-    for x, y in [*align(a[3], b[3]), (len(a[3]), len(b[3]))]:
+    for x, y in [*align(a[3], b[3], scores), (len(a[3]), len(b[3]))]:
         children += a[3][i:x] + b[3][j:y]
         if x < len(a[3]):
-            children.append(merge(a[3][x], b[3][y]))
+            children.append(merge(a[3][x], b[3][y], scores))
         i, j = x + 1, y + 1
     return [a[0], a[1] + b[1], a[2] if a[2] == b[2] else None, children]
 
@@ -198,8 +216,6 @@ def main_text(page: str, template: list | None) -> str:
         if block.aside:
             return
         inside = inside or block.tag in ("article", "main")
-        if slots is not None and slots[1] >= TEMPLATE_PAGES and _constant(slots) and block.tag != "h1":
-            return
         children = {}
         blocks = [x for x in block.parts if isinstance(x, Block)]
         if slots is not None and blocks:
@@ -210,12 +226,20 @@ def main_text(page: str, template: list | None) -> str:
                 runs.append(len(labels) - 1)
             found = dict((j, slots[3][i]) for i, j in align(slots[3], [[x, 1, None, []] for x in labels]))
             children = {id(x): found.get(r) for x, r in zip(blocks, runs)}
-        for x in block.parts:
+        same = [isinstance(x, Block) and (x.aside or not inside and fixed(x, children.get(id(x)))) for x in block.parts]
+        content = [i for i, fix in enumerate(same) if not fix]
+        for i, x in enumerate(block.parts):
             if isinstance(x, Block):
-                walk(x, children.get(id(x)), inside)
+                # a constant line between content, such as a subheading, belongs to it
+                line = not any(isinstance(y, Block) for y in x.parts)
+                if not same[i] or line and content and content[0] < i < content[-1]:
+                    walk(x, children.get(id(x)), inside)
             elif inside or not marked:
                 out.append(x)
 
+    def fixed(block: Block, slots: list | None) -> bool:
+        return slots is not None and slots[1] >= TEMPLATE_PAGES and _constant(slots) and block.tag != "h1"
+
     walk(root, template if use else None, False)
     return "\n\n".join(out)
 
@@ -301,7 +325,10 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", into: s
     Null pages are empty; pages without a URL share a template of their own. A
     column named ``into`` is replaced; an empty table stays empty.
     """
-    templates = induce_templates(pages, url, page).select(F.col("host").alias("_host"), F.col("template").alias("_template"))
+    host, template = "_host", "_template"
+    while {host, template} & set(pages.columns):
+        host, template = f"_{host}", f"_{template}"
+    templates = induce_templates(pages, url, page).select(F.col("host").alias(host), F.col("template").alias(template))
     known: dict[str, list] = {}
 
     def run(texts: pa.Array, trees: pa.Array) -> pa.Array:
@@ -314,6 +341,6 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", into: s
             out.append(main_text(text or "", known.get(tree)))
         return pa.array(out, pa.string())
 
-    joined = pages.join(small_side(templates, 20_000), host_of(url) == F.col("_host"), "left")
-    return (joined.withColumn(into, F.arrow_udf(run, "string").asNondeterministic()(page, "_template"))
-            .drop("_host", "_template"))
+    joined = pages.join(small_side(templates, 20_000), host_of(url) == F.col(host), "left")
+    return (joined.withColumn(into, F.arrow_udf(run, "string").asNondeterministic()(page, template))
+            .drop(host, template))

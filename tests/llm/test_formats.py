@@ -29,6 +29,8 @@ def test_tokens_match_the_tokenizers_library(rows, vocabulary):
     assert [np.frombuffer(r.ids, "<u4").tolist() for r in coded] == [e.ids for e in want]
     assert [r.decoded for r in coded] == [r.text or "" for r in coded]
     assert bpe.encode_texts(docs.limit(0), codec).count() == 0
+    both = bpe.encode_texts(docs, codec, decoded="text")
+    assert both.columns == docs.columns and [(r.ids, r.text) for r in both.collect()] == [(r.ids, r.decoded) for r in coded]
 
 
 def test_final_messages_follow_edits_and_regenerations(rows):
@@ -134,3 +136,23 @@ def test_alignment_matches_the_most_nodes():
     a = [node("p"), node("div", node("x"), node("y")), node("ul")]
     b = [node("div"), node("p"), node("div", node("x"), node("y")), node("p"), node("ul")]
     assert wrapper_extract.align(a, b) == [(0, 1), (1, 2), (2, 4)]
+
+
+RECIPE = ("<body><div class='top'>The Kitchen Site</div><h1>{0}</h1><h2>Ingredients</h2><p>{0} flour</p><h2>Method</h2>"
+          "<p>Mix {0}</p><div>All rights reserved</div></body>")
+
+
+@pytest.mark.parametrize("pages", [3, 25])
+def test_constant_subheadings_stay_on_small_and_large_hosts(rows, pages):
+    table = rows("url string, html string, _host string", *[(f"http://a.b/{i}", RECIPE.format(f"dish {i}"), "kept") for i in range(pages)])
+    for r in wrapper_extract.extract_text(table).collect():
+        dish = f"dish {r.url[11:]}"
+        assert r.text.split("\n\n") == [dish, "Ingredients", f"{dish} flour", "Method", f"Mix {dish}"] and r._host == "kept"
+
+
+def test_deep_pages_lose_nothing_and_end():
+    page = "<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after</p>"
+    assert wrapper_extract.main_text(page, wrapper_extract._as_template(wrapper_extract.parse(page))) == "deep\n\nafter"
+    a, b = ("".join(f"<div><{x}>{i}</{x}><div>" for i in range(40)) for x in ("p", "h2"))  # siblings differ at 40 levels
+    merged = wrapper_extract.merge(*[wrapper_extract._as_template(wrapper_extract.parse(x)) for x in (a, b)])
+    assert merged[1] == 2
