@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import date_from_key, date_lit, date_key, growth, null_if_zero, safe_div
 from shoplake.operators.ordering import rank_desc
-from shoplake.operators.star import Star
-from shoplake.operators.views import MONEY, calendar_join, with_calendar
+from shoplake.operators.star import Star, daily_calendar
+from shoplake.operators.views import MONEY, with_calendar
+
+DEFAULT_TODAY = date(2027, 1, 1)
 
 
 def _daily_sales(fact_sales: DataFrame) -> DataFrame:
@@ -27,12 +29,17 @@ def _daily_sales(fact_sales: DataFrame) -> DataFrame:
         F.sum("quantity").alias("units"))
 
 
-def _monthly(df: DataFrame, dim_date: DataFrame, aggs) -> DataFrame:
-    return calendar_join(df, dim_date).groupBy("year", "month").agg(*aggs)
+def _monthly(star: Star, daily: DataFrame, *aggs: F.Column, sold: str = "orders") -> DataFrame:
+    """Totals of every calendar month; the calendar's span comes from the daily totals themselves."""
+    return daily_calendar(daily, sold, getattr(star, "today", DEFAULT_TODAY)).groupBy("year", "month").agg(*aggs)
 
 
-def _calendar_months(dim_date: DataFrame) -> DataFrame:
-    return dim_date.select("year", "month").distinct()
+def _stacked(*facts: DataFrame) -> DataFrame:
+    """Daily totals of several facts side by side, one row per day."""
+    rows = facts[0]
+    for fact in facts[1:]:
+        rows = rows.unionByName(fact, allowMissingColumns=True)
+    return rows.groupBy("date_key").agg(*[F.sum(c).alias(c) for c in rows.columns if c != "date_key"])
 
 
 def sales_kpis(star: Star) -> DataFrame:
@@ -46,9 +53,7 @@ def sales_kpis(star: Star) -> DataFrame:
 def sales_to_date(star: Star) -> DataFrame:
     """Month-to-date and year-to-date sales and month-to-date orders for every
     calendar day; days without sales carry the running totals forward."""
-    daily = _daily_sales(star.fact_sales)
-    days = star.dim_date.select("date_key", "full_date", "year", "month").join(
-        daily, "date_key", "left")
+    days = daily_calendar(_daily_sales(star.fact_sales), "orders", getattr(star, "today", DEFAULT_TODAY))
     upto = Window.unboundedPreceding
     mtd = Window.partitionBy("year", "month").orderBy("full_date").rowsBetween(upto, 0)
     ytd = Window.partitionBy("year").orderBy("full_date").rowsBetween(upto, 0)
@@ -59,18 +64,17 @@ def sales_to_date(star: Star) -> DataFrame:
         F.sum("orders").over(mtd).cast("long").alias("orders_mtd"))
 
 
-def _with_prior_year(monthly: DataFrame, months: DataFrame, cols: list[str]) -> DataFrame:
+def _with_prior_year(monthly: DataFrame, cols: list[str]) -> DataFrame:
     prior = monthly.select((F.col("year") + 1).alias("year"), "month",
                            *[F.col(c).alias(c + "_prior_year") for c in cols])
-    return months.join(monthly, ["year", "month"], "left").join(prior, ["year", "month"], "left")
+    return monthly.join(prior, ["year", "month"], "left")
 
 
 def sales_year_over_year(star: Star) -> DataFrame:
     """Monthly sales and orders against the same month a year earlier."""
-    daily = _daily_sales(star.fact_sales)
-    monthly = with_calendar(daily).groupBy("year", "month").agg(
-        F.sum("sales").cast(MONEY).alias("sales"), F.sum("orders").alias("orders"))
-    both = _with_prior_year(monthly, _calendar_months(star.dim_date), ["sales", "orders"])
+    monthly = _monthly(star, _daily_sales(star.fact_sales), F.sum("sales").cast(MONEY).alias("sales"),
+                       F.sum("orders").alias("orders"))
+    both = _with_prior_year(monthly, ["sales", "orders"])
     return both.select(
         "year", "month", "sales", "sales_prior_year",
         growth(F.col("sales"), F.col("sales_prior_year")).alias("sales_yoy_pct"),
@@ -79,21 +83,21 @@ def sales_year_over_year(star: Star) -> DataFrame:
         growth(F.col("orders"), F.col("orders_prior_year")).alias("orders_yoy_pct"))
 
 
-def _monthly_net(star: Star) -> DataFrame:
-    sales = (with_calendar(star.fact_sales.select("date_key", "sales_amount")).groupBy("year", "month")
-             .agg(F.sum("sales_amount").alias("sales")))
-    refunds = _monthly(star.fact_returns.select("date_key", "refund_amount"), star.dim_date,
-                       [F.sum("refund_amount").alias("refunds")])
-    both = sales.join(refunds, ["year", "month"], "full_outer")
-    net = F.when(F.col("sales").isNull() & F.col("refunds").isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col("sales"), F.lit(0)) - F.coalesce(F.col("refunds"), F.lit(0)))
-    return both.select("year", "month", net.cast("decimal(29,2)").alias("net_sales"))
+def _daily_refunds(star: Star) -> DataFrame:
+    return star.fact_returns.groupBy("date_key").agg(F.sum("refund_amount").alias("refunds"))
+
+
+def _daily_amounts(star: Star) -> DataFrame:
+    return star.fact_sales.groupBy("date_key").agg(F.sum("sales_amount").alias("sales"), F.count(F.lit(1)).alias("orders"))
 
 
 def net_sales_year_over_year(star: Star) -> DataFrame:
     """Monthly net sales (sales by order date less refunds by return date)
     against the same month a year earlier."""
-    both = _with_prior_year(_monthly_net(star), _calendar_months(star.dim_date), ["net_sales"])
+    net = F.when(F.sum("sales").isNull() & F.sum("refunds").isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.sum("sales"), F.lit(0)) - F.coalesce(F.sum("refunds"), F.lit(0)))
+    monthly = _monthly(star, _stacked(_daily_amounts(star), _daily_refunds(star)), net.cast("decimal(29,2)").alias("net_sales"))
+    both = _with_prior_year(monthly, ["net_sales"])
     return both.select("year", "month", "net_sales", "net_sales_prior_year",
                        growth(F.col("net_sales"), F.col("net_sales_prior_year"))
                        .alias("net_sales_yoy_pct"))
@@ -236,19 +240,12 @@ def daily_pulse(star: Star, as_of: date | str = date(2026, 12, 20)) -> DataFrame
 
 def exec_health(star: Star) -> DataFrame:
     """Monthly health score from payment success and refund share, with flags."""
-    months = _calendar_months(star.dim_date)
-    pays = _monthly(star.fact_payments.select("date_key", "payment_status"), star.dim_date, [
-        F.count(F.lit(1)).alias("payments"),
-        F.count_if(F.col("payment_status") == "Success").alias("successes")])
-    sales = (with_calendar(star.fact_sales.select("date_key", "sales_amount")).groupBy("year", "month")
-             .agg(F.sum("sales_amount").alias("sales")))
-    refunds = _monthly(star.fact_returns.select("date_key", "refund_amount"), star.dim_date,
-                       [F.sum("refund_amount").alias("refunds")])
-    m = (months.join(pays, ["year", "month"], "left").join(sales, ["year", "month"], "left")
-         .join(refunds, ["year", "month"], "left"))
-    rate = safe_div(F.col("successes"), F.col("payments"))
-    share = safe_div(F.col("refunds"), F.col("sales"))
-    scored = m.select("year", "month", rate.alias("success_rate"), share.alias("refund_share"))
+    pays = star.fact_payments.groupBy("date_key").agg(
+        F.count(F.lit(1)).alias("payments"), F.count_if(F.col("payment_status") == "Success").alias("successes"))
+    rate = safe_div(F.sum("successes"), F.sum("payments"))
+    share = safe_div(F.sum("refunds"), F.sum("sales"))
+    scored = _monthly(star, _stacked(_daily_amounts(star), _daily_refunds(star), pays),
+                      rate.alias("success_rate"), share.alias("refund_share"))
     score = F.round(F.lit(100.0) * (F.lit(0.6) * F.col("success_rate") + F.lit(0.4)
                                     * (F.lit(1.0) - F.coalesce(F.col("refund_share"), F.lit(0.0)))), 1)
     return scored.select(
@@ -263,12 +260,13 @@ def customer_kpis(star: Star) -> DataFrame:
     """Monthly repeat customers (2+ distinct orders in the month) and their
     rate against all current customers."""
     total = star.dim_customer.agg(F.count(F.lit(1)).alias("total_customers"))
-    per_customer = (with_calendar(star.fact_sales.select("date_key", "customer_id", "order_id"))
-                    .groupBy("year", "month", "customer_id")
-                    .agg(F.countDistinct("order_id").alias("orders")))
-    repeat = (per_customer.filter(F.col("orders") >= 2).groupBy("year", "month")
-              .agg(F.count(F.lit(1)).alias("repeat_customers")))
-    m = (_calendar_months(star.dim_date).join(repeat, ["year", "month"], "left")
+    per_customer = (star.fact_sales.groupBy((F.col("date_key") / 100).cast("int").alias("month_key"), "customer_id")
+                    .agg(F.countDistinct("order_id").alias("orders"), F.min("date_key").alias("a"), F.max("date_key").alias("b")))
+    repeat = per_customer.groupBy("month_key").agg(F.count_if(F.col("orders") >= 2).alias("n"), F.min("a").alias("a"), F.max("b").alias("b"))
+    # on the month's first day with sales; its last one only marks the calendar's span
+    days = repeat.select(F.inline(F.array(F.struct(F.col("a").alias("date_key"), F.col("n").alias("repeat_customers")),
+                                          F.struct(F.col("b").alias("date_key"), F.lit(0).cast("long").alias("repeat_customers")))))
+    m = (_monthly(star, _stacked(days), F.sum("repeat_customers").alias("repeat_customers"), sold="repeat_customers")
          .withColumn("_one", F.lit(1))
          .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one"))
     return m.select("year", "month", "total_customers",

@@ -81,36 +81,3 @@ def dense_row_numbers(df: DataFrame, key: str, out: str = "row_num") -> DataFram
     ids = df.select(key).filter(F.col(key).isNotNull()).distinct().withColumn("_w", F.lit(1))
     numbered = prefix_weight(ids, key, "_w", descending=False)
     return numbered.select(key, (F.col("_before") + 1).alias(out))
-
-
-def keyed_neighbour(df: DataFrame, key: str, order: list[str], values: list[str],
-                    direction: str, bucket: F.Column, prefix: str) -> DataFrame:
-    """Values of the previous (``direction="prev"``) or next row of the same key.
-
-    Rows are ordered by ``order`` (unique within a key). Windows run per
-    (key, bucket) -- for example per day -- and the first or last row of a
-    bucket takes its neighbour from the nearest non-empty bucket, found by a
-    window over one key's bucket summaries (bounded by the time span, not by
-    the number of rows), so a key with a huge share of rows is still spread
-    over many tasks.
-    """
-    ordered = [F.col(c) for c in order]
-    within = Window.partitionBy(key, "_bucket").orderBy(*ordered)
-    shift = F.lag if direction == "prev" else F.lead
-    tagged = (df.withColumn("_bucket", bucket)
-              .withColumn("_edge", (F.row_number().over(within) == 1) if direction == "prev"
-                          else (F.row_number().over(Window.partitionBy(key, "_bucket")
-                                                    .orderBy(*[c.desc() for c in ordered])) == 1)))
-    for v in values:
-        tagged = tagged.withColumn(prefix + v, shift(v).over(within))
-    pick = F.max_by if direction == "prev" else F.min_by
-    summary = tagged.groupBy(key, "_bucket").agg(
-        *[pick(F.col(v), F.struct(*ordered)).alias("_s_" + v) for v in values])
-    across = Window.partitionBy(key).orderBy("_bucket")
-    carried = summary.select(key, "_bucket", *[shift("_s_" + v).over(across).alias("_c_" + v)
-                                                for v in values])
-    joined = tagged.join(carried, [key, "_bucket"], "left")
-    for v in values:
-        joined = joined.withColumn(prefix + v, F.when(F.col("_edge"), F.col("_c_" + v))
-                                   .otherwise(F.col(prefix + v)))
-    return joined.drop("_bucket", "_edge", *["_c_" + v for v in values])

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import date_key, date_lit, utc_date, week_of_year
+from shoplake.functions.columns import date_from_key, date_key, date_lit, utc_date, week_of_year
 
 # Published warehouse tables: declared schema and the columns that must be set.
 WAREHOUSE_TABLES = {
@@ -116,6 +116,31 @@ def calendar(start: F.Column, end: F.Column, spark_df: DataFrame) -> DataFrame:
                        *[c.alias(name) for name, c in calendar_columns(d).items()])
 
 
+def _span_ends(today: date | str) -> tuple[F.Column, F.Column]:
+    """First and last calendar day for the date keys ``lo`` and ``hi`` of the first and last sale."""
+    t = date_lit(today)
+    start = F.when(F.col("lo").isNull(), F.add_months(t, -12)).otherwise(F.date_sub(date_from_key("lo"), 30))
+    end = F.when(F.col("hi").isNull(), F.date_add(t, 30)).otherwise(F.date_add(date_from_key("hi"), 30))
+    return start, end
+
+
+def daily_calendar(daily: DataFrame, sold: str, today: date | str = date(2027, 1, 1)) -> DataFrame:
+    """The calendar with each day's totals from ``daily`` (one row per ``date_key``), null on other days.
+
+    The span follows the days on which ``sold`` is not null; totals of days
+    outside it drop out. Both come from one pass over ``daily``: its rows, no
+    more than there are days, are gathered into one and dealt to the calendar.
+    """
+    day = F.when(F.col(sold).isNotNull(), F.col("date_key"))
+    entry = F.struct(date_from_key("date_key"), F.struct(*[c for c in daily.columns if c != "date_key"]))
+    one = daily.agg(F.min(day).alias("lo"), F.max(day).alias("hi"), F.map_from_entries(F.collect_list(entry)).alias("totals"))
+    days = F.transform(F.sequence(*_span_ends(today), F.expr("interval 1 day")),
+                       lambda d: F.struct(d.alias("date"), F.try_element_at("totals", d).alias("totals")))
+    d = F.col("day.date")
+    return one.select(F.explode(days).alias("day")).select(
+        date_key(d).alias("date_key"), *[c.alias(name) for name, c in calendar_columns(d).items()], "day.totals.*")
+
+
 def dim_date(fact_sales_df: DataFrame, today: date | str = date(2027, 1, 1),
              *extra_dates: DataFrame) -> DataFrame:
     """Every day from the first sale date - 30 to the last + 30, inclusive.
@@ -129,13 +154,7 @@ def dim_date(fact_sales_df: DataFrame, today: date | str = date(2027, 1, 1),
     for extra in extra_dates:
         keys = keys.unionByName(extra.select("date_key"))
     span = keys.agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi"))
-    t = date_lit(today)
-    lo_date = F.make_date((F.col("lo") / 10000).cast("int"), (F.col("lo") / 100).cast("int") % 100,
-                          F.col("lo") % 100)
-    hi_date = F.make_date((F.col("hi") / 10000).cast("int"), (F.col("hi") / 100).cast("int") % 100,
-                          F.col("hi") % 100)
-    start = F.when(F.col("lo").isNull(), F.add_months(t, -12)).otherwise(F.date_sub(lo_date, 30))
-    end = F.when(F.col("hi").isNull(), F.date_add(t, 30)).otherwise(F.date_add(hi_date, 30))
+    start, end = _span_ends(today)
     return calendar(start, end, span)
 
 

@@ -288,20 +288,6 @@ def test_cooldown_chain_matches_brute_force_on_dense_and_sparse_products(spark):
     assert got == cooldown_reference(micros, 600_000_000)
 
 
-def test_keyed_neighbour_equals_plain_window_on_a_hot_key(spark):
-    from pyspark.sql import Window
-    from shoplake.operators.ordering import keyed_neighbour
-    rows = [(1 if i % 3 else 2, datetime(2025, 1, 1, tzinfo=timezone.utc) + timedelta(hours=7 * i), i)
-            for i in range(300)]
-    df = spark.createDataFrame(rows, "k long, ts timestamp, v long")
-    w = Window.partitionBy("k").orderBy("ts")
-    plain = df.select("k", "ts", F.lag("v").over(w).alias("p"), F.lead("v").over(w).alias("n"))
-    prev = keyed_neighbour(df, "k", ["ts"], ["v"], "prev", F.to_date("ts"), "_p_")
-    both = keyed_neighbour(prev, "k", ["ts"], ["v"], "next", F.to_date("ts"), "_n_")
-    got = sorted(map(tuple, both.select("k", "ts", "_p_v", "_n_v").collect()))
-    assert got == sorted(map(tuple, plain.collect()))
-
-
 def test_kpi_slicer_only_restricts_related_facts(spark):
     from shoplake.operators.kpi import kpi_table
     s = _star(spark, [dict(order_id=1, ts=ts(1), amount=100, channel="Web"),

@@ -80,3 +80,12 @@ def test_single_partition_exchanges_only_follow_partial_aggregates(spark, sf_dir
                                      "TakeOrdered")), (job.__name__, child)
     assert not any(k in "\n".join(lines) for k in ("ArrowEvalPython", "BatchEvalPython",
                                                    "FlatMapGroupsInPandas"))
+
+
+@pytest.mark.parametrize("job", [measure_jobs.sales_to_date, measure_jobs.sales_year_over_year, measure_jobs.customer_kpis])
+def test_sales_are_joined_once_for_totals_and_calendar(spark, sf_dir, job):
+    df = job(spark, sf_dir)
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan" in line and "order_items.parquet" in line]
+    assert len(scans) == 1
