@@ -74,18 +74,23 @@ class BronzeLoader:
         self.lake.replace_version(self.spark.createDataFrame(rows, ingest.WATERMARK_SCHEMA),
                                   "control", "load_watermarks")
 
-    @staticmethod
-    def _newest(rows: DataFrame) -> datetime | None:
-        """Greatest ``modified_ts`` of some rows (one scalar); None when there are none."""
-        return _from_micros(rows.agg(F.unix_micros(F.max("modified_ts"))).first()[0])
-
-    def _land(self, table: str, batch_rows: DataFrame, run_ts: datetime, run_id: str,
+    def _extent(self, rows: DataFrame, table: str) -> tuple[datetime | None, list[int]]:
+        """Greatest ``modified_ts`` of some rows (None without rows) and the key blocks
+        they belong to, of which a table has a bounded number."""
+        newest, blocks = rows.agg(F.unix_micros(F.max("modified_ts")),
+                                  F.collect_set(self.lake.block_of(EXTRACT_KEYS[table]))).first()
+        return _from_micros(newest), blocks
+
+    def _land(self, table: str, batch_rows: DataFrame, blocks: list[int], run_ts: datetime, run_id: str,
               replace: bool) -> None:
         key = EXTRACT_KEYS[table]
         batch = ingest.bronze_batch(batch_rows, key, run_ts, run_id, SOURCE)
-        if not replace and self.lake.has_current("bronze", table):
-            batch = ingest.upsert(self.lake.read_current("bronze", table), batch, key)
-        self.lake.replace_version(batch, "bronze", table)
+        if not blocks:
+            self.lake.replace_version(batch, "bronze", table)
+        elif replace or not self.lake.has_current("bronze", table):
+            self.lake.replace_blocks(batch, "bronze", table, key)
+        else:
+            self.lake.update_blocks("bronze", table, key, blocks, lambda stored: ingest.upsert(stored, batch, key))
 
     def full_load(self, tables: list[str], run_ts: datetime, run_id: str) -> None:
         """Replace bronze tables (rows and schema) with the extracts' latest states."""
@@ -93,14 +98,16 @@ class BronzeLoader:
         moved = {}
         for t in tables:
             rows = read_table(self.spark, self.data_dir, t)
-            self._land(t, rows, run_ts, run_id, True)
-            moved[t] = self._newest(rows)
+            moved[t], blocks = self._extent(rows, t)
+            self._land(t, rows, blocks, run_ts, run_id, True)
         self._commit_marks(marks, moved, run_ts, replace=True)
 
     def incremental_load(self, tables: list[str], cut: datetime, run_ts: datetime,
                          run_id: str) -> dict[str, str]:
         """One scheduled run up to ``cut``: per table 'skipped' or 'merged'.
 
+        A merge rewrites only the blocks of keys that the batch has rows of.
+
         Bronze tables are committed before the watermarks, so a stop in
         between only makes the next run re-apply the same batch, which
         changes nothing.
@@ -112,11 +119,11 @@ class BronzeLoader:
             batch_rows = ingest.scan_incremental(rows, marks.get(table, (None, None))[0], cut)
             # modified_ts is always set, so the batch's newest time also says
             # whether the batch is empty: one small job instead of two
-            newest = self._newest(batch_rows)
+            newest, blocks = self._extent(batch_rows, table)
             if newest is None:
                 actions[table] = "skipped"
                 continue
-            self._land(table, batch_rows, run_ts, run_id, False)
+            self._land(table, batch_rows, blocks, run_ts, run_id, False)
             moved[table] = newest
             actions[table] = "merged"
         if moved:

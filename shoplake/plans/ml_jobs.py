@@ -52,7 +52,7 @@ def _fit_and_score(spark: SparkSession, data_dir: str, name: str, pipeline: Pipe
         # nothing to learn from yet: no model, and no scores
         return spark.createDataFrame([], f"{key} bigint, {out} double")
     model = pipeline.fit(known)
-    earlier = lake._versions("models", name, committed=False)
+    earlier = [number for number, _ in lake._folders("models", name, committed=False)]
     path = f"{lake.path('models', name)}/v={(earlier[-1] + 1) if earlier else 1:06d}"
     model.write().save(path)
     scored = PipelineModel.load(path).transform(features.filter(score))

@@ -6,27 +6,41 @@ committed version (one with a ``_SUCCESS`` marker). Nothing is deleted: a
 failed write leaves an uncommitted folder that readers skip, and a table may
 be replaced while it is an input of its own new contents (an upsert). Logs
 are appended. Everything lives under one root in the cluster's shared folder.
+
+Tables that loads update by key lie in blocks of neighbouring keys. An update
+is a folder ``u=<n>`` with the new contents of just the blocks it touches; a
+block's rows are those of its newest folder. Sources number their rows as they
+come, so a load touches the newest blocks and few others.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.session import shared_dir
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^([vu])=(\d+)$")
+_BLOCK = re.compile(r"^(block_\d+x\d+)=(-?\d+)$")
+BLOCK_KEYS = 1 << 20  # neighbouring keys that share a block
+BLOCKS = 4096  # keys start again from the first block after as many
+MAX_UPDATES = 100  # the update after these rewrites the table, so that readers list few folders
 
 
 class Lake:
     """Tables of one deployment, addressed by ``(layer, name)``."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, block_keys: int = BLOCK_KEYS):
         self.spark = spark
         self.root = (root or f"{shared_dir(spark)}/lake").rstrip("/")
+        self.block_keys = block_keys
+        # the name tells how keys were dealt, so a table written with other settings is never misread
+        self.block_column = f"block_{block_keys}x{BLOCKS}"
 
     @classmethod
     def for_source(cls, spark: SparkSession, data_dir: str) -> "Lake":
@@ -50,7 +64,8 @@ class Lake:
         fs, hpath, _ = self._fs(path)
         return bool(fs.exists(hpath))
 
-    def _versions(self, layer: str, name: str, committed: bool = True) -> list[int]:
+    def _folders(self, layer: str, name: str, committed: bool = True) -> list[tuple[int, str]]:
+        """``(number, path)`` of a table's versions and updates, oldest first."""
         base = self.path(layer, name)
         if not self._exists(base):
             return []
@@ -60,9 +75,26 @@ class Lake:
             m = _VERSION.match(status.getPath().getName())
             if m and (not committed or fs.exists(
                     jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-                found.append(int(m.group(1)))
+                found.append((int(m.group(2)), f"{base}/{m.group(0)}"))
         return sorted(found)
 
+    def _current(self, layer: str, name: str) -> list[str]:
+        """The newest version's folder and those of the updates since, oldest first."""
+        paths = [path for _, path in self._folders(layer, name)]
+        whole = [i for i, path in enumerate(paths) if "/v=" in path[-10:]]
+        return paths[whole[-1]:] if whole else []
+
+    def _blocks(self, folders: list[str]) -> dict[tuple[str, int], str]:
+        """Where the current rows of each block, named by its column and number, lie;
+        empty if the table isn't in blocks."""
+        found = {}
+        for folder in folders:
+            fs, hpath, _ = self._fs(folder)
+            for status in fs.listStatus(hpath):
+                if m := _BLOCK.match(status.getPath().getName()):
+                    found[m.group(1), int(m.group(2))] = f"{folder}/{m.group(0)}"
+        return found
+
     def names(self, layer: str) -> list[str]:
         """The tables of a layer, committed or not."""
         base = f"{self.root}/{layer}"
@@ -84,14 +116,20 @@ class Lake:
 
     def replace_version(self, df: DataFrame, layer: str, name: str,
                         partition_by: list[str] | None = None) -> DataFrame:
-        """Commit ``df`` as the next version of a table that ``df`` may read.
+        """Commit ``df`` as the next version of a table that ``df`` may read."""
+        self._commit(df, layer, name, "v", partition_by)
+        return self.read_current(layer, name, schema=df.schema)
+
+    def _commit(self, df: DataFrame, layer: str, name: str, kind: str,
+                partition_by: list[str] | None = None) -> None:
+        """Write the table's next folder.
 
         The number is above every existing folder, committed or not, and the
         write refuses an existing path, so no earlier files are touched.
         """
         for _ in range(8):
-            versions = self._versions(layer, name, committed=False)
-            folder = f"{self.path(layer, name)}/v={(versions[-1] + 1) if versions else 1:06d}"
+            taken = self._folders(layer, name, committed=False)
+            folder = f"{self.path(layer, name)}/{kind}={(taken[-1][0] + 1) if taken else 1:06d}"
             writer = df.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
@@ -104,7 +142,40 @@ class Lake:
                     raise
         else:
             raise RuntimeError(f"could not commit a new version of {layer}/{name}")
-        return self.read_current(layer, name, schema=df.schema)
+
+    def block_of(self, key: str) -> Column:
+        """The block of a whole-number key; rows without one share block -1."""
+        block = F.pmod(F.floor(F.col(key) / F.lit(self.block_keys)), F.lit(BLOCKS))
+        return F.coalesce(block, F.lit(-1)).cast("int")
+
+    def _write_blocks(self, df: DataFrame, layer: str, name: str, key: str, kind: str) -> None:
+        # gathers each block's rows in few files, and splits blocks that are large
+        dealt = df.withColumn(self.block_column, self.block_of(key)).hint("rebalance", self.block_column)
+        self._commit(dealt, layer, name, kind, [self.block_column])
+
+    def replace_blocks(self, df: DataFrame, layer: str, name: str, key: str) -> None:
+        """Commit ``df``, which has rows, as the table's next version, in blocks of keys."""
+        self._write_blocks(df, layer, name, key, "v")
+
+    def update_blocks(self, layer: str, name: str, key: str, touched: list[int],
+                      change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of the ``touched`` blocks by what ``change`` makes of them.
+
+        ``change`` may add columns (null in the other blocks) and rows of these
+        blocks, but not drop a column. The whole table is rewritten if it isn't
+        in such blocks yet, if a column changes its type, and after ``MAX_UPDATES``.
+        """
+        folders = self._current(layer, name)
+        blocks = self._blocks(folders)
+        stored = self.read_current(layer, name)
+        mine = [blocks[self.block_column, b] for b in touched if (self.block_column, b) in blocks]
+        changed = change(self.spark.read.schema(stored.schema).parquet(*mine) if mine else stored.limit(0))
+        types = {f.name: f.dataType for f in changed.schema}
+        dealt_alike = {column for column, _ in blocks} == {self.block_column}
+        if not dealt_alike or len(folders) > MAX_UPDATES or any(types[f.name] != f.dataType for f in stored.schema):
+            self._write_blocks(change(stored), layer, name, key, "v")
+        else:
+            self._write_blocks(changed, layer, name, key, "u")
 
     def publish(self, df: DataFrame, layer: str, name: str, target_schema: str,
                 required: list[str] | None = None, month_key: str | None = None) -> DataFrame:
@@ -118,7 +189,6 @@ class Lake:
         and sorted by that key inside each file, so date filters prune folders
         and row groups; the result read back has the declared columns only.
         """
-        from pyspark.sql import functions as F
         from pyspark.sql.types import _parse_datatype_string
 
         schema = _parse_datatype_string(target_schema)
@@ -158,11 +228,17 @@ class Lake:
         return reader.parquet(self.path(layer, name))
 
     def has_current(self, layer: str, name: str) -> bool:
-        return bool(self._versions(layer, name))
+        return bool(self._current(layer, name))
 
     def read_current(self, layer: str, name: str, schema=None) -> DataFrame:
-        versions = self._versions(layer, name)
-        if not versions:
+        """The table's current rows; of a table in blocks, each block's newest ones."""
+        folders = self._current(layer, name)
+        if not folders:
             raise FileNotFoundError(f"no committed version of {layer}/{name}")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.path(layer, name)}/v={versions[-1]:06d}")
+        # updates only ever add columns, so the newest folder has them all
+        newest = reader.parquet(folders[-1])
+        newest = newest.drop(*[c for c in newest.columns if _BLOCK.match(f"{c}=0")])
+        if len(folders) == 1:
+            return newest
+        return self.spark.read.schema(newest.schema).parquet(*self._blocks(folders).values())

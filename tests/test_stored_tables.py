@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators import baskets, realtime, star
-from shoplake.plans import gold_jobs, incremental_jobs, monitoring_jobs, realtime_jobs, refresh_jobs, silver_jobs
+from shoplake.plans import gold_jobs, incremental_jobs, ingest_jobs, monitoring_jobs, realtime_jobs, refresh_jobs, silver_jobs
 from shoplake.plans.context import Run
 from shoplake.sources.lake import Lake
+from tests.rows import frame, ts
 from tests.test_refresh import folder, replace, rows, split
 
 
@@ -126,3 +127,50 @@ def test_channel_spikes_by_hand(spark):
     got = {((r.window_start.astimezone(timezone.utc) - at) / timedelta(minutes=1), r.channel): (r.orders, r.all_orders, r.top_country)
            for r in realtime.channel_spikes(minutes, minutes, 5, 7).collect()}
     assert got == {(0, "Web"): (7, 14, "UK")} | {(m, None): (7, {-2: 9, -1: 9, 0: 14, 1: 13, 2: 13}[m], None) for m in range(-2, 3)}
+
+
+def files_of(df):
+    return set(df.inputFiles())
+
+
+def test_a_load_rewrites_only_the_key_blocks_it_touches(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), block_keys=100)
+    loader = ingest_jobs.BronzeLoader(spark, str(tmp_path), lake)
+
+    def load(*orders):
+        frame(spark, "shop_orders", [dict(order_id=k, modified_ts=ts(day), channel=c) for k, day, c in orders]).write.parquet(
+            str(tmp_path / "shop_orders.parquet"), mode="overwrite")
+        loader.incremental_load(["shop_orders"], ts(31), ts(31), f"run-{orders[0][1]}")
+        return lake.read_current("bronze", "shop_orders")
+
+    first = load(*[(k, 1, "Web") for k in range(0, 1000, 10)], (None, 1, "Web"))
+    before = files_of(first)
+    second = load((500, 2, "Store"), (1005, 2, "Web"), (None, 1, "Web"))
+    kept = files_of(second) & before
+    assert len(before) == 11 and len(kept) == 10 and len(files_of(second)) == 12
+    got = {r.order_id: r.channel for r in second.collect()}
+    assert len(got) == second.count() == 102 and got[500] == "Store" and got[510] == got[1005] == "Web"
+
+    # a repeated load changes nothing, and another way to deal keys rewrites the table
+    assert load((500, 2, "Store")).count() == 102
+    other = ingest_jobs.BronzeLoader(spark, str(tmp_path), Lake(spark, lake.root, block_keys=1000))
+    frame(spark, "shop_orders", [dict(order_id=510, modified_ts=ts(3), channel=None)]).write.parquet(
+        str(tmp_path / "shop_orders.parquet"), mode="overwrite")
+    other.incremental_load(["shop_orders"], ts(31), ts(31), "run-3")
+    third = other.lake.read_current("bronze", "shop_orders")
+    assert third.count() == 102 and not files_of(third) & files_of(second)
+    assert third.filter("order_id = 510 AND channel IS NULL").count() == 1 and third.columns == first.columns
+
+
+def test_blocks_take_new_columns_and_changed_types(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), block_keys=10)
+    lake.replace_blocks(spark.range(30).selectExpr("id", "int(id) AS n"), "bronze", "t", "id")
+    before = files_of(lake.read_current("bronze", "t"))
+    lake.update_blocks("bronze", "t", "id", [1], lambda old: old.withColumn("extra", F.lit("x")))
+    got = lake.read_current("bronze", "t")
+    assert got.filter("extra = 'x'").count() == 10 and got.filter("extra IS NULL").count() == 20
+    assert len(files_of(got) & before) == 2
+    lake.update_blocks("bronze", "t", "id", [2], lambda old: old.withColumn("n", F.col("n").cast("string")))
+    got = lake.read_current("bronze", "t")
+    assert dict(got.dtypes) == {"id": "bigint", "n": "string", "extra": "string"} and got.count() == 30
+    assert {int(r.n) for r in got.collect()} == set(range(30))
