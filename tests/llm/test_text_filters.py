@@ -143,10 +143,25 @@ def test_license_notices(rows):
     assert license_scan.find_licenses(docs.limit(0)).count() == 0
 
 
-def test_every_known_notice_has_a_cue(rows):
-    known = [(form,) for texts in license_scan.NOTICES.values() for t in texts for form in license_scan.forms(t)]
-    missed = rows("text string", *known).where("text not rlike '" + license_scan.CUES.replace("\\", "\\\\") + "'")
-    assert [r.text for r in missed.collect()] == []
+def test_every_known_notice_is_found_with_its_family(rows):
+    known = [(i, text, family) for i, (family, text) in enumerate(
+        (f, t) for f, texts in license_scan.NOTICES.items() for t in texts)]
+    docs = rows("doc_id long, text string, family string", *known)
+    found = {r.doc_id: r.license for r in license_scan.find_licenses(docs).collect()}
+    assert found == {i: family for i, _, family in known}
+
+
+def test_wrapped_headers_and_unlisted_licences(rows):
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+           "License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+           "files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, "
+           "modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software")
+    docs = rows("doc_id long, text string", (1, gpl), (2, mit), (3, "Some words.\nAvailable under the EPL-2.0."),
+                (4, "Published under the ISC terms."), (5, "This code is released into the Unlicense."),
+                (6, "The dog went home\nand slept until the morning."))
+    got = sorted((r.doc_id, r.paragraph, r.license) for r in license_scan.find_licenses(docs).collect())
+    assert got == [(1, 0, "gpl"), (2, 0, "mit"), (3, 1, "unknown"), (4, 0, "unknown"), (5, 0, "unknown")]
 
 
 def test_short_notices_without_the_word_license(rows):
