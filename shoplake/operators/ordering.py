@@ -1,63 +1,40 @@
 """Global positions (ranks, gap-free numbers) without a single-task window.
 
-An unpartitioned window sorts everything in one task. Here the ordering
-column is cut into value ranges at approximate quantiles (one small aggregate
-row), each range is numbered by its own window task, and each range is shifted
-by the total weight of the ranges before it (a few hundred rows). Bucket
-assignment is a pure function of the value, so a re-executed task lands every
-row in the same range.
+An unpartitioned window sorts everything in one task. Here Spark's range
+partitioning cuts the rows into ordered ranges of about equal size, each range
+is numbered by itself, and each is shifted by the rows before it, which follow
+from one row count per range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.session import shared_dir
 
-def _bucket_bounds(df: DataFrame, col: str, buckets: int, groups: list[str]) -> DataFrame:
-    fractions = [i / buckets for i in range(1, buckets)] or [0.5]
-    bounds = F.percentile_approx(F.col(col).cast("double"), fractions, 10000).alias("_bounds")
-    if groups:
-        return df.groupBy(*groups).agg(bounds)
-    return df.agg(bounds).withColumn("_one", F.lit(1))
+_IN_RANGE = 33  # low bits of an increasing id that count the rows of a partition
 
 
-def prefix_weight(df: DataFrame, col: str, weight: str, descending: bool,
-                  buckets: int | None = None, groups: list[str] | None = None) -> DataFrame:
-    """Add ``_before``: total ``weight`` of rows strictly before each row.
+def _ranges(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` sorted over as many ranges as there are shuffle partitions, with
+    each row's ``_range`` and its place ``_at`` in it, from 0.
 
-    ``col`` must be unique in ``df`` within each group of ``groups`` (aggregate
-    ties first). Order is by ``col`` ascending, or descending when
-    ``descending``; with ``groups`` the order restarts in every group. There are
-    as many ranges as shuffle partitions unless ``buckets`` says otherwise.
+    Spark draws the bounds from a sample, so the ranges are stored before their
+    sizes are taken; otherwise sizes and rows could follow different bounds.
     """
-    groups = list(groups or [])
-    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = _bucket_bounds(df, col, buckets, groups)
-    value = F.col(col).cast("double")
-    if groups:
-        # one bounds row per group: bounded by the number of groups
-        keyed = df.join(bounds, groups, "inner")
-    else:
-        keyed = df.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one").drop("_one")
-    keyed = (keyed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < value)))
-             .drop("_bounds"))
-    if descending:
-        keyed = keyed.withColumn("_bucket", F.lit(buckets) - F.col("_bucket"))
-    sizes = keyed.groupBy(*groups, "_bucket").agg(F.sum(weight).alias("_size"))
-    offsets = sizes.select(
-        *groups, "_bucket",
-        F.coalesce(F.sum("_size").over(Window.partitionBy(*groups).orderBy("_bucket")
-                                       .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    order = F.col(col).desc() if descending else F.col(col).asc()
-    w = (Window.partitionBy(*groups, "_bucket").orderBy(order)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    local = keyed.withColumn("_local", F.coalesce(F.sum(weight).over(w), F.lit(0)))
-    joined = (local.join(offsets, [*groups, "_bucket"]) if groups
-              else local.join(F.broadcast(offsets), "_bucket"))
-    return (joined.withColumn("_before", (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_bucket", "_offset", "_local"))
+    shared_dir(df.sparkSession)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stored = (df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+              .withColumn("_id", F.monotonically_increasing_id()).checkpoint())
+    return stored.withColumns({"_range": F.shiftright("_id", _IN_RANGE),
+                               "_at": F.col("_id").bitwiseAND(F.lit((1 << _IN_RANGE) - 1))}).drop("_id")
+
+
+def _offsets(sizes: DataFrame, groups: list[str]) -> DataFrame:
+    """The total ``_size`` of the ranges before each, within its group."""
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select(*groups, "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
 
 
 def rank_desc(df: DataFrame, value: str, out: str = "sales_rank",
@@ -67,17 +44,23 @@ def rank_desc(df: DataFrame, value: str, out: str = "sales_rank",
 
     Ties are collapsed by a grouped count first, so a value shared by many
     rows (for example a zero total) is one row in the ordering step; the
-    rank is then joined back on the value.
+    rank is then joined back on the value. A large group spans many ranges.
     """
     groups = list(groups or [])
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = prefix_weight(counts, value, "_n", descending=True, groups=groups)
-    ranks = ranked.select(*groups, value, (F.col("_before") + 1).cast("int").alias(out))
+    ordered = _ranges(counts, *[F.col(g) for g in groups], F.col(value).desc())
+    offsets = _offsets(ordered.groupBy(*groups, "_range").agg(F.sum("_n").alias("_size")), groups)
+    above = (Window.partitionBy(*groups, "_range").orderBy("_at")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    rank = F.col("_offset") + F.coalesce(F.col("_above"), F.lit(0)) + 1
+    ranks = (ordered.withColumn("_above", F.sum("_n").over(above)).join(offsets, [*groups, "_range"])
+             .select(*groups, value, rank.cast("int").alias(out)))
     return df.join(ranks, [*groups, value], "inner")
 
 
 def dense_row_numbers(df: DataFrame, key: str, out: str = "row_num") -> DataFrame:
     """Gap-free 1..n numbering of the distinct values of ``key``, ascending."""
-    ids = df.select(key).filter(F.col(key).isNotNull()).distinct().withColumn("_w", F.lit(1))
-    numbered = prefix_weight(ids, key, "_w", descending=False)
-    return numbered.select(key, (F.col("_before") + 1).alias(out))
+    ordered = _ranges(df.select(key).filter(F.col(key).isNotNull()).distinct(), F.col(key))
+    # one row per range
+    offsets = F.broadcast(_offsets(ordered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size")), []))
+    return ordered.join(offsets, "_range").select(key, (F.col("_offset") + F.col("_at") + 1).alias(out))

@@ -54,7 +54,7 @@ def test_global_rank_is_not_a_single_partition_window(run):
     text = plan(measures.product_sales_rank(run.star))
     windows = [line for line in text.splitlines() if "Window [" in line and "rank" in line.lower()]
     assert not any("SinglePartition" in line for line in windows)
-    assert "percentile_approx" in text
+    assert "hashpartitioning(_range#" in text
 
 
 def test_latest_state_is_reduced_before_the_shuffle(run):
