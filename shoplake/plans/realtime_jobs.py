@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -64,9 +65,18 @@ LIVE_AGGREGATES = {
     "payment_methods_5minutes": (realtime.payment_methods, ["bucket_start", "payment_type"]),
     "kpi_table": (realtime.kpi_windows, ["window_start"]),
     "distinct_orders_approx": (realtime.distinct_orders_approx, ["bucket_start"]),
-    "order_activity": (realtime.order_activity, ["bucket_start", "order_id"]),
 }
 
+_DAY = 86400
+
+
+def order_totals(spark: SparkSession, paths: EventPaths) -> sinks.BatchTable:
+    """Events per hour and order, added up from what each micro-batch had of them."""
+    return sinks.BatchTable(
+        spark, paths.sink("order_totals"),
+        "bucket_start timestamp, order_id bigint, order_events bigint, failed_events bigint, order_amount double",
+        place=F.floor(F.unix_seconds("bucket_start") / _DAY), sums=["order_events", "failed_events", "order_amount"])
+
 
 def start_live_jobs(spark: SparkSession, data_dir: str, processing_time: str = "1 minute",
                     lateness: str | None = None, alert_lateness: str = "6 hours"):
@@ -88,6 +98,8 @@ def start_live_jobs(spark: SparkSession, data_dir: str, processing_time: str = "
             name = f"{name}_late{lateness.replace(' ', '')}"
         queries.append(sinks.start_update_sink(build(events), paths.sink(name), paths.checkpoint(name), keys,
                                                available_now=False, processing_time=processing_time))
+    queries.append(order_totals(spark, paths).start(event_stream(spark, paths), realtime.order_activity,
+                                                    paths.checkpoint("order_totals"), False, processing_time))
     low = realtime.alert_inventory_low(event_stream(spark, paths))
     queries.append(sinks.start_append_sink(low, paths.sink("inventory_low"),
                                            paths.checkpoint("inventory_low"),
@@ -145,8 +157,11 @@ def rt_kpi_table(spark: SparkSession, data_dir: str, lateness: str | None = None
 
 
 def _order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per hour and order, maintained by a streaming query."""
-    return _run_update(spark, data_dir, "order_activity", *LIVE_AGGREGATES["order_activity"])
+    """Events per hour and order, maintained by a streaming query without state."""
+    paths = ingest_feed(spark, data_dir)
+    totals = order_totals(spark, paths)
+    totals.start(event_stream(spark, paths), realtime.order_activity, paths.checkpoint("order_totals")).awaitTermination()
+    return totals.rows()
 
 
 def rt_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,28 +267,46 @@ def alert_inventory_low(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_appended(spark, paths.sink("inventory_low"), rows.schema)
 
 
+PRODUCT_GROUPS = 64  # divides the number of blocks of a table, so that a block holds one group's events
+
+
+def low_stock_events(spark: SparkSession, path: str) -> tuple[sinks.BatchTable, Column, Column]:
+    """The low-stock events by day and group of products, and what gives an event's day and group."""
+    day = F.floor(F.unix_seconds("event_time") / _DAY)
+    group = F.pmod("product_id", F.lit(PRODUCT_GROUPS))
+    return sinks.BatchTable(spark, path, alerts.ALERT_SCHEMA, day * PRODUCT_GROUPS + group), day, group
+
+
 def alert_inventory_cooldown(spark: SparkSession, data_dir: str, gap_seconds: int = 600) -> DataFrame:
     """Low-stock alerts at most once per product per cooldown gap, kept in the alert sink.
 
     The sink holds every alert that fired, and so each product's last alert time.
     A run takes the events that arrived since the one before and decides only
-    products that have some, from their last alert on. A batch that is replayed
-    after a failure gives the same alerts again.
+    products that have some, from their last alert on. Events are stored by day
+    and group of products, so that only such products' events since then are
+    read. A batch that is replayed after a failure gives the same alerts again.
     """
     Run(spark, data_dir)
     paths = ingest_feed(spark, data_dir)
     root, name = Lake.for_source(spark, data_dir).root, f"inventory_cooldown_{gap_seconds}s"
 
-    def decide(new: DataFrame, _: int) -> None:
+    def decide(new: DataFrame, batch_id: int) -> None:
         session = new.sparkSession
         lake = Lake(session, root)
         fired = (lake.read_current("alerts", name) if lake.has_current("alerts", name)
                  else session.createDataFrame([], alerts.ALERT_SCHEMA))
-        low = realtime.alert_inventory_low(read_events(session, paths))
+        events, day, group = low_stock_events(session, paths.sink(f"{name}_events"))
+        new = new.filter(F.col("event_time").isNotNull() & F.col("product_id").isNotNull())
+        events.add(new, batch_id)
+        first_days = dict(new.groupBy(group.alias("g")).agg(F.min(day)).collect())
+        if not first_days and lake.has_current("alerts", name):
+            return
+        low = events.rows(lambda block: block % PRODUCT_GROUPS in first_days,
+                          min(first_days.values(), default=0) * PRODUCT_GROUPS)
         lake.overwrite(alerts.resume_cooldown(fired, low, new, gap_seconds), "alerts", name)
 
     (realtime.alert_inventory_low(event_stream(spark, paths)).writeStream.foreachBatch(decide)
-     .option("checkpointLocation", paths.checkpoint(name)).trigger(availableNow=True).start().awaitTermination())
+     .option("checkpointLocation", paths.checkpoint(f"{name}_by_product")).trigger(availableNow=True).start().awaitTermination())
     lake = Lake(spark, root)
     if not lake.has_current("alerts", name):
         return spark.createDataFrame([], alerts.ALERT_SCHEMA)

@@ -242,3 +242,14 @@ class Lake:
         if len(folders) == 1:
             return newest
         return self.spark.read.schema(newest.schema).parquet(*self._blocks(folders).values())
+
+    def read_blocks(self, layer: str, name: str, wanted: Callable[[int], bool]) -> DataFrame:
+        """The current rows of those blocks whose number is ``wanted``; other blocks aren't opened."""
+        stored = self.read_current(layer, name)
+        mine = [path for (_, block), path in self._blocks(self._current(layer, name)).items() if wanted(block)]
+        return self.spark.read.schema(stored.schema).parquet(*mine) if mine else stored.limit(0)
+
+    def newest_rows(self, layer: str, name: str) -> DataFrame | None:
+        """What the table's newest version or update wrote; None for a table that isn't there."""
+        folders = self._current(layer, name)
+        return self.spark.read.parquet(folders[-1]) if folders else None

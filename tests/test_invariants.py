@@ -5,8 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplake.operators import realtime, silver, views
+from shoplake.plans import realtime_jobs
 from shoplake.plans.context import Run
-from shoplake.streaming import sinks
 from shoplake.streaming.ingest import EventPaths, event_stream, feed_stream, read_events, start_event_ingest
 from tests.compare import canonical_rows
 
@@ -54,10 +54,11 @@ def test_streaming_top_seller_units_equal_batch(spark, sf_dir, tmp_path):
     for q in start_event_ingest(feed_stream(spark, sf_dir), paths):
         q.awaitTermination()
     items = Run(spark, sf_dir).clean("order_items")
-    agg = realtime.order_activity(event_stream(spark, paths, max_files_per_trigger=1))
-    q = sinks.start_update_sink(agg, paths.sink("activity"), paths.checkpoint("activity"), ["bucket_start", "order_id"])
+    totals = realtime_jobs.order_totals(spark, paths)
+    q = totals.start(event_stream(spark, paths, max_files_per_trigger=1), realtime.order_activity, paths.checkpoint("activity"))
     q.awaitTermination()
-    seen = sinks.read_latest(spark, paths.sink("activity"), ["bucket_start", "order_id"], agg.schema)
+    assert q.lastProgress["stateOperators"] == []
+    seen = totals.rows()
     got = realtime.seller_units(seen, items)
     batch = realtime.seller_units(realtime.order_activity(read_events(spark, paths)), items)
     rows = lambda df: canonical_rows([tuple(r) for r in df.select("bucket_start", "product_id", "units").collect()])
