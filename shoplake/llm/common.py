@@ -68,6 +68,11 @@ def small_side(df: DataFrame, rows: int = 200_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def unused_name(df: DataFrame) -> str:
+    """A column name that ``df`` does not have."""
+    return "_" + max(df.columns, key=len, default="")
+
+
 def text_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text of an Arrow array (null: empty)."""
     return [b if b is not None else b"" for b in texts.cast(pa.binary()).to_pylist()]

@@ -58,7 +58,8 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int, key: str = "v
 
     Both tables have a key and an array of integers; a missing or zero entry is
     a term that the row lacks. Ranks start at 1 and ties go to the smaller key.
-    Rows with the query's own key are not its candidates. Rows with a null key,
+    Rows with the query's own key are not its candidates. Of query rows that share
+    a key, that with the smallest vector counts. Rows with a null key,
     vector or entry take no part; with fewer than ``k`` candidates all are
     returned, and an empty table gives an empty result.
     """
@@ -66,12 +67,14 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int, key: str = "v
         return (df.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector"))
                 .where(F.col("id").isNotNull() & F.coalesce(F.forall("vector", F.isnotnull), F.lit(False))))
 
-    queries, candidates = usable(queries), usable(candidates)
+    # a repeated query would find each candidate as often
+    queries, candidates = usable(queries).groupBy("id").agg(F.min("vector").alias("vector")), usable(candidates)
     n_queries = max(1, -(-queries.count() // QUERY_BLOCK))
     n_candidates = max(1, -(-candidates.count() // CANDIDATE_BLOCK))
 
     def blocks(df: DataFrame, own: str, n: int, other: str, n_other: int) -> DataFrame:
-        return (df.withColumn(own, (F.monotonically_increasing_id() % n).cast("int"))
+        # by hash, so that a task that runs again deals its rows alike
+        return (df.withColumn(own, F.pmod(F.xxhash64("id", "vector"), F.lit(n)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
                 # the work of a pair of blocks is far larger than its rows, so pairs aren't gathered by size
                 .repartition(min(n * n_other, 10_000), "q", "c"))

@@ -17,6 +17,7 @@ and follow the labelled documents.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import bounded_batches, fit_logistic, remainder, sampled, shared, sigmoid, text_bytes
+from .common import bounded_batches, fit_logistic, remainder, sampled, shared, sigmoid, unused_name
 
 # Common insults in the languages the corpora are written in.
 INSULTS = """
@@ -50,14 +51,23 @@ MISSPELLED = 0.7
 # Expected weights of aimed, quoted and addressed hits, and the bias.
 PRIOR = np.array([2.0, 0.3, 1.0, -2.5])
 THRESHOLD = 0.7
-_WORD_BYTE = np.array([chr(b).isalnum() and b < 128 or b >= 128 or chr(b) in "$@" for b in range(256)])
+# Characters looked at in one go, which bounds what a batch of long texts takes.
+CHARACTERS = 1 << 20
+_MARKS = ".,;:!?¡¿…\"'()“”„‘’‚«»‹›"
+# Whether a character belongs to a word. Characters from the last one on, such as emoji, don't.
+_IN_WORD = np.array([chr(c).isalnum() or chr(c) in "$@" for c in range(0xFFFF)] + [False])
+
+
+def code_points(text: str) -> np.ndarray:
+    """The number of each character, at most that of the last one known."""
+    return np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), len(_IN_WORD) - 1).astype(np.uint16)
 
 
 class FuzzyLexicon:
     """Deterministic automaton of all words within one edit of a lexicon term."""
 
     def __init__(self, terms: set[str]):
-        words = sorted({t.lower().encode() for t in terms if t})
+        words = sorted({tuple(code_points(t.lower()).tolist()) for t in terms if t})
         children, final = [{}], [0]
         for w in words:
             node = 0
@@ -69,7 +79,7 @@ class FuzzyLexicon:
                 node = children[node][b]
             final[node] = len(w)
         letters = sorted({b for w in words for b in w})
-        self.classes = np.zeros(256, np.intp)
+        self.classes = np.zeros(len(_IN_WORD), np.int32)
         self.classes[letters] = np.arange(1, len(letters) + 1)
         self.longest = max(map(len, words), default=0) + 1
 
@@ -81,11 +91,11 @@ class FuzzyLexicon:
                         edits.setdefault(child, 1)
             return tuple(sorted(edits.items()))
 
-        def after(state: tuple, byte: int | None) -> tuple:
+        def after(state: tuple, letter: int | None) -> tuple:
             edits: dict[int, int] = {}
             for node, e in state:
-                if byte in children[node]:
-                    child = children[node][byte]
+                if letter in children[node]:
+                    child = children[node][letter]
                     edits[child] = min(e, edits.get(child, 1))
                 if e == 0:
                     for other in (node, *children[node].values()):
@@ -95,8 +105,8 @@ class FuzzyLexicon:
         states, todo, moves = {(): 0, closed({0: 0}): 1}, [closed({0: 0})], {}
         while todo:
             state = todo.pop()
-            for k, byte in enumerate([None, *letters]):
-                to = after(state, byte)
+            for k, letter in enumerate([None, *letters]):
+                to = after(state, letter)
                 if to not in states:
                     states[to] = len(states)
                     todo.append(to)
@@ -111,8 +121,8 @@ class FuzzyLexicon:
                                         for node, e in state if final[node])])
 
     def find(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and kind (2: term, 1: misspelling) of every hit in lower-case bytes."""
-        edges = np.flatnonzero(np.diff(_WORD_BYTE[data], prepend=False, append=False))
+        """Start, end and kind (2: term, 1: misspelling) of every hit in the code points of a lower-case text."""
+        edges = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False, append=False))
         start, end = edges[::2], edges[1::2]
         fits = (end - start <= self.longest) & (end - start > 1)
         start, end = start[fits], end[fits]
@@ -136,32 +146,34 @@ class ToxicityModel:
     """A lexicon, the ordinary words that only look like its misspellings, and the weights."""
 
     lexicon: FuzzyLexicon
-    ordinary: frozenset[bytes] = frozenset()
+    ordinary: frozenset[str] = frozenset()
     weights: np.ndarray = field(default_factory=lambda: PRIOR)
 
-    def hits(self, texts: list[bytes]) -> list[tuple[int, bytes, int, int]]:
+    def hits(self, texts: list[str]) -> Iterator[tuple[int, str, int, int]]:
         """Text number, word, kind and offset of each hit that is not an ordinary word."""
-        data = np.frombuffer(b"\0".join(texts), np.uint8)
         first = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        start, end, kind = self.lexicon.find(data)
-        owner = np.searchsorted(first, start, side="right") - 1
-        out = []
-        for n, a, b, k in zip(owner, start - first[owner], end - first[owner], kind):
-            word = texts[n][a:b]
-            if k == 2 or word not in self.ordinary:
-                out.append((int(n), word, int(k), int(a)))
-        return out
-
-    def features(self, texts: list[bytes]) -> np.ndarray:
+        done = 0
+        while done < len(texts):
+            upto = max(done + 1, int(np.searchsorted(first, first[done] + CHARACTERS, side="right")) - 1)
+            start, end, kind = self.lexicon.find(code_points("\0".join(texts[done:upto])))
+            start, end = start + first[done], end + first[done]
+            owner = np.searchsorted(first, start, side="right") - 1
+            for n, a, b, k in zip(owner, start - first[owner], end - first[owner], kind):
+                word = texts[n][a:b]
+                if k == 2 or word not in self.ordinary:
+                    yield int(n), word, int(k), int(a)
+            done = upto
+
+    def features(self, texts: list[str]) -> np.ndarray:
         """Per text the weight of its hits: aimed, quoted, and with a word of address near them."""
         out = np.zeros((len(texts), 3))
         for n, word, kind, at in self.hits(texts):
-            before = texts[n][max(0, at - WINDOW):at].decode(errors="ignore")
-            after = texts[n][at + len(word):at + len(word) + WINDOW].decode(errors="ignore")
+            before = texts[n][max(0, at - WINDOW):at]
+            after = texts[n][at + len(word):at + len(word) + WINDOW]
             # words cut off by the window's ends don't count
             before = before.partition(" ")[2] if at > WINDOW else before
             after = after.rpartition(" ")[0] if at + len(word) + WINDOW < len(texts[n]) else after
-            near = {w.strip(".,;:!?\"'()") for w in f"{before} {after}".split()}
+            near = {w.strip(_MARKS) for w in f"{before} {after}".split()}
             quoted = (before.count('"') % 2 == 1 and '"' in after
                       or before.rfind("“") > before.rfind("”") or before.rfind("«") > before.rfind("»"))
             weight = 1.0 if kind == 2 else MISSPELLED
@@ -169,10 +181,14 @@ class ToxicityModel:
             out[n, 2] += weight * (not quoted and bool(near & ADDRESS))
         return np.minimum(out, 5)
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
+    def scores(self, texts: list[str]) -> np.ndarray:
         return sigmoid(self.features(texts) @ self.weights[:-1] + self.weights[-1])
 
 
+def _plain(texts: pa.Array) -> list[str]:
+    return [t or "" for t in texts.to_pylist()]
+
+
 def _learned_terms(labelled: DataFrame) -> set[str]:
     """Words that occur in toxic documents far more often than chance allows among so many words.
 
@@ -208,16 +224,16 @@ def _with_vocabulary(rows: DataFrame) -> ToxicityModel:
     model_of = shared(rows.sparkSession, model)
 
     def misspellings(texts: pa.Array) -> pa.Array:
-        texts = text_bytes(texts)
+        texts = _plain(texts)
         words = [set() for _ in texts]
         for n, word, kind, _ in model_of().hits(texts):
             if kind == 1:
                 words[n].add(word)
-        return pa.array([sorted(w) for w in words], pa.list_(pa.binary()))
+        return pa.array([sorted(w) for w in words], pa.list_(pa.string()))
 
     found = rows.where("toxic = 0").select(
-        F.explode(F.arrow_udf(misspellings, "array<binary>")(F.lower("text"))).alias("word")).distinct()
-    return ToxicityModel(model.lexicon, frozenset(bytes(r.word) for r in found.collect()))
+        F.explode(F.arrow_udf(misspellings, "array<string>")(F.lower("text"))).alias("word")).distinct()
+    return ToxicityModel(model.lexicon, frozenset(r.word for r in found.collect()))
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -241,7 +257,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         model_of = shared(docs.sparkSession, _with_vocabulary(rows.where("half = 0")))
 
         def features(texts: pa.Array) -> pa.Array:
-            return pa.array(list(model_of().features(text_bytes(texts))), pa.list_(pa.float64()))
+            return pa.array(list(model_of().features(_plain(texts))), pa.list_(pa.float64()))
 
         seen = rows.where("half = 1").select(
             "toxic", F.arrow_udf(features, "array<double>")(F.lower("text")).alias("x")).collect()
@@ -262,11 +278,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", in
     model_of = shared(docs.sparkSession, model)
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array(model_of().scores(text_bytes(texts)), pa.float64())
+        return pa.array(model_of().scores(_plain(texts)), pa.float64())
 
     return docs.withColumn(into, F.arrow_udf(run, "double").asNondeterministic()(F.lower(text)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``, with their columns unchanged."""
-    return score_toxicity(docs, model, text, "_toxicity").where(F.col("_toxicity") < threshold).drop("_toxicity")
+    score = unused_name(docs)
+    return score_toxicity(docs, model, text, score).where(F.col(score) < threshold).drop(score)

@@ -24,6 +24,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -55,12 +56,13 @@ def _packed(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
+           captured: str) -> bytes:
     """One archive record: a response with its payload, or a revisit that names the response."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <{_ID}{'' if page_id is None else page_id}>",
+            f"WARC-Record-ID: <{_ID}{'' if page_id is None else page_id}>", f"WARC-Date: {captured}",
             f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http;msgtype=response",
             f"Content-Length: {len(block)}"]
     if url:
@@ -83,7 +85,7 @@ def parse_record(data: bytes) -> dict:
     return {"page_id": int(number["WARC-Record-ID"]) if number["WARC-Record-ID"] else None,
             "record_type": fields["WARC-Type"],
             "refers_to": int(number["WARC-Refers-To"]) if number["WARC-Refers-To"] else None,
-            "url": fields.get("WARC-Target-URI"), "payload": payload if response else None,
+            "url": fields.get("WARC-Target-URI"), "captured": fields["WARC-Date"], "payload": payload if response else None,
             "payload_bytes": len(payload) if response else int(re.search(rb"Content-Length: (\d+)", http)[1]),
             "payload_digest": hashlib.sha1(payload).hexdigest() if response
             else fields["WARC-Payload-Digest"].removeprefix("sha1:")}
@@ -103,22 +105,26 @@ _CAPTURE_TYPES = list(zip(_FIELDS, (pa.string(), pa.int64(), pa.string(), pa.int
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
-                   payload: str = "html") -> DataFrame:
+                   payload: str = "html", captured: str | None = None) -> DataFrame:
     """Write a record per row to compressed archives under ``folder``; returns where each lies.
 
     ``folder`` must be one that all executors reach. Of records with equal
     payloads of at least ``REVISIT_BYTES``, that with the largest key keeps the
     payload. A null payload is empty, a null URL is left out; rows that repeat
-    a key get a record each. An empty table writes nothing.
+    a key get a record each. ``captured`` names a column with the time of capture;
+    where there is none, records carry the time at which writing began. An empty
+    table writes nothing.
     """
     bounded_batches(pages.sparkSession)
     body = F.coalesce(F.col(payload), F.lit("")).cast("binary")
-    rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), body.alias("payload"),
-                        F.sha1(body).alias("digest"))
+    began = F.lit(datetime.now(timezone.utc))
+    time = F.to_utc_timestamp(F.coalesce(F.col(captured), began) if captured else began, F.current_timezone())
+    rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), body.alias("payload"), F.sha1(body).alias("digest"),
+                        F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"))
     kept = (rows.where(F.octet_length("payload") >= REVISIT_BYTES).groupBy("digest")
             .agg(F.max("id").alias("keeper"), F.count("*").alias("n")).where("n > 1").drop("n"))
     rows = rows.join(kept, "digest", "left").select(
-        "id", "url", "payload", "digest", F.when(F.col("id") != F.col("keeper"), F.col("keeper")).alias("refers_to"))
+        "id", "url", "payload", "digest", "captured", F.when(F.col("id") != F.col("keeper"), F.col("keeper")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, top = fs.FileSystem.from_uri(folder)
@@ -132,7 +138,8 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
                     files.create_dir(top, recursive=True)
                     name, offset = f"pages-{uuid.uuid4().hex}.warc.gz", 0
                     out = files.open_output_stream(f"{top}/{name}", compression=None)
-                data = _packed(record(row["id"], row["url"], row["payload"], row["digest"], row["refers_to"]))
+                data = _packed(record(row["id"], row["url"], row["payload"], row["digest"], row["refers_to"],
+                                      row["captured"]))
                 out.write(data)
                 placed.append((url_key(row["url"]), row["id"], name, offset, len(data)))
                 offset += len(data)
@@ -223,7 +230,7 @@ def lookup(urls: DataFrame, index: DataFrame, folder: str, url: str = "url") ->
             .mapInArrow(search, _CAPTURE))
 
 
-_RECORD = {"page_id": "long", "url": "string", "record_type": "string", "refers_to": "long",
+_RECORD = {"page_id": "long", "url": "string", "captured": "string", "record_type": "string", "refers_to": "long",
            "payload_bytes": "long", "payload_digest": "string", "payload": "binary"}
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -63,7 +64,7 @@ def test_top_k_matches_brute_force(rows, monkeypatch):
     vectors |= {i: [1] * 6 for i in range(150, 200)}  # ties
     table = rows("vec_id long, vector array<long>, score string", *[(i, v, "") for i, v in vectors.items()],
                  (None, [9] * 6, ""), (900, None, ""), (901, [9, None], ""))
-    got = exact_topk.exact_top_k(table.where("vec_id % 10 = 0"), table, 5).collect()
+    got = exact_topk.exact_top_k(table.where("vec_id % 10 = 0").unionByName(table.where("vec_id = 20")), table, 5).collect()
     for q in range(0, 200, 10):
         dot = {i: sum(a * b for a, b in zip(vectors[q], v)) for i, v in vectors.items() if i != q}
         want = sorted(dot, key=lambda i: (-dot[i], i))[:5]
@@ -92,6 +93,10 @@ def test_archive_round_trip(rows, tmp_path, monkeypatch):
     one = web_archive.lookup(rows("url string", ("http://www.example.org:80/a%20b?3",), ("http://nowhere/",)), index, folder)
     assert {r.page_id for r in one.collect()} == {i for i in range(60) if i % 7 == 3}
     assert web_archive.write_archives(table.limit(0), folder).count() == 0
+    assert len({r.captured for r in got.values()}) == 1
+    timed = rows("page_id long, url string, html string, seen timestamp", (1, None, "x", datetime(2026, 3, 1, 9, 5, tzinfo=timezone.utc)))
+    written = web_archive.write_archives(timed, folder, captured="seen")
+    assert web_archive.read_records(written, folder).first().captured == "2026-03-01T09:05:00Z"
 
 
 def page(i, article, ad="Buy"):

@@ -79,13 +79,21 @@ def test_automaton_accepts_exactly_the_words_within_one_edit():
             i = chance.randint(0, len(t))
             words |= {t[:i] + t[i + 1:], t[:i] + "x" + t[i:], t[:i] + "x" + t[i + 1:], t}
     words = sorted(w for w in words if len(w) > 1)
-    data = np.frombuffer(" ".join(words).encode(), np.uint8)
-    got = {bytes(data[a:b]).decode(): int(k) for a, b, k in zip(*lexicon.find(data))}
+    text = " ".join(words)
+    got = {text[a:b]: int(k) for a, b, k in zip(*lexicon.find(toxicity.code_points(text)))}
     want = {w: 2 if w in terms else 1 for w in words
             if w in terms or any(len(t) >= toxicity.FUZZY_LENGTH and edit_distance(w, t) == 1 for t in terms)}
     assert got == want
 
 
+def test_terms_are_found_beside_any_mark_and_in_long_batches(monkeypatch):
+    monkeypatch.setattr(toxicity, "CHARACTERS", 30)
+    model = toxicity.ToxicityModel(toxicity.FuzzyLexicon({"idiot", "imbécil", "débile"}))
+    texts = ["“idiot”", "", "an idiot… and more, much longer than one step", "the idiot’s", "¡imbécil!", "debile", "idiot🙂", "fine"]
+    assert sorted((n, word, at) for n, word, _, at in model.hits(texts)) == [
+        (0, "idiot", 1), (2, "idiot", 3), (3, "idiot", 4), (4, "imbécil", 1), (5, "debile", 0), (6, "idiot", 0)]
+
+
 def test_abuse_scores_above_quotation_and_plain_text(rows):
     model = toxicity.ToxicityModel(toxicity.FuzzyLexicon(set(toxicity.INSULTS)))
     docs = rows("doc_id long, text string, toxicity string", (1, "You are a stupid idiot, you moron.", ""),
