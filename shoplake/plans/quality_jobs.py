@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import quality
-from shoplake.operators.dedup import latest_per_key
+from shoplake.operators.dedup import latest_per_key, latest_values
 from shoplake.plans import sqlparts
 from shoplake.plans.context import Run
 from shoplake.sources.extracts import EXTRACT_KEYS
@@ -58,8 +58,11 @@ def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign keys pointing to no parent, for all six relationships."""
     run = Run(spark, data_dir)
     extracts = {t: run.extract(t) for t in EXTRACT_KEYS}
-    children = {c for c, _, _ in quality.RELATIONSHIPS}
-    return quality.dq_orphan_keys(_latest(run, children), extracts)
+    foreign = {}
+    for child, fk, _ in quality.RELATIONSHIPS:
+        foreign.setdefault(child, []).append(fk)
+    latest = {t: latest_values(extracts[t], EXTRACT_KEYS[t], fks) for t, fks in foreign.items()}
+    return quality.dq_orphan_keys(latest, extracts)
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -343,3 +343,13 @@ def test_anomalies_with_an_event_decades_before_the_others(spark):
     first = int(start.timestamp())
     # the first bucket after the long silence, the peak, and the lone event at the end
     assert got == {first: (3, 0.0), first + 300: (4, 0.25), first + 3600: (20, 3.75), first + 2 * 86400: (1, 0.0)}
+
+
+def test_latest_values_are_those_of_the_latest_whole_row(spark):
+    rows = [dict(return_id=i % 7, order_id=i * 5 % 4 or None, order_item_id=i * 3 % 5 or None, return_reason=str(i % 3),
+                 modified_ts=ts(1 + i % 2)) for i in range(60)]
+    states = frame(spark, "product_returns", rows + [dict(return_id=None, order_id=1)])
+    whole = dedup.latest_per_key(states, "return_id", keep_null_keys=False)
+    columns = ["order_id", "order_item_id"]
+    got = dedup.latest_values(states, "return_id", columns)
+    assert sorted(got.collect(), key=str) == sorted(whole.select("return_id", *columns).collect(), key=str)

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 from shoplake.operators import measures, realtime, views
-from shoplake.plans import derive_jobs, gold_jobs, measure_jobs, report_jobs
+from shoplake.plans import derive_jobs, gold_jobs, measure_jobs, quality_jobs, report_jobs
 from shoplake.plans.context import Run
 from shoplake.sources.events import parse_events
 
@@ -89,3 +89,8 @@ def test_sales_are_joined_once_for_totals_and_calendar(spark, sf_dir, job):
     final = plan(df).split("== Initial Plan ==")[0]
     scans = [line for line in final.splitlines() if "FileScan" in line and "order_items.parquet" in line]
     assert len(scans) == 1
+
+
+def test_orphan_keys_sort_only_the_columns_that_decide(spark, sf_dir):
+    scans = [line for line in plan(quality_jobs.dq_orphan_keys(spark, sf_dir)).splitlines() if "FileScan" in line]
+    assert scans and not any(c in line for line in scans for c in ("payment_method", "correlation_id", "line_total", "refund_amount"))
