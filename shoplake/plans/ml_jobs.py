@@ -24,6 +24,8 @@ from shoplake.operators.views import calendar_join
 from shoplake.plans.context import Run
 from shoplake.sources.lake import Lake
 
+TRAINING_ROWS = 100_000  # about as many rows are learned from in one task
+
 
 def _classifier(categorical: list[str], numeric: list[str], label: str,
                 reg: float = 0.001) -> Pipeline:
@@ -43,15 +45,18 @@ def _fit_and_score(spark: SparkSession, data_dir: str, name: str, pipeline: Pipe
     as a new version, and score the rows that ``score`` selects with the saved copy.
 
     Fitting passes over its rows several times (category indexing, then each
-    optimiser iteration), so the features are written to the lake once.
+    optimiser iteration), so the features are written to the lake once. The
+    optimiser keeps each task's rows in memory, where they take far more room than
+    in files, so tasks are cut by rows and not by file size.
     """
     lake = Lake.for_source(spark, data_dir)
     features = lake.overwrite(features, "features", name)
     known = features.filter(train)
-    if known.isEmpty():
+    rows = known.count()
+    if not rows:
         # nothing to learn from yet: no model, and no scores
         return spark.createDataFrame([], f"{key} bigint, {out} double")
-    model = pipeline.fit(known)
+    model = pipeline.fit(known.repartition(-(-rows // TRAINING_ROWS), key))
     earlier = [number for number, _ in lake._folders("models", name, committed=False)]
     path = f"{lake.path('models', name)}/v={(earlier[-1] + 1) if earlier else 1:06d}"
     model.write().save(path)

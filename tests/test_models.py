@@ -4,6 +4,7 @@ forecast reproduces a seasonal series it was fitted on."""
 from datetime import date
 
 import pandas as pd
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -27,6 +28,21 @@ def test_payment_failure_risk_bounds(spark, sf_dir):
     _check(scored, labels, "payment_id", "failure_probability", 0.62)
 
 
+def test_training_tasks_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    tasks = []
+
+    class Learner:
+        def fit(self, known):
+            tasks.extend(known.groupBy(F.spark_partition_id()).count().collect())
+            raise StopIteration
+
+    monkeypatch.setattr(ml_jobs, "TRAINING_ROWS", 1000)
+    with pytest.raises(StopIteration):
+        ml_jobs._fit_and_score(spark, str(tmp_path), "made_up", Learner(), spark.range(20_000).coalesce(1),
+                               F.col("id") >= 0, F.col("id") < 0, "id", "chance")
+    assert sum(t["count"] for t in tasks) == 20_000 and max(t["count"] for t in tasks) < 1500
+
+
 def test_return_risk_bounds(spark, sf_dir):
     run = Run(spark, sf_dir)
     scored = ml_jobs.return_risk(spark, sf_dir)
