@@ -18,6 +18,7 @@ from shoplake.operators.dedup import latest_per_key
 
 WATERMARK_SCHEMA = "table_name string, last_modified_ts timestamp, updated_at timestamp"
 INITIAL_WATERMARK = datetime(1900, 1, 1)
+LINEAGE = ("bronze_ingest_ts", "bronze_run_id", "bronze_source")
 
 # Defaults the operational database applies to omitted columns.
 SOURCE_DEFAULTS = {
@@ -61,7 +62,6 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     present (same source values) is not added again, so reapplying a batch
     changes nothing.
     """
-    lineage = {"bronze_ingest_ts", "bronze_run_id", "bronze_source"}
     keys = batch.filter(F.col(key).isNotNull()).select(key).distinct()
     kept = target.filter(F.col(key).isNotNull()).join(keys, key, "left_anti")
     columns = target.columns + [c for c in batch.columns if c not in target.columns]
@@ -73,10 +73,19 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     keyed = kept.unionByName(incoming, allowMissingColumns=True)
     nulls = (target.filter(F.col(key).isNull())
              .unionByName(batch.filter(F.col(key).isNull()), allowMissingColumns=True))
-    nulls = nulls.dropDuplicates([c for c in columns if c not in lineage])
+    nulls = nulls.dropDuplicates([c for c in columns if c not in LINEAGE])
     return keyed.unionByName(nulls).select(*columns)
 
 
+def without_known_unkeyed(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """``batch`` without those null-key rows that ``target`` has already (same source values)."""
+    new, old = batch.filter(F.col(key).isNull()), target.filter(F.col(key).isNull())
+    values = [c for c in batch.columns if c not in LINEAGE and c != key]
+    old = old.select(*[F.col(c).alias(f"_{c}") for c in values])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in values]
+    return batch.filter(F.col(key).isNotNull()).unionByName(new.join(old, same, "left_anti"))
+
+
 def initial_watermarks(spark: SparkSession, tables: list[str]) -> DataFrame:
     """One control row per table at 1900-01-01 with no update time."""
     return spark.createDataFrame([(t, INITIAL_WATERMARK, None) for t in tables], WATERMARK_SCHEMA)
