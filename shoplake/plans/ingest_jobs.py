@@ -89,7 +89,8 @@ class BronzeLoader:
             self.lake.replace_version(batch, "bronze", table)
         elif replace or not self.lake.has_current("bronze", table):
             self.lake.replace_blocks(batch, "bronze", table, key)
-        elif sorted((stored := self.lake.read_current("bronze", table)).dtypes) == sorted(batch.dtypes):
+        elif (sorted((stored := self.lake.read_current("bronze", table)).dtypes) == sorted(batch.dtypes)
+              and self.lake.adds_loads("bronze", table, blocks)):
             self.lake.add_load(ingest.without_known_unkeyed(batch, stored, key), "bronze", table, key)
         else:
             self.lake.update_blocks("bronze", table, key, blocks, lambda stored: ingest.upsert(stored, batch, key))
@@ -108,7 +109,8 @@ class BronzeLoader:
                          run_id: str) -> dict[str, str]:
         """One scheduled run up to ``cut``: per table 'skipped' or 'merged'.
 
-        A merge writes only the batch's rows, unless its columns differ from the table's.
+        A merge rewrites only the blocks of keys that the batch has rows of. If these
+        are most of the table, it adds the batch's rows and leaves the stored ones.
 
         Bronze tables are committed before the watermarks, so a stop in
         between only makes the next run re-apply the same batch, which

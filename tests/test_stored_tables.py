@@ -162,6 +162,30 @@ def test_a_load_rewrites_only_the_key_blocks_it_touches(spark, tmp_path):
     assert third.filter("order_id = 510 AND channel IS NULL").count() == 1 and third.columns == first.columns
 
 
+def test_a_load_of_keys_all_over_the_table_writes_only_its_own_rows(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), block_keys=100)
+    loader = ingest_jobs.BronzeLoader(spark, str(tmp_path), lake)
+
+    def load(*orders):
+        frame(spark, "shop_orders", [dict(order_id=k, modified_ts=ts(day), channel=c) for k, day, c in orders]).write.parquet(
+            str(tmp_path / "shop_orders.parquet"), mode="overwrite")
+        loader.incremental_load(["shop_orders"], ts(31), ts(31), f"run-{orders[0][1]}")
+        return lake.read_current("bronze", "shop_orders")
+
+    before = files_of(load(*[(k, 1, "Web") for k in range(0, 1000, 10)], (None, 1, "Web")))
+    second = load(*[(k, 2, None) for k in range(0, 1000, 100)], (1005, 2, "Store"), (None, 2, "Web"), (None, 2, "Web"))
+    added = files_of(second) - before
+    assert before < files_of(second) and spark.read.parquet(*added).count() == 12
+    third = load((500, 3, "Store"), (None, 3, None))
+    got = {r.order_id: r.channel for r in third.filter("order_id IS NOT NULL").collect()}
+    assert before < files_of(third) and len(got) == 101 and third.count() == 104
+    assert (got[0], got[10], got[500], got[1005]) == (None, "Web", "Store", "Store")
+    # a load that is applied again, as after a stop, changes nothing
+    again = spark.read.parquet(str(tmp_path / "shop_orders.parquet"))
+    loader._land("shop_orders", again, [5, -1], ts(31), "run-4", False)
+    assert lake.read_current("bronze", "shop_orders").count() == 104
+
+
 def test_blocks_take_new_columns_and_changed_types(spark, tmp_path):
     lake = Lake(spark, str(tmp_path), block_keys=10)
     lake.replace_blocks(spark.range(30).selectExpr("id", "int(id) AS n"), "bronze", "t", "id")
