@@ -5,23 +5,26 @@ multinomial logistic regression over its words and word pairs: one class per
 licence family, one for licences outside these families, and one for
 paragraphs that are no notice. It learns from the families' notices and file
 headers, whole and in part, from sentences that merely use their words, and
-from paragraphs of the corpus. A paragraph counts as a notice above a
-probability that held-out ordinary paragraphs do not reach. Its family is
+from all paragraphs of the corpus without a legal word. A paragraph counts as a
+notice above a probability that held-out ordinary paragraphs do not reach. Its family is
 confirmed if it holds most of one of the family's notices; other notices are
 reported as ``unknown``.
 
-All steps are DataFrame operations on the JVM, and every paragraph is scored.
+What counts of a paragraph are the words and word pairs that these texts know.
+Paragraphs that are alike in them are learned from as one, by their number, so
+that fitting passes over far less than the corpus. All steps are DataFrame
+operations on the JVM; every paragraph is taken apart once, and scored.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import sampled
+from .common import stored
 
 GNU_HEADER = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
               "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
@@ -88,8 +91,7 @@ LEGAL = (r"(?i)©|\(c\)|licen[sc]|copyright|all rights|redistribut|public domain
          r"|\b(?:[al]?gpl|gnu|apache|bsd|[me]pl|eupl|isc|zlib|wtfpl|mozilla|cc0|cc[ -]by|creative commons)\b|(?-i:\bMIT\b)")
 # A line break inside a sentence, with the comment sign that may start the next line.
 WRAP = r"\r?\n(?<=[^.!?:\s][ \t]{0,4}\r?\n)[ \t]*(?:[*#/]+[ \t]+)?(?=[a-z(])"
-FEATURES = 1 << 14
-SAMPLE_PARAGRAPHS = 400
+ORDINARY_WEIGHT = 4000  # what all ordinary paragraphs of a corpus weigh at most, a known text being 1
 HELD_NOTICE = 0.7
 ORDINARY_BELOW = 0.999  # the share of held-out ordinary paragraphs below the bar
 
@@ -122,36 +124,45 @@ def notices(spark: SparkSession) -> DataFrame:
         "family", F.array_distinct(grams("text")).alias("notice"))
 
 
-def hashed(rows: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(rows)
+def known_texts(spark: SparkSession) -> DataFrame:
+    """``(label, grams)`` of the notices in all their forms and of sentences that are none."""
+    known = [(float(CLASSES.index(f)), form) for f, texts in {**NOTICES, UNKNOWN: UNLISTED}.items()
+             for t in texts for form in forms(t)]
+    known += [(0.0, t) for t in ORDINARY for _ in range(3)]
+    return spark.createDataFrame(known, "label double, text string").select("label", grams("text").alias("grams"))
+
+
+def vectorizer(known: DataFrame) -> CountVectorizerModel:
+    """Marks which words and word pairs of the known texts a text has."""
+    terms = sorted(r.term for r in known.select(F.explode("grams").alias("term")).distinct().collect())
+    return CountVectorizerModel.from_vocabulary(terms, inputCol="grams", outputCol="features", binary=True)
 
 
 def notice_chance() -> Column:
     return 1 - vector_to_array("probability")[0]
 
 
-def train(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[LogisticRegressionModel, float]:
+def train(known: DataFrame, scanned: DataFrame) -> tuple[LogisticRegressionModel, float]:
     """The classifier and the probability above which a paragraph counts as a notice.
 
-    About ``SAMPLE_PARAGRAPHS`` documents lend paragraphs without legal words as
-    ordinary text. Every fourth different one is held out and sets the bar; an
-    empty table lends none and leaves the bar at one half.
+    ``known`` has ``(label, features)`` of the known texts, ``scanned`` has
+    ``(features, legal, held_out)`` of every paragraph. All paragraphs without
+    legal words are ordinary text. Every fourth different one is held out and
+    sets the bar; an empty table lends none and leaves the bar at one half.
     """
-    spark = docs.sparkSession
-    known = [(float(CLASSES.index(f)), form) for f, texts in {**NOTICES, UNKNOWN: UNLISTED}.items()
-             for t in texts for form in forms(t)]
-    known += [(0.0, t) for t in ORDINARY for _ in range(3)]
-    plain = (paragraphs(sampled(docs, key, SAMPLE_PARAGRAPHS), key, text)
-             .where((F.length("text") > 0) & ~F.col("text").rlike(LEGAL))
-             .select(F.lit(0.0).alias("label"), "text", (F.xxhash64("text") % 4 == 0).alias("held_out")))
-    rows = spark.createDataFrame(known, "label double, text string").withColumn("held_out", F.lit(False)).unionByName(plain)
-    rows = hashed(rows.select("label", "held_out", grams("text").alias("grams"))).drop("grams").cache()
+    plain = scanned.where(~F.col("legal")).groupBy("held_out", "features").agg(F.count("*").alias("paragraphs")).cache()
     try:
-        model = (LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40)
-                 .fit(rows.where(~F.col("held_out")).select("label", "features")))
-        bar = model.transform(rows.where("held_out")).agg(F.percentile(notice_chance(), ORDINARY_BELOW)).first()[0]
+        learned = plain.where(~F.col("held_out"))
+        total = learned.agg(F.sum("paragraphs")).first()[0] or 0
+        weight = F.col("paragraphs") * min(1.0, ORDINARY_WEIGHT / max(1, total))
+        rows = (known.select("label", "features", F.lit(1.0).alias("weight"))
+                .unionByName(learned.select(F.lit(0.0).alias("label"), "features", weight.alias("weight"))))
+        model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40, weightCol="weight").fit(rows)
+        # in steps of 1/10000, so that few different values are kept
+        chance = F.ceil(notice_chance() * 10_000) / 10_000
+        bar = model.transform(plain.where("held_out")).agg(F.percentile(chance, ORDINARY_BELOW, F.col("paragraphs"))).first()[0]
     finally:
-        rows.unpersist()
+        plain.unpersist()
     return model, max(0.5, bar or 0.0)
 
 
@@ -165,11 +176,16 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     empty result.
     """
     spark = docs.sparkSession
-    model, bar = train(docs, key, text)
+    known = known_texts(spark)
+    marks = vectorizer(known)
+    scanned = stored(marks.transform(paragraphs(docs, key, text).where(F.length("text") > 0).withColumn("grams", grams("text")))
+                     .select("key", "paragraph", "text", "features", F.col("text").rlike(LEGAL).alias("legal"),
+                             (F.xxhash64("text") % 4 == 0).alias("held_out")), "paragraphs")
+    model, bar = train(marks.transform(known), scanned)
     scores = vector_to_array("probability")
     likeliest = F.array_position(scores, F.array_max(F.slice(scores, 2, len(CLASSES)))).cast("int")
-    scored = (model.transform(hashed(paragraphs(docs, key, text).where(F.length("text") > 0).withColumn("grams", grams("text"))))
-              .withColumn("chance", notice_chance()).where(F.col("chance") > bar)
+    scored = (model.transform(scanned).withColumn("chance", notice_chance()).where(F.col("chance") > bar)
+              .withColumn("grams", grams("text"))
               .withColumn("family", F.element_at(F.array(*map(F.lit, CLASSES)), likeliest)))
     match = F.transform(F.filter("notices", lambda n: n.family == F.col("family")),
                         lambda n: F.size(F.array_intersect(F.col("grams"), n.notice)) / F.size(n.notice))

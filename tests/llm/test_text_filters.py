@@ -172,6 +172,15 @@ def test_wrapped_headers_and_unlisted_licences(rows):
     assert got == [(1, 0, "gpl"), (2, 0, "mit"), (3, 1, "unknown"), (4, 0, "unknown"), (5, 0, "unknown")]
 
 
+def test_ordinary_sentences_of_few_documents_are_learned_too(rows):
+    # made up for the test: sentences worded like notices, in 10 of 1211 documents
+    rare = ["Published under the terms of the lease.", "Available under the terms of the tenancy."]
+    keys = [5000, 5009, 5011, 5012, 5013, 5024, 5028, 5032, 5033, 5034]
+    docs = rows("doc_id long, text string", *[(k, f"The dog number {k} went home.") for k in range(1200)],
+                *[(k, rare[i % 2]) for i, k in enumerate(keys)], (6000, "Licensed under the MIT license."))
+    assert [(r.doc_id, r.license) for r in license_scan.find_licenses(docs).collect()] == [(6000, "mit")]
+
+
 def test_short_notices_without_the_word_license(rows):
     docs = rows("doc_id long, text string", (1, "This page is available under CC BY-SA 4.0."),
                 (2, "Some words.\nDistributed under the GNU GPL v3."), (3, "Released under Apache-2.0."),
