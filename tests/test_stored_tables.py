@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import baskets, realtime, star
+from shoplake.operators import baskets, incremental, realtime, star
 from shoplake.plans import gold_jobs, incremental_jobs, ingest_jobs, monitoring_jobs, realtime_jobs, refresh_jobs, silver_jobs
 from shoplake.plans.context import Run
 from shoplake.sources.lake import Lake
@@ -93,6 +93,31 @@ def test_monthly_loads_keep_the_facts_current(spark, months):
     assert rows(incremental_jobs.incremental_star_refresh(spark, months)) == rows(report)
 
 
+def test_a_load_shuffles_its_own_rows_but_not_the_stored_ones(spark, tmp_path):
+    lake, n = Lake(spark, str(tmp_path)), 5
+    stored = spark.range(1000).selectExpr("id", "id * 2 AS amount", "'2025-01' AS load")
+    table = lake.bucketed("monthly_logs", "t", stored.schema, "id", n)
+    stored.repartition(n, "id").write.insertInto(table)
+    spark.range(3).selectExpr("id", "-id AS amount", "'2025-02' AS load").repartition(n, "id").write.insertInto(table)
+    keys = incremental.dealt_keys(spark.range(0, 2000, 2).union(spark.createDataFrame([(None,)], "id long")), "id", n)
+    got = incremental.current_rows(spark.table(table), "id", keys)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("Exchange") == 1  # the keys
+    assert "SelectedBucketsCount: 5 out of 5" in plan
+    assert {r.id: r.amount for r in got.collect()} == {i: i * 2 if i != 2 else -2 for i in range(0, 1000, 2)}
+    assert len(files_of(spark.table(table))) == n + len({r[0] for r in spark.range(3).select(F.expr(f"pmod(hash(id), {n})")).collect()})
+
+
+def test_logs_are_found_by_a_session_that_does_not_know_them(spark, months):
+    first = date(2025, 3, 1)
+    incremental_jobs.incremental_star_refresh(spark, months, until=first)
+    loads = incremental_jobs.MonthlyLoads(spark, months)
+    before = rows(loads.current("fact_sales"))
+    for table in loads.tables.values():
+        spark.sql(f"DROP TABLE {table}")  # forgets the name; the files stay
+    assert before and rows(incremental_jobs.MonthlyLoads(spark, months).current("fact_sales")) == before
+
+
 def test_pairs_of_a_huge_order(spark):
     n = 3000
     huge = spark.range(n).select(F.lit(1).cast("long").alias("order_id"), F.col("id").alias("product_id"))
